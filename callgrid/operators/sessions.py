@@ -60,8 +60,8 @@ def _any(cond: Column) -> Column:
 def pop_450_flag(logs: DataFrame) -> DataFrame:
     """Every row plus ``has_pop_450``: its session has a pop row with comment exactly 450."""
     flags = logs.groupBy("idsesion").agg(_any(_is("pop") & (F.col("comments") == PUSH_CODE)).alias("has_pop_450"))
-    return (logs.join(flags, logs["idsesion"].eqNullSafe(flags["idsesion"]), "left")
-            .select(logs["idsesion"], "timestamp", "service", "comments",
+    return (logs.join(flags, "idsesion", "left")
+            .select("idsesion", "timestamp", "service", "comments",
                     F.coalesce(F.col("has_pop_450"), F.lit(False)).alias("has_pop_450")))
 
 

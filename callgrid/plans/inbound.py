@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from callgrid.functions.slots import LOCAL_OFFSET_HOURS
 from callgrid.functions.text import default_label
 from callgrid.operators.effective import DatedLink, effective_chain
+from callgrid.operators.sizing import broadcast_within
 from callgrid.plans.agent_time import AGENT_MEASURES, agent_time, slotted
 from callgrid.plans.hierarchy import HierarchyDims
 from callgrid.sources.tables import Tables
@@ -78,3 +79,49 @@ def inbound_half_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Inbound table built from the tables in ``folder`` (all hierarchy snapshots)."""
     t = Tables(spark, folder)
     return inbound_calls(t["acd_calls"], t["agent_intervals"], HierarchyDims.from_tables(t))
+
+
+def inbound_slot_totals(contacts: DataFrame, intervals: DataFrame, dims: HierarchyDims,
+                        offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
+    """Second inbound view: contact totals per (date, slot, list) full-outer
+    joined to the agent time of the same slot, then the list's line of
+    business, report group and super group on the date.
+
+    Agent time is summed per slot before the join, so each contact group
+    meets one slot row (no pairing of contacts with individual interactions).
+    """
+    base = slotted(contacts.select("time_of_contact", "contact_list_name", "response_status",
+                                   "total_number_of_records"), "time_of_contact", offset_hours)
+    totals = base.groupBy("record_date", "interval_hour", "contact_list_name").agg(
+        F.sum("total_number_of_records").alias("total_number_of_records"),
+        F.count_if(F.col("response_status") != "").alias("records_with_response_status"))
+    agents = agent_time(intervals, with_call=False, offset_hours=offset_hours).groupBy(
+        "record_date", "interval_hour").agg(*[F.sum(m).alias(m) for m in AGENT_MEASURES])
+    joined = totals.join(agents, ["record_date", "interval_hour"], "full_outer")
+    lists = dims["lob_lists"].select(F.col("listname").alias("__listname"), "lobmasterid").distinct()
+    joined = joined.join(broadcast_within(lists, dims.bound), F.col("contact_list_name") == F.col("__listname"),
+                         "left").drop("__listname")
+    chain = [
+        DatedLink(dims["lob_report_groups_list"], "lobmasterid", "lobmasterid", "lobtorgstartdate",
+                  "lobtorgstopdate", {"reportnamemasterid": "reportnamemasterid", "reportname": "reportname"},
+                  bound=dims.bound),
+        DatedLink(dims["super_groups"], "reportnamemasterid", "reportnamemasterid", "startdate_sg",
+                  "stopdate_sg", {"supergroupname": "supergroupname"}, bound=dims.bound),
+    ]
+    enriched = effective_chain(joined, chain, "record_date")
+    out = enriched.select(
+        "interval_hour", "record_date",
+        default_label("supergroupname").alias("supergroupname"),
+        default_label("reportname").alias("reportname"),
+        F.coalesce("contact_list_name", F.lit("")).alias("contact_list_name"),
+        F.coalesce(F.col("total_number_of_records"), F.lit(0)).cast("long").alias("total_number_of_records"),
+        F.coalesce(F.col("records_with_response_status"), F.lit(0)).cast("long")
+         .alias("records_with_response_status"),
+        *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in AGENT_MEASURES],
+        F.month("record_date").alias("month"))
+    return out
+
+
+def inbound_outer_slots(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inbound_slot_totals(t["contact_events"], t["agent_intervals"], HierarchyDims.from_tables(t))
