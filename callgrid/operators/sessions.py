@@ -100,16 +100,19 @@ def segments(logs: DataFrame) -> DataFrame:
     """Rows with ``segment_id``: the number of segment markers (pop rows whose
     comment contains 450) at or before the row's timestamp in its session.
 
-    Markers are first counted per (session, timestamp); the running sum then
-    runs over distinct timestamps only and is joined back to the rows. Rows
-    before the first marker and rows without timestamp are dropped.
+    Timestamps order NULL first. Markers are first counted per (session,
+    timestamp); the running sum then runs over distinct timestamps only and is
+    joined back to the rows. Rows before the first marker and rows without
+    timestamp are dropped.
     """
     marker = _is("pop") & _contains(F.col("comments"), PUSH_CODE)
+    # Markers without a timestamp sort first, so they count for every row.
+    per_ts = logs.groupBy("idsesion", "timestamp").agg(F.count_if(marker).alias("m"))
     timed = logs.filter(F.col("timestamp").isNotNull())
-    per_ts = timed.groupBy("idsesion", "timestamp").agg(F.count_if(marker).alias("m"))
-    w = Window.partitionBy("idsesion").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
+    w = (Window.partitionBy("idsesion").orderBy(F.col("timestamp").asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, 0))
     running = per_ts.select("idsesion", "timestamp", F.sum("m").over(w).cast("long").alias("segment_id"))
-    running = running.filter(F.col("segment_id") > 0)
+    running = running.filter((F.col("segment_id") > 0) & F.col("timestamp").isNotNull())
     return (timed.join(running, ["idsesion", "timestamp"], "inner")
             .select("idsesion", "timestamp", "service", "comments", "segment_id"))
 

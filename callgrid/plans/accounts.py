@@ -34,3 +34,56 @@ def months_loaded(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_means(spark: SparkSession, folder: str) -> DataFrame:
     return ops.weekly_means(_accounts(spark, folder), "fecha")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+PROMISE_FACTOR_SQL = """
+SELECT contrato, folio, fecha, dpd_bucket, coalesce(dpd_bucket_sug, 0) AS dpd_bucket_sug, promesa_cumplida,
+       CAST(CASE WHEN coalesce(promesa_cumplida = 'cumplida', false) = false THEN 0.0
+                 WHEN dpd_bucket = coalesce(dpd_bucket_sug, 0) THEN 1.0
+                 WHEN coalesce(dpd_bucket_sug, 0) = 0 AND dpd_bucket > 0 THEN 2.0
+                 WHEN coalesce(dpd_bucket_sug, 0) > 0 AND coalesce(dpd_bucket_sug, 0) < dpd_bucket THEN 1.5
+                 ELSE 0.0 END AS DOUBLE) AS factor
+FROM account_daily
+"""
+
+BUCKET_MOVEMENT_SQL = """
+SELECT contrato, folio, fecha, dpd_bucket, coalesce(dpd_bucket_sug, 0) AS dpd_bucket_sug,
+       CASE WHEN dpd_bucket_sug IS NULL OR dpd_bucket - dpd_bucket_sug = 6 THEN 0.0
+            ELSE CAST(dpd_bucket - dpd_bucket_sug AS DOUBLE) END AS bucket_delta,
+       CASE WHEN dpd_bucket > coalesce(dpd_bucket_sug, 0) THEN 'RB'
+            WHEN dpd_bucket < coalesce(dpd_bucket_sug, 0) THEN 'LE' ELSE 'ST' END AS bucket_class
+FROM account_daily
+"""
+
+STATUS_CHANGE_TO_S3_SQL = """
+WITH days AS (
+  SELECT contrato, folio, fecha,
+         coalesce(bool_or(lower(status) = 's3'), false) AS to_s3,
+         coalesce(bool_or(lower(status) IN ('s1', 's2')), false) AS from_s12
+  FROM account_daily GROUP BY contrato, folio, fecha),
+prev AS (
+  SELECT *, lag(from_s12) OVER (PARTITION BY contrato, folio ORDER BY fecha) AS prev_s12 FROM days)
+SELECT contrato, folio, CAST(year(fecha) AS INTEGER) AS anio, CAST(month(fecha) AS INTEGER) AS mes,
+       max(fecha) AS fecha_cambio
+FROM prev WHERE to_s3 AND coalesce(prev_s12, false)
+GROUP BY contrato, folio, year(fecha), month(fecha)
+"""
+
+MONTHS_LOADED_SQL = """
+SELECT DISTINCT strftime(fecha, '%Y-%m') AS month FROM account_daily WHERE fecha IS NOT NULL
+"""
+
+WEEKLY_MEANS_SQL = """
+WITH d AS (
+  SELECT CAST(fecha + CAST((7 - isodow(fecha)) % 7 AS INTEGER) AS DATE) AS week_end, *
+  FROM account_daily WHERE fecha IS NOT NULL),
+cal AS (
+  SELECT CAST(unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY)) AS DATE) AS week_end FROM d),
+w AS (
+  SELECT week_end, count(*) AS rows, avg(dpd_bucket) AS dpd_bucket, avg(dpd_bucket_sug) AS dpd_bucket_sug,
+         avg(total_promises_number) AS total_promises_number FROM d GROUP BY week_end)
+SELECT cal.week_end, CAST(coalesce(w.rows, 0) AS BIGINT) AS rows, w.dpd_bucket, w.dpd_bucket_sug,
+       w.total_promises_number
+FROM cal LEFT JOIN w ON cal.week_end = w.week_end
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callgrid.operators.ledger import StepLedger
 from callgrid.operators.sizing import row_bound
 from callgrid.plans.adherence import adherence_table
 from callgrid.plans.forecast import forecast_table
@@ -67,19 +68,25 @@ def output_control_counts(spark: SparkSession, folder: str, cut=None) -> DataFra
     return control_counts(outputs, cut)
 
 
-def run_dialer(spark: SparkSession, folder: str, target_root: str, cut=None) -> DataFrame:
+def run_dialer(spark: SparkSession, folder: str, target_root: str, cut=None,
+               ledger: StepLedger | None = None) -> DataFrame:
     """Gate, build, overwrite ``<target_root>/<table>`` per output, report.
 
     Control figures are counted on the written tables, so nothing is built
     twice. Raises ``LoadFailures`` after writing the outputs that succeeded.
+    With a ``ledger`` every step (gate, each output write) is logged, with
+    written row counts taken from an observation on the write itself.
     """
+    ledger = ledger or StepLedger(spark)
     t = Tables(spark, folder)
-    require_inputs(t)
+    with ledger.step("Required-input gate") as s:
+        s.set_rows(require_inputs(t).count())
     outputs, dims = build_outputs(t, persist_dims=True)
     tables = {name: table for name, table, _ in DIALER_OUTPUTS}
 
     def write(name, df):
-        staged_replace(df, f"{target_root.rstrip('/')}/{tables[name]}", "overwrite")
+        with ledger.step(f"Overwrite {tables[name]}") as s:
+            staged_replace(s.observe(df), f"{target_root.rstrip('/')}/{tables[name]}", "overwrite")
 
     try:
         load_all(outputs, write)
@@ -96,3 +103,10 @@ def run_dialer(spark: SparkSession, folder: str, target_root: str, cut=None) ->
 def dialer_daily_run(spark: SparkSession, folder: str, cut=None) -> DataFrame:
     """The run with its tables written to a new folder below the shared folder."""
     return run_dialer(spark, folder, fresh_location(spark, "dialer-run"), cut)
+
+
+def step_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The step log of one dialer run (tables in a new folder below the shared folder)."""
+    ledger = StepLedger(spark)
+    run_dialer(spark, folder, fresh_location(spark, "dialer-run"), None, ledger)
+    return ledger.frame()

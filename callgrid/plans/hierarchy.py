@@ -216,3 +216,42 @@ dim_forecast_report_groups = _dim_job("forecast_report_groups")
 def hierarchy_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every dimension of the hierarchy table, stacked with a name tag."""
     return stacked_dimensions(Tables(spark, folder).read("hierarchy_rows"))
+
+
+# Reference SQL (DuckDB dialect): each dimension as a query over hierarchy_rows.
+_SQL_READERS = {
+    "raw": "{c}",
+    "date": "CAST(try_strptime({c}, '%d/%m/%Y') AS DATE)",
+    "int": "TRY_CAST({c} AS INTEGER)",
+    "num": ("CASE WHEN regexp_full_match(trim({c}), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+            "THEN CAST(trim({c}) AS DOUBLE) END"),
+}
+
+
+def dimension_sql(name: str) -> str:
+    """The dimension as SQL: newest row per raw key, ties to the greatest payload."""
+    spec = DIMENSIONS[name]
+    cols = [(n, _SQL_READERS[r].format(c=src)) for n, r, src in spec.columns]
+    where = f"tab = '{spec.tab}'" + (f" AND classification = '{spec.classification}'"
+                                     if spec.classification else "")
+    keys = ", ".join(f"{k} AS key_{k}" for k in spec.key)
+    shaped = ", ".join(f"{e} AS {n}" for n, e in cols)
+    order = ", ".join(f"{n} DESC NULLS LAST" for n, _ in cols)
+    out = ", ".join([n for n, _ in cols] + ["process_date"])
+    part = ", ".join(f"key_{k}" for k in spec.key)
+    return (f"SELECT {out} FROM (SELECT *, row_number() OVER (PARTITION BY {part} "
+            f"ORDER BY process_date DESC NULLS LAST, {order}) AS rn FROM (SELECT {keys}, {shaped}, "
+            f"CAST(try_strptime(process_date, '%Y-%m-%d') AS DATE) AS process_date "
+            f"FROM hierarchy_rows WHERE {where})) WHERE rn = 1")
+
+
+DIM_SUPER_GROUPS_SQL = dimension_sql("super_groups")
+DIM_LOB_REPORT_GROUPS_IB_SQL = dimension_sql("lob_report_groups_ib")
+DIM_LOB_REPORT_GROUPS_LIST_SQL = dimension_sql("lob_report_groups_list")
+DIM_LOB_REPORT_GROUPS_ALL_SQL = dimension_sql("lob_report_groups_all")
+DIM_LOB_SERVICES_IB_SQL = dimension_sql("lob_services_ib")
+DIM_LOB_SERVICES_ALL_SQL = dimension_sql("lob_services_all")
+DIM_LOB_LISTS_SQL = dimension_sql("lob_lists")
+DIM_LIST_GOALS_SQL = dimension_sql("list_goals")
+DIM_MU_REPORT_GROUPS_SQL = dimension_sql("mu_report_groups")
+DIM_FORECAST_REPORT_GROUPS_SQL = dimension_sql("forecast_report_groups")

@@ -7,6 +7,7 @@ source timestamps are UTC wall-clock values without a zone.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,11 +44,16 @@ def shared_folder(spark: SparkSession) -> str:
     Staging tables, checkpoints and job outputs without an explicit target
     live below it, so every executor can read what another one wrote.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        # A single-machine session has no shared storage to name: use a new
+        # folder of its own for this session.
+        folder = tempfile.mkdtemp(prefix="callgrid-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
