@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from callgrid.functions.dates import yyyymmdd
 from callgrid.operators.effective import DatedLink, effective_chain
 from callgrid.operators.latest import latest_per_key
+from callgrid.plans import reference_sql as rsql
 from callgrid.plans.hierarchy import HierarchyDims
 from callgrid.sources.tables import Tables
 
@@ -43,3 +44,26 @@ def adherence_table(adherence: DataFrame, dims: HierarchyDims) -> DataFrame:
 def adherence_daily(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return adherence_table(t["adherence_summary"], HierarchyDims.from_tables(t))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+ADHERENCE_DAILY_SQL = f"""
+WITH {rsql.dims_sql("mu_report_groups", "super_groups")},
+a AS (
+  SELECT CAST(try_strptime(date, '%Y%m%d') AS DATE) AS d, muid, externalid, trim(attribute) AS attribute,
+         process_date, unitmanager, lower(right(unitmanager, 7)) AS unitmanagerid, lower(logonid) AS logonid,
+         CAST(totalact / 3600 AS FLOAT) AS total_active, CAST(totalsched / 3600 AS FLOAT) AS total_scheduled
+  FROM adherence_summary),
+l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY d, muid, externalid, attribute ORDER BY process_date DESC,
+      unitmanager DESC NULLS LAST, unitmanagerid DESC NULLS LAST, logonid DESC NULLS LAST,
+      total_active DESC NULLS LAST, total_scheduled DESC NULLS LAST) AS rn FROM a) WHERE rn = 1)
+SELECT l.d AS date_nice_agent_adh_summary, coalesce(sg.supergroupname, '') AS supergroupname,
+       coalesce(mr.reportname, '') AS reportname, coalesce(l.unitmanager, '') AS unitmanager,
+       coalesce(l.unitmanagerid, '') AS unitmanagerid, coalesce(l.logonid, '') AS logonid,
+       coalesce(l.attribute, '') AS attribute, l.total_active, l.total_scheduled, CAST(month(l.d) AS INTEGER) AS month
+FROM l
+JOIN mu_report_groups mr ON l.muid = mr.mu_id AND {rsql.valid_on("l.d", "mr.nicemu_startdate", "mr.nicemu_stopdate")}
+JOIN super_groups sg ON mr.reportnamemasterid = sg.reportnamemasterid
+     AND {rsql.valid_on("l.d", "sg.startdate_sg", "sg.stopdate_sg")}
+"""

@@ -11,6 +11,7 @@ from callgrid.functions.numbers import read_number
 from callgrid.functions.slots import period_hhmm
 from callgrid.operators.effective import DatedLink, effective_chain
 from callgrid.operators.latest import latest_per_key
+from callgrid.plans import reference_sql as rsql
 from callgrid.plans.hierarchy import HierarchyDims
 from callgrid.sources.tables import Tables
 
@@ -45,3 +46,29 @@ def forecast_table(forecast: DataFrame, dims: HierarchyDims) -> DataFrame:
 def forecast_slots(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return forecast_table(t["forecast_periods"], HierarchyDims.from_tables(t))
+
+
+_NUM = ("CAST(CASE WHEN regexp_full_match(trim({c}), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+        "THEN CAST(trim({c}) AS DOUBLE) END AS FLOAT)")
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+FORECAST_SLOTS_SQL = f"""
+WITH {rsql.dims_sql("forecast_report_groups", "super_groups")},
+f AS (
+  SELECT CAST(try_strptime(date, '%Y%m%d') AS DATE) AS d, ctid,
+         strftime(try_strptime(trim(period), '%H:%M'), '%H:%M') AS p, process_date,
+         {_NUM.format(c="fcstcontactsreceived")} AS fcstcontactsreceived, {_NUM.format(c="fcstaht")} AS fcstaht,
+         {_NUM.format(c="fcstreq")} AS fcstreq, {_NUM.format(c="schedopen")} AS schedopen
+  FROM forecast_periods),
+l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY d, ctid, p ORDER BY process_date DESC,
+      fcstcontactsreceived DESC NULLS LAST, fcstaht DESC NULLS LAST, fcstreq DESC NULLS LAST,
+      schedopen DESC NULLS LAST) AS rn FROM f) WHERE rn = 1)
+SELECT l.p AS period_nice_active_fcst, l.d AS date_nice_active_fcst, sg.supergroupname, fr.reportname,
+       l.fcstcontactsreceived, l.fcstaht, l.fcstreq, l.schedopen, CAST(month(l.d) AS INTEGER) AS month
+FROM l
+JOIN forecast_report_groups fr ON l.ctid = fr.fcstgrpid
+     AND {rsql.valid_on("l.d", "fr.fcst_group_code_startdate", "fr.fcst_group_code_stopdate")}
+JOIN super_groups sg ON fr.reportnamemasterid = sg.reportnamemasterid
+     AND {rsql.valid_on("l.d", "sg.startdate_sg", "sg.stopdate_sg")}
+"""

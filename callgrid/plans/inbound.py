@@ -15,6 +15,7 @@ from callgrid.functions.text import default_label
 from callgrid.operators.effective import DatedLink, effective_chain
 from callgrid.operators.sizing import broadcast_within
 from callgrid.plans.agent_time import AGENT_MEASURES, agent_time, slotted
+from callgrid.plans import reference_sql as rsql
 from callgrid.plans.hierarchy import HierarchyDims
 from callgrid.sources.tables import Tables
 
@@ -125,3 +126,38 @@ def inbound_slot_totals(contacts: DataFrame, intervals: DataFrame, dims: Hierarc
 def inbound_outer_slots(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return inbound_slot_totals(t["contact_events"], t["agent_intervals"], HierarchyDims.from_tables(t))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+INBOUND_HALF_HOUR_SQL = f"""
+WITH {rsql.dims_sql("lob_services_ib", "lob_report_groups_ib", "super_groups")},
+calls AS (
+  SELECT seqnum, service_id, lower(user_id) AS user_id, calltypeid, callactionid,
+         callstartdt - INTERVAL 6 HOUR AS t,
+         CASE WHEN year(queuestartdt) > 1900 THEN queuestartdt END AS qs,
+         CASE WHEN year(queueenddt) > 1900 THEN queueenddt END AS qe,
+         CASE WHEN year(conncleardt) > 1900 THEN conncleardt END AS cc
+  FROM acd_calls WHERE callstartdt <> callenddt),
+base AS (
+  SELECT {rsql.slot_sql("t")} AS interval_hour, CAST(t AS DATE) AS record_date, service_id, seqnum, user_id,
+         calltypeid, callactionid,
+         CASE WHEN qs IS NULL OR qe IS NULL THEN 0.0 ELSE (epoch_us(qe) - epoch_us(qs)) / 1e6 END AS queuetime,
+         CASE WHEN qe IS NULL OR cc IS NULL THEN 0.0 ELSE (epoch_us(cc) - epoch_us(qe)) / 1e6 END AS agentime_calc
+  FROM calls),
+ag AS ({rsql.agent_time_sql(True)})
+SELECT b.interval_hour, b.record_date, {rsql.label("sg.supergroupname")} AS supergroupname,
+       {rsql.label("rg.reportname")} AS reportname, b.service_id, b.user_id, b.calltypeid, b.callactionid,
+       b.queuetime, b.agentime_calc,
+       CAST(coalesce(ag.agenttime, 0) AS BIGINT) AS agenttime, CAST(coalesce(ag.previewtime, 0) AS BIGINT) AS previewtime,
+       CAST(coalesce(ag.activetime, 0) AS BIGINT) AS activetime, CAST(coalesce(ag.wraptime, 0) AS BIGINT) AS wraptime,
+       CAST(coalesce(ag.holdtime, 0) AS BIGINT) AS holdtime, CAST(month(b.record_date) AS INTEGER) AS month
+FROM base b
+LEFT JOIN ag ON b.record_date = ag.record_date AND b.interval_hour = ag.interval_hour AND b.seqnum = ag.seqnum
+            AND b.user_id = ag.user_id
+LEFT JOIN lob_services_ib s ON b.service_id = s.serviceid
+            AND {rsql.valid_on("b.record_date", "s.startdate_serviceid", "s.stopdate_serviceid")}
+LEFT JOIN lob_report_groups_ib rg ON s.lobmasterid = rg.lobmasterid
+            AND {rsql.valid_on("b.record_date", "rg.lobtorgstartdate", "rg.lobtorgstopdate")}
+LEFT JOIN super_groups sg ON rg.reportnamemasterid = sg.reportnamemasterid
+            AND {rsql.valid_on("b.record_date", "sg.startdate_sg", "sg.stopdate_sg")}
+"""

@@ -107,9 +107,9 @@ s AS (
     coalesce(bool_or(service = 'otp'), false) AS has_otp,
     coalesce(bool_or(service = 'aut'), false) AS has_aut,
     coalesce(bool_or(service IS NOT NULL AND service NOT IN ('pop', 'otp', 'aut')), false) AS foreign_svc,
-    arg_min(comments, (timestamp IS NOT NULL, timestamp, coalesce(comments, ''), comments IS NOT NULL))
+    arg_min_null(comments, (timestamp IS NOT NULL, timestamp, coalesce(comments, ''), comments IS NOT NULL))
       FILTER (WHERE service = 'otp') AS otp_c,
-    arg_min(comments, (timestamp IS NOT NULL, timestamp, coalesce(comments, ''), comments IS NOT NULL))
+    arg_min_null(comments, (timestamp IS NOT NULL, timestamp, coalesce(comments, ''), comments IS NOT NULL))
       FILTER (WHERE service = 'aut') AS aut_c
   FROM seg WHERE segment_id > 0 AND timestamp IS NOT NULL GROUP BY idsesion, segment_id),
 v AS (
