@@ -101,3 +101,102 @@ def forecast_conformed(spark: SparkSession, folder: str) -> DataFrame:
     f = Tables(spark, folder)["forecast_periods"].withColumnRenamed("date", "date_fcst")
     return conform(f, FORECAST_TARGET, {"date_fcst": COMPACT})
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+_DATES = """
+  SELECT 'account_daily' AS table_name, 1 AS check_number, fecha AS d FROM account_daily
+  UNION ALL SELECT 'agent_info', 2, CAST(try_strptime(date, '%Y%m%d') AS DATE) FROM agent_info
+  UNION ALL SELECT 'adherence_summary', 3, CAST(try_strptime(date, '%Y%m%d') AS DATE) FROM adherence_summary
+  UNION ALL SELECT 'forecast_periods', 4, CAST(try_strptime(date, '%Y%m%d') AS DATE) FROM forecast_periods"""
+
+LATEST_DATE_ACROSS_SQL = f"""
+WITH u AS ({_DATES})
+SELECT table_name, max(d) AS max_date FROM u GROUP BY table_name
+UNION ALL SELECT 'all', max(d) FROM u
+"""
+
+INPUT_TABLE_CHECKS_SQL = f"""
+WITH u AS ({_DATES}), cut AS (SELECT date_trunc('month', max(d)) AS c FROM u),
+n AS (SELECT check_number, table_name, count(*) FILTER (WHERE d >= (SELECT c FROM cut)) AS records
+      FROM u GROUP BY check_number, table_name)
+SELECT CAST(check_number AS INTEGER) AS check_number, table_name, records,
+       CASE WHEN records > 0 THEN 'Ok' ELSE 'Error' END AS status,
+       CASE WHEN records > 0 THEN '-' ELSE 'No records available' END AS comment
+FROM n
+"""
+
+_EITHER = ("coalesce(CAST(try_strptime({c}, '%Y%m%d') AS DATE), "
+           "CAST(try_strptime({c}, '%Y-%m-%d') AS DATE))")
+
+INPUT_VERDICT_SQL = f"""
+WITH cut AS (SELECT date_trunc('month', max(d)) AS c FROM ({_DATES})),
+v AS (
+  SELECT 'account_daily' AS table_name,
+         coalesce(bool_or(fecha >= (SELECT c FROM cut)), false) AS any_ok,
+         coalesce(bool_or(fecha >= (SELECT c FROM cut)), false) AS all_ok
+  FROM account_daily
+  UNION ALL
+  SELECT t, coalesce(bool_or(a), false) OR coalesce(bool_or(b), false),
+         coalesce(bool_or(a), false) AND coalesce(bool_or(b), false) FROM (
+    SELECT 'agent_info' AS t, {_EITHER.format(c="date")} >= (SELECT c FROM cut) AS a,
+           {_EITHER.format(c="process_date")} >= (SELECT c FROM cut) AS b FROM agent_info
+    UNION ALL
+    SELECT 'adherence_summary', {_EITHER.format(c="date")} >= (SELECT c FROM cut),
+           {_EITHER.format(c="process_date")} >= (SELECT c FROM cut) FROM adherence_summary
+    UNION ALL
+    SELECT 'forecast_periods', {_EITHER.format(c="date")} >= (SELECT c FROM cut),
+           {_EITHER.format(c="process_date")} >= (SELECT c FROM cut) FROM forecast_periods) GROUP BY t)
+SELECT table_name, any_ok, all_ok, CASE WHEN any_ok THEN 'Completed' ELSE 'Warning' END AS verdict FROM v
+"""
+
+_FORECAST_TEXT = ("date", "period", "ctname", "fcstcontactsreceived", "fcstaht", "fcstreq", "schedopen",
+                  "process_date")
+_PARSES = "coalesce(regexp_full_match({v}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?'), false)"
+
+_RULE_C = "trim(regexp_replace({c}, '[$€]', '', 'g'))"
+
+NUMERIC_AUTODETECT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {_PARSES.format(v=_RULE_C.format(c=c))}) AS parsed FROM forecast_periods"
+    for c in _FORECAST_TEXT)
+NUMERIC_AUTODETECT_SQL = (f"SELECT column_name, rows, parsed, parsed > rows * 0.8 AS converted FROM (\n"
+                          f"{NUMERIC_AUTODETECT_SQL})")
+
+UNPARSABLE_TEXT_COLUMNS_SQL = "SELECT column_name, bad FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE NOT {_PARSES.format(v=c)}) AS bad FROM forecast_periods"
+    for c in _FORECAST_TEXT) + ") WHERE bad > 0"
+
+ALL_OR_NOTHING_CAST_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> '' "
+    f"AND NOT {_PARSES.format(v=c)}) AS failed, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> '' AND NOT {_PARSES.format(v=c)}) = 0 AS converted "
+    "FROM forecast_periods" for c in FORECAST_MEASURES)
+
+MODEL_CLEAN_REPORT_SQL = """
+WITH v AS (SELECT CAST(totalact AS DOUBLE) AS totalact, attribute, muid FROM adherence_summary)
+SELECT count(*) AS rows_in,
+       count(*) FILTER (WHERE totalact IS NOT NULL AND attribute IS NOT NULL AND muid IS NOT NULL) AS rows_out,
+       CAST(coalesce(sum(CAST(totalact IS NULL AS BIGINT) + CAST(attribute IS NULL AS BIGINT)
+                         + CAST(muid IS NULL AS BIGINT)), 0) AS BIGINT) AS null_cells
+FROM v
+"""
+
+_READ = "CASE WHEN {p} THEN CAST(trim({v}) AS DOUBLE) END"
+
+DECIMAL_COMMA_FILL_SQL = "SELECT date, period, ctid, process_date, " + ", ".join(
+    "coalesce(" + _READ.format(p=_PARSES.format(v=f"trim(replace({c}, ',', '.'))"), v=f"replace({c}, ',', '.')")
+    + f", 0.0) AS {c}" for c in FORECAST_MEASURES) + " FROM forecast_periods"
+
+THRESHOLD_FLAGS_SQL = "\nUNION ALL\n".join(
+    f"SELECT date, period, ctid, process_date, '{c}' AS metric, v AS value, "
+    "CASE WHEN v > 400 THEN 'high' WHEN v < 200 THEN 'low' END AS flag FROM (SELECT *, "
+    + _READ.format(p=_PARSES.format(v=f"trim({c})"), v=c) + " AS v FROM forecast_periods)"
+    for c in FORECAST_MEASURES)
+
+_SAFE = ("CASE WHEN regexp_full_match(regexp_replace({c}, '[^0-9.\\-]', '', 'g'), '-?\\d+(\\.\\d+)?') "
+         "THEN CAST(regexp_replace({c}, '[^0-9.\\-]', '', 'g') AS DOUBLE) END")
+
+FORECAST_CONFORMED_SQL = ("SELECT CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date_fcst, period, ctid, ctname, "
+                          + ", ".join(f"{_SAFE.format(c=c)} AS {c}" for c in FORECAST_MEASURES)
+                          + ", process_date FROM forecast_periods")
