@@ -79,7 +79,11 @@ def staged_replace(df: DataFrame, target: str, mode: str = "overwrite", files: i
     spark = df.sparkSession
     token = uuid.uuid4().hex[:12]
     staging = f"{target.rstrip('/')}.__staging-{token}"
-    write_table(df, staging, "overwrite", files)
+    try:
+        write_table(df, staging, "overwrite", files)
+    except Exception:
+        _remove_own(spark, staging)
+        raise
     staged = spark.read.parquet(staging)
     if staged.isEmpty():
         _remove_own(spark, staging)
