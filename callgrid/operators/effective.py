@@ -49,15 +49,12 @@ def effective_join(facts: DataFrame, link: DatedLink, date_col: str,
     replaced = [c for c in link.carry.values() if c in facts.columns and c != link.fact_key]
     if replaced:
         facts = facts.drop(*replaced)
-    dim = link.dim.select(
-        F.col(link.dim_key).alias("__dim_key"),
-        F.col(link.start).alias("__dim_start"),
-        F.col(link.stop).alias("__dim_stop"),
-        *[F.col(src).alias(dst) for src, dst in link.carry.items()],
-    )
+    dim = link.dim.selectExpr(
+        f"`{link.dim_key}` AS __dim_key", f"`{link.start}` AS __dim_start", f"`{link.stop}` AS __dim_stop",
+        *[f"`{src}` AS `{dst}`" for src, dst in link.carry.items()])
     dim = broadcast_within(dim, link.bound, max_rows)
-    cond = (F.col(link.fact_key) == F.col("__dim_key")) & valid_on(
-        F.col(date_col), F.col("__dim_start"), F.col("__dim_stop"))
+    cond = F.expr(f"`{link.fact_key}` = __dim_key AND `{date_col}` >= __dim_start "
+                  f"AND (__dim_stop IS NULL OR `{date_col}` <= __dim_stop)")
     return facts.join(dim, cond, link.how).drop("__dim_key", "__dim_start", "__dim_stop")
 
 

@@ -13,23 +13,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def latest_per_key(df: DataFrame, keys: list, order: list, payload: list | None = None) -> DataFrame:
     """One row per distinct ``keys``: the row with the greatest ``order`` values.
 
-    ``keys`` and ``order`` are column names or expressions; ``payload`` lists
-    the output columns (names) carried from the chosen row (default: all
-    non-key columns). NULL key parts form their own group. Ties on ``order``
-    go to the greatest payload, so the choice is repeatable.
+    ``keys`` are column names; ``order`` items are column names, SQL
+    expressions or Columns; ``payload`` lists the output columns (names)
+    carried from the chosen row (default: all non-key columns). NULL key parts
+    form their own group. Ties on ``order`` go to the greatest payload, so the
+    choice is repeatable.
     """
-    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    key_names = [k if isinstance(k, str) else f"__k{i}" for i, k in enumerate(keys)]
-    key_cols = [c.alias(n) for c, n in zip(key_cols, key_names)]
     if payload is None:
-        payload = [c for c in df.columns if c not in key_names]
-    order_cols = [(F.col(o) if isinstance(o, str) else o).alias(f"__o{i}") for i, o in enumerate(order)]
-    packed = F.struct(*order_cols, *[F.col(p).alias(p) for p in payload])
-    best = df.groupBy(*key_cols).agg(F.max(packed).alias("__best"))
-    return best.select(*[F.col(n) for n in key_names], *[F.col(f"__best.{p}").alias(p) for p in payload])
+        payload = [c for c in df.columns if c not in keys]
+    order_names = []
+    for i, o in enumerate(order):
+        if isinstance(o, str) and o in df.columns:
+            order_names.append(o)
+        else:
+            name = f"__o{i}"
+            df = df.withColumn(name, F.expr(o) if isinstance(o, str) else o)
+            order_names.append(name)
+    packed = "named_struct(" + ", ".join(
+        f"'__o{i}', {_q(o)}" for i, o in enumerate(order_names)) + (", " if payload else "") + ", ".join(
+        f"'{p}', {_q(p)}" for p in payload) + ")"
+    best = df.groupBy(*keys).agg(F.expr(f"max({packed})").alias("__best"))
+    return best.selectExpr(*[_q(k) for k in keys], *[f"__best.{_q(p)} AS {_q(p)}" for p in payload])
 
 
 def desc_first(c: str | Column) -> Column:

@@ -123,16 +123,27 @@ DIMENSIONS: dict[str, DimSpec] = {
 }
 
 
+# The same readers as Spark SQL text: one expression string per column keeps
+# plan construction to a handful of calls.
+_SPARK_READERS = {
+    "raw": "`{c}`",
+    "date": "try_to_date(`{c}`, 'dd/MM/yyyy')",
+    "int": "try_cast(`{c}` AS INT)",
+    "num": ("CASE WHEN trim(`{c}`) RLIKE '^[+-]?(\\\\d+\\\\.?\\\\d*|\\\\.\\\\d+)([eE][+-]?\\\\d+)?$' "
+            "THEN CAST(trim(`{c}`) AS DOUBLE) END"),
+}
+
+
 def dimension(hierarchy: DataFrame, name: str) -> DataFrame:
     """One dimension: newest row per raw key, columns as the spec names them."""
     spec = DIMENSIONS[name]
-    rows = hierarchy.filter(F.col("tab") == spec.tab)
-    if spec.classification is not None:
-        rows = rows.filter(F.col("classification") == spec.classification)
-    raw_keys = [F.col(k).alias(f"__key_{k}") for k in spec.key]
+    cond = f"tab = '{spec.tab}'" + (f" AND classification = '{spec.classification}'"
+                                    if spec.classification is not None else "")
     out_names = [n for n, _, _ in spec.columns] + ["process_date"]
-    shaped = rows.select(*raw_keys, *[_READERS[r](src).alias(n) for n, r, src in spec.columns],
-                         parse_date("process_date", ISO).alias("process_date"))
+    shaped = hierarchy.filter(cond).selectExpr(
+        *[f"`{k}` AS `__key_{k}`" for k in spec.key],
+        *[f"{_SPARK_READERS[r].format(c=src)} AS `{n}`" for n, r, src in spec.columns],
+        "try_to_date(process_date, 'yyyy-MM-dd') AS process_date")
     latest = latest_per_key(shaped, [f"__key_{k}" for k in spec.key], ["process_date"], out_names)
     return latest.select(*out_names)
 
