@@ -5,10 +5,11 @@ from callgrid.sinks.writers import (
     EmptyInput,
     LoadFailures,
     load_all,
+    load_conformed,
     replace_partitions,
     staged_replace,
     write_table,
 )
 
-__all__ = ["EmptyInput", "LoadFailures", "MissingColumn", "conform", "load_all", "replace_partitions",
+__all__ = ["EmptyInput", "LoadFailures", "MissingColumn", "conform", "load_all", "load_conformed", "replace_partitions",
            "staged_replace", "write_table"]

@@ -107,6 +107,16 @@ def staged_replace(df: DataFrame, target: str, mode: str = "overwrite", files: i
     return "written"
 
 
+def load_conformed(df: DataFrame, target: str, schema, date_formats: dict | None = None,
+                   mode: str = "overwrite") -> str:
+    """Conform ``df`` to ``schema`` (failing on a missing column), then
+    replace or extend ``target`` through ``staged_replace``; an empty input
+    never replaces the target."""
+    from callgrid.sinks.conform import conform
+
+    return staged_replace(conform(df, schema, date_formats), target, mode)
+
+
 def replace_partitions(df: DataFrame, target: str, partition_col: str) -> str:
     """Replace only the partitions of ``partition_col`` present in ``df``.
 

@@ -120,7 +120,7 @@ def dated_union(spark: SparkSession, folder: str, sep: str = "|", prefixes: list
         per_date = df.groupBy("file_date").agg(F.count_distinct("prefix").alias("np"))
         if need is None:
             total = df.agg(F.count_distinct("prefix").alias("need"))
-            per_date = per_date.crossJoin(F.broadcast(total)).filter(F.col("np") == F.col("need"))
+            per_date = per_date.join(F.broadcast(total), F.col("np") == F.col("need"), "inner")
         else:
             per_date = per_date.filter(F.col("np") == need)
         df = df.join(per_date.select("file_date"), "file_date", "left_semi")

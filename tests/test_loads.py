@@ -120,3 +120,15 @@ def test_backfill_missing_modes(spark, scratch):
     months = sorted({r.partition_month for r in spark.read.parquet(path).collect()})
     assert months == ["2024-01", "2024-02", "2024-03"]
     assert spark.read.parquet(path).filter("partition_month = '2024-01'").count() == 3
+
+
+def test_load_conformed_guards(spark, scratch):
+    from callgrid.sinks import load_conformed
+    target = os.path.join(scratch, "f")
+    src = spark.createDataFrame([("20240102", "1,024.5", "3", "a")], "D string, amount string, n string, name string")
+    assert load_conformed(src, target, TARGET, {"d": "yyyyMMdd"}) == "written"
+    assert load_conformed(src.limit(0), target, TARGET, {"d": "yyyyMMdd"}) == "skipped-empty"
+    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [(D(2024, 1, 2), 1024.5, 3, "a")]
+    with pytest.raises(MissingColumn):
+        load_conformed(src.drop("name"), target, TARGET)
+    assert spark.read.parquet(target).count() == 1
