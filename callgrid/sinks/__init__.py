@@ -1,5 +1,13 @@
 """Writers: schema-conforming, partition-replacing and staged table loads."""
 
+from callgrid.sinks.catalog import (
+    MissingTable,
+    create_or_replace_table,
+    insert_into_table,
+    register_view,
+    stamp_column,
+    target_layout,
+)
 from callgrid.sinks.conform import MissingColumn, conform
 from callgrid.sinks.writers import (
     EmptyInput,
@@ -11,5 +19,6 @@ from callgrid.sinks.writers import (
     write_table,
 )
 
-__all__ = ["EmptyInput", "LoadFailures", "MissingColumn", "conform", "load_all", "load_conformed", "replace_partitions",
+__all__ = ["MissingTable", "create_or_replace_table", "insert_into_table", "register_view", "stamp_column",
+           "target_layout", "EmptyInput", "LoadFailures", "MissingColumn", "conform", "load_all", "load_conformed", "replace_partitions",
            "staged_replace", "write_table"]

@@ -127,6 +127,13 @@ def dated_union(spark: SparkSession, folder: str, sep: str = "|", prefixes: list
     return df
 
 
+def write_per_date(df: DataFrame, target: str, sep: str = "|") -> None:
+    """One delimited output per ``file_date`` (a ``file_date=<yyyyMMdd>`` folder
+    each), with a single header per output."""
+    (df.drop("prefix").repartition("file_date").write.mode("overwrite").option("header", True)
+     .option("sep", sep).partitionBy("file_date").csv(target))
+
+
 def stack_files(spark: SparkSession, paths: list[str], sep: str = ",", tag: str = "__sheet_name") -> DataFrame:
     """Stack files with different headers by column name (missing columns NULL),
     tagging each row with its file's base name."""

@@ -13,7 +13,8 @@ def spark():
     from callgrid.session import build_session
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    s = build_session("local[*]", 8, "callgrid-tests", {"spark.checkpoint.dir": folder})
+    s = build_session("local[*]", 8, "callgrid-tests", {"spark.checkpoint.dir": folder,
+                                                        "spark.sql.warehouse.dir": folder + "/warehouse"})
     s.sparkContext.setCheckpointDir(folder)
     yield s
 

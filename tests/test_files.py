@@ -59,3 +59,16 @@ def test_stack_by_name_and_local_frames(spark, scratch):
     assert spark.table("small_frame").count() == 2
     empty = files.local_frame(spark, pdf.iloc[0:0], StructType([StructField("a", DoubleType())]))
     assert empty.count() == 0 and empty.columns == ["a"]
+
+
+def test_write_per_date(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _write(src, "aa_20240101.txt", "k|v\n1|x\n")
+    _write(src, "aa_20240102.txt", "k|v\n2|y\n")
+    out = os.path.join(scratch, "out")
+    files.write_per_date(files.dated_union(spark, src, "|"), out)
+    assert sorted(n for n in os.listdir(out) if n.startswith("file_date=")) == ["file_date=20240101",
+                                                                                "file_date=20240102"]
+    back = spark.read.option("header", True).option("sep", "|").csv(out)
+    assert sorted((r.k, str(r.file_date)) for r in back.collect()) == [("1", "20240101"), ("2", "20240102")]

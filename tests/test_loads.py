@@ -132,3 +132,30 @@ def test_load_conformed_guards(spark, scratch):
     with pytest.raises(MissingColumn):
         load_conformed(src.drop("name"), target, TARGET)
     assert spark.read.parquet(target).count() == 1
+
+
+def test_catalogue_table_loads(spark):
+    from callgrid.sinks import (MissingTable, create_or_replace_table, insert_into_table, stamp_column,
+                                target_layout)
+    spark.sql("DROP TABLE IF EXISTS promises_hist")
+    spark.sql("CREATE TABLE promises_hist (contrato STRING, total DOUBLE, partition_month STRING) "
+              "USING parquet PARTITIONED BY (partition_month)")
+    schema, parts = target_layout(spark, "promises_hist")
+    assert [f.name for f in schema.fields] == ["contrato", "total", "partition_month"] and parts == ["partition_month"]
+    jan = spark.createDataFrame([("2024-01", "$1,000", "c1", "x")], "Partition_Month string, TOTAL string, "
+                                                                    "contrato string, extra string")
+    feb = spark.createDataFrame([("2024-02", "5", "c2")], "partition_month string, total string, contrato string")
+    assert insert_into_table(jan, "promises_hist") == "written"
+    assert insert_into_table(feb, "promises_hist") == "written"
+    assert insert_into_table(feb.limit(0), "promises_hist") == "skipped-empty"
+    replace_feb = spark.createDataFrame([("2024-02", "7", "c3")], "partition_month string, total string, contrato string")
+    insert_into_table(replace_feb, "promises_hist")
+    got = sorted(tuple(r) for r in spark.table("promises_hist").collect())
+    assert got == [("c1", 1000.0, "2024-01"), ("c3", 7.0, "2024-02")]
+    with pytest.raises(MissingTable):
+        insert_into_table(feb, "no_such_table")
+    stamped = stamp_column(spark.createDataFrame([(1, "old")], "v int, ProcessDate string"), "processdate", "2024-03-01")
+    assert stamped.columns == ["v", "processdate"] and stamped.first().processdate == "2024-03-01"
+    create_or_replace_table(stamped, "stamped_copy")
+    create_or_replace_table(stamped, "stamped_copy")
+    assert spark.table("stamped_copy").count() == 1
