@@ -12,9 +12,11 @@ share of the rows is still split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callgrid.operators.ranks import running_total
+
 FLOW_SERVICES = ("pop", "otp", "aut")
 PUSH_CODE = "450"
 # Comment values accepted by the whole-session rule.
@@ -101,17 +103,17 @@ def segments(logs: DataFrame) -> DataFrame:
     comment contains 450) at or before the row's timestamp in its session.
 
     Timestamps order NULL first. Markers are first counted per (session,
-    timestamp); the running sum then runs over distinct timestamps only and is
-    joined back to the rows. Rows before the first marker and rows without
-    timestamp are dropped.
+    timestamp); the running count over those distinct timestamps is a
+    distributed running total (range partitions plus offsets, so one session
+    never needs one task) and is joined back to the rows. Rows before the
+    first marker and rows without timestamp are dropped.
     """
     marker = _is("pop") & _contains(F.col("comments"), PUSH_CODE)
     # Markers without a timestamp sort first, so they count for every row.
     per_ts = logs.groupBy("idsesion", "timestamp").agg(F.count_if(marker).alias("m"))
     timed = logs.filter(F.col("timestamp").isNotNull())
-    w = (Window.partitionBy("idsesion").orderBy(F.col("timestamp").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, 0))
-    running = per_ts.select("idsesion", "timestamp", F.sum("m").over(w).cast("long").alias("segment_id"))
+    running = running_total(per_ts, ["idsesion"], "timestamp", "m").select(
+        "idsesion", "timestamp", F.col("running").alias("segment_id"))
     running = running.filter((F.col("segment_id") > 0) & F.col("timestamp").isNotNull())
     return (timed.join(running, ["idsesion", "timestamp"], "inner")
             .select("idsesion", "timestamp", "service", "comments", "segment_id"))

@@ -119,3 +119,16 @@ def test_weekly_means_keep_empty_weeks(spark):
     assert got == [(D(2024, 1, 7), 2, 3.0), (D(2024, 1, 14), 0, None), (D(2024, 1, 21), 0, None),
                    (D(2024, 1, 28), 1, None)]
     assert pd.Timestamp(D(2024, 1, 7)).day_name() == "Sunday"
+
+
+def test_running_total_matches_cumsum(spark):
+    from callgrid.operators.ranks import running_total
+    rows = [("s1" if i % 4 else "s2", i, i % 3) for i in range(300)] + [("s1", None, 2)]
+    df = spark.createDataFrame(rows, "g string, t int, v int")
+    got = {(r.g, r.t): r.running for r in running_total(df, ["g"], "t", "v", partitions=5).collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "t", "v"])
+    pdf["key"] = pdf["t"].fillna(-1)
+    pdf = pdf.sort_values(["g", "key"])
+    pdf["cum"] = pdf.groupby("g")["v"].cumsum()
+    want = {(g, None if pd.isna(t) else int(t)): int(c) for g, t, c in zip(pdf.g, pdf.t, pdf.cum)}
+    assert got == want
