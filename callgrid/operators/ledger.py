@@ -8,6 +8,7 @@ frame the step writes, so counting never runs the plan a second time.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 from contextlib import contextmanager
 
@@ -22,6 +23,7 @@ class StepLedger:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.steps: list[tuple] = []
+        self._lock = threading.Lock()
 
     @contextmanager
     def step(self, description: str):
@@ -38,8 +40,9 @@ class StepLedger:
         finally:
             end_wall = dt.datetime.now()
             rows = handle.rows() if state == "Completed" else None
-            self.steps.append((len(self.steps) + 1, description, start_wall, end_wall,
-                               round(time.perf_counter() - start, 3), rows, state, comment))
+            with self._lock:
+                self.steps.append((len(self.steps) + 1, description, start_wall, end_wall,
+                                   round(time.perf_counter() - start, 3), rows, state, comment))
 
     def frame(self) -> DataFrame:
         return self.spark.createDataFrame(self.steps, LEDGER_SCHEMA)

@@ -19,7 +19,7 @@ from callgrid.plans.inbound import inbound_calls
 from callgrid.plans.outbound import outbound_contacts_table
 from callgrid.plans.staff import staff_table
 from callgrid.session import fresh_location
-from callgrid.sinks.writers import count_rows, load_all, path_exists, staged_replace
+from callgrid.sinks.writers import LoadFailures, count_rows, load_all, path_exists, staged_replace
 from callgrid.sources.tables import DIALER_INPUTS, Tables, input_gate, newest_snapshot, require_inputs
 
 # Report name, table name and the date column the control figures filter on.
@@ -32,19 +32,34 @@ DIALER_OUTPUTS = (
 )
 
 
-def build_outputs(t: Tables, persist_dims: bool = False) -> tuple[dict, HierarchyDims]:
-    """The five outputs (lazy) from the newest catalogue and hierarchy snapshots."""
+def build_outputs(t: Tables, persist_dims: bool = False,
+                  errors: dict | None = None) -> tuple[dict, HierarchyDims]:
+    """The five outputs (lazy) from the newest catalogue and hierarchy snapshots.
+
+    With an ``errors`` dict, an output that cannot be built is recorded there
+    and given as ``None`` instead of failing the whole run.
+    """
     dims = HierarchyDims.from_tables(t, newest_only=True, persist=persist_dims)
     catalogue = t["dialer_catalog"]
     cat_bound = row_bound(catalogue)
-    catalogue = newest_snapshot(catalogue)
-    built = {
-        "Adherence Summary": adherence_table(t["adherence_summary"], dims),
-        "Staff": staff_table(t["agent_activity"], t["agent_intervals"], t["agent_info"], dims),
-        "Forecast": forecast_table(t["forecast_periods"], dims),
-        "Inbound": inbound_calls(t["acd_calls"], t["agent_intervals"], dims),
-        "Outbound": outbound_contacts_table(t["contact_events"], t["agent_intervals"], catalogue, dims, cat_bound),
+    newest_catalogue = newest_snapshot(catalogue)
+    builders = {
+        "Adherence Summary": lambda: adherence_table(t["adherence_summary"], dims),
+        "Staff": lambda: staff_table(t["agent_activity"], t["agent_intervals"], t["agent_info"], dims),
+        "Forecast": lambda: forecast_table(t["forecast_periods"], dims),
+        "Inbound": lambda: inbound_calls(t["acd_calls"], t["agent_intervals"], dims),
+        "Outbound": lambda: outbound_contacts_table(t["contact_events"], t["agent_intervals"], newest_catalogue,
+                                                    dims, cat_bound),
     }
+    built = {}
+    for name, make in builders.items():
+        try:
+            built[name] = make()
+        except Exception as exc:
+            if errors is None:
+                raise
+            errors[name] = f"{type(exc).__name__}: {exc}"
+            built[name] = None
     return built, dims
 
 
@@ -69,11 +84,14 @@ def output_control_counts(spark: SparkSession, folder: str, cut=None) -> DataFra
 
 
 def run_dialer(spark: SparkSession, folder: str, target_root: str, cut=None,
-               ledger: StepLedger | None = None) -> DataFrame:
+               ledger: StepLedger | None = None, parallel: bool = True) -> DataFrame:
     """Gate, build, overwrite ``<target_root>/<table>`` per output, report.
 
     Control figures are counted on the written tables, so nothing is built
-    twice. Raises ``LoadFailures`` after writing the outputs that succeeded.
+    twice. The five writes are independent jobs and run concurrently unless
+    ``parallel`` is false. Raises ``LoadFailures`` after writing the outputs
+    that succeeded, naming every failed one; its ``report`` holds the control
+    figures of the written outputs.
     With a ``ledger`` every step (gate, each output write) is logged, with
     written row counts taken from an observation on the write itself.
     """
@@ -81,23 +99,34 @@ def run_dialer(spark: SparkSession, folder: str, target_root: str, cut=None,
     t = Tables(spark, folder)
     with ledger.step("Required-input gate") as s:
         s.set_rows(require_inputs(t).count())
-    outputs, dims = build_outputs(t, persist_dims=True)
+    errors: dict = {}
+    outputs, dims = build_outputs(t, persist_dims=True, errors=errors)
     tables = {name: table for name, table, _ in DIALER_OUTPUTS}
+    root = target_root.rstrip("/")
 
     def write(name, df):
         with ledger.step(f"Overwrite {tables[name]}") as s:
-            staged_replace(s.observe(df), f"{target_root.rstrip('/')}/{tables[name]}", "overwrite")
+            staged_replace(s.observe(df), f"{root}/{tables[name]}", "overwrite")
 
+    failure = None
     try:
-        load_all(outputs, write)
+        load_all(outputs, write, reasons=errors, parallel=parallel)
+    except LoadFailures as exc:
+        failure = exc
     finally:
         dims.release()
     written = {}
     for name, table in tables.items():
-        path = f"{target_root.rstrip('/')}/{table}"
+        path = f"{root}/{table}"
+        if failure is not None and name in failure.failed:
+            continue
         # An output skipped for having no rows counts as zero rows.
         written[name] = spark.read.parquet(path) if path_exists(spark, path) else outputs[name].limit(0)
-    return control_counts(written, cut)
+    report = control_counts(written, cut) if written else None
+    if failure is not None:
+        failure.report = report
+        raise failure
+    return report
 
 
 def dialer_daily_run(spark: SparkSession, folder: str, cut=None) -> DataFrame:

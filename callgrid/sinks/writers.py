@@ -9,6 +9,7 @@ untouched partitions stay as they are.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ class LoadFailures(RuntimeError):
     def __init__(self, failed: dict):
         super().__init__("outputs not written: " + ", ".join(failed))
         self.failed = failed
+        self.report = None
 
 
 def _fs(spark: SparkSession, path: str):
@@ -136,22 +138,36 @@ def replace_partitions(df: DataFrame, target: str, partition_col: str) -> str:
     return "written"
 
 
-def load_all(outputs: dict, writer) -> DataFrame | None:
+def load_all(outputs: dict, writer, reasons: dict | None = None, parallel: bool = False) -> None:
     """Write every named output with ``writer(name, df)``; a ``None`` frame or a
     failing write is recorded and the others still run. Raises
-    ``LoadFailures`` at the end naming every failed output."""
+    ``LoadFailures`` at the end naming every failed output. With ``parallel``
+    the writes are submitted as concurrent Spark jobs from driver threads."""
     failed = {}
+    todo = {}
     for name, df in outputs.items():
         if df is None:
-            failed[name] = "not built"
-            continue
+            failed[name] = (reasons or {}).get(name, "not built")
+        else:
+            todo[name] = df
+
+    def run(name):
         try:
-            writer(name, df)
+            writer(name, todo[name])
+            return name, None
         except Exception as exc:
-            failed[name] = f"{type(exc).__name__}: {exc}"
+            return name, f"{type(exc).__name__}: {exc}"
+
+    if parallel and len(todo) > 1:
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            results = list(pool.map(run, list(todo)))
+    else:
+        results = [run(name) for name in todo]
+    for name, error in results:
+        if error is not None:
+            failed[name] = error
     if failed:
-        raise LoadFailures(failed)
-    return None
+        raise LoadFailures({k: failed[k] for k in outputs if k in failed})
 
 
 def count_rows(frames: dict, date_cols: dict | None = None, cut=None) -> DataFrame:
