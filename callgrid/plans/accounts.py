@@ -13,26 +13,32 @@ def _accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promise_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Promise factor per daily account row (kept promise, bucket vs suggested bucket)."""
     return ops.promise_factor(_accounts(spark, folder))
 
 
 def bucket_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket delta and roll class (RB / LE / ST) per daily account row."""
     return ops.bucket_movement(_accounts(spark, folder))
 
 
 def status_change_to_s3(spark: SparkSession, folder: str) -> DataFrame:
+    """Last change to status s3 from s1/s2 per contract, folio, year and month."""
     return ops.status_changes_to_s3(_accounts(spark, folder))
 
 
 def account_last_status_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Last daily status row per contract, folio, year and month."""
     return ops.last_status_per_month(_accounts(spark, folder))
 
 
 def months_loaded(spark: SparkSession, folder: str) -> DataFrame:
+    """Months (yyyy-MM) present in the daily account table."""
     return ops.months_present(_accounts(spark, folder), "fecha")
 
 
 def weekly_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly means (weeks ending Sunday) of the account measures, empty weeks kept."""
     return ops.weekly_means(_accounts(spark, folder), "fecha")
 
 

@@ -42,6 +42,7 @@ def adherence_table(adherence: DataFrame, dims: HierarchyDims) -> DataFrame:
 
 
 def adherence_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily adherence table built from the tables in ``folder`` (all snapshots)."""
     t = Tables(spark, folder)
     return adherence_table(t["adherence_summary"], HierarchyDims.from_tables(t))
 

@@ -26,6 +26,7 @@ def business_dates(t: Tables) -> dict:
 
 
 def latest_date_across(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest business date per daily table and overall."""
     return quality.latest_dates(business_dates(Tables(spark, folder)))
 
 
@@ -56,25 +57,30 @@ def input_verdict(spark: SparkSession, folder: str, cut=None) -> DataFrame:
 
 def numeric_autodetect(spark: SparkSession, folder: str, table: str = "forecast_periods",
                        rule: str = "c") -> DataFrame:
+    """Which text columns hold numbers under detection rule a, b or c."""
     return profiling.numeric_detection(Tables(spark, folder)[table], rule)
 
 
 def unparsable_text_columns(spark: SparkSession, folder: str, table: str = "forecast_periods") -> DataFrame:
+    """Text columns with at least one value that is not a number."""
     return profiling.unparsable_columns(Tables(spark, folder)[table])
 
 
 def all_or_nothing_cast(spark: SparkSession, folder: str, table: str = "forecast_periods",
                         columns: list[str] | None = None) -> DataFrame:
+    """Per named column: failed conversions and whether the column converts."""
     return profiling.all_or_nothing(Tables(spark, folder)[table], columns or FORECAST_MEASURES)
 
 
 def model_clean_report(spark: SparkSession, folder: str, value: str = "totalact",
                        factors: list[str] | None = None) -> DataFrame:
+    """Rows in, rows kept and NULL cells when preparing rows for a test."""
     return profiling.model_clean_report(Tables(spark, folder)["adherence_summary"], value,
                                         factors or ["attribute", "muid"])
 
 
 def decimal_comma_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast measures read with decimal commas, failures as 0.0."""
     f = Tables(spark, folder)["forecast_periods"]
     return f.select("date", "period", "ctid", "process_date",
                     *[decimal_comma_number(m).alias(m) for m in FORECAST_MEASURES])
@@ -82,6 +88,7 @@ def decimal_comma_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_flags(spark: SparkSession, folder: str, table: str = "forecast_periods",
                     keys: list[str] | None = None, metrics: list[str] | None = None) -> DataFrame:
+    """High/low flag per row and metric."""
     return profiling.threshold_flags(Tables(spark, folder)[table], keys or ["date", "period", "ctid", "process_date"],
                                      metrics or FORECAST_MEASURES)
 
@@ -156,12 +163,12 @@ _PARSES = "coalesce(regexp_full_match({v}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]
 
 _RULE_C = "trim(regexp_replace({c}, '[$€]', '', 'g'))"
 
-NUMERIC_AUTODETECT_SQL = "\nUNION ALL\n".join(
+_RULE_C_COUNTS = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) AS rows, "
     f"count(*) FILTER (WHERE {_PARSES.format(v=_RULE_C.format(c=c))}) AS parsed FROM forecast_periods"
     for c in _FORECAST_TEXT)
 NUMERIC_AUTODETECT_SQL = (f"SELECT column_name, rows, parsed, parsed > rows * 0.8 AS converted FROM (\n"
-                          f"{NUMERIC_AUTODETECT_SQL})")
+                          f"{_RULE_C_COUNTS})")
 
 UNPARSABLE_TEXT_COLUMNS_SQL = "SELECT column_name, bad FROM (\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE NOT {_PARSES.format(v=c)}) AS bad FROM forecast_periods"

@@ -44,6 +44,7 @@ def forecast_table(forecast: DataFrame, dims: HierarchyDims) -> DataFrame:
 
 
 def forecast_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily forecast table built from the tables in ``folder`` (all snapshots)."""
     t = Tables(spark, folder)
     return forecast_table(t["forecast_periods"], HierarchyDims.from_tables(t))
 

@@ -68,5 +68,6 @@ def scorecard(adherence: DataFrame, activity: DataFrame, calls: DataFrame) -> Da
 
 
 def agent_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly agent scorecard from the tables in ``folder``."""
     t = Tables(spark, folder)
     return scorecard(t["adherence_summary"], t["agent_activity"], t["acd_calls"])

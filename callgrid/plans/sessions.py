@@ -15,22 +15,27 @@ def _logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_pattern_whole(spark: SparkSession, folder: str) -> DataFrame:
+    """Relevant rows of sessions whose whole event set follows the pop/otp/aut flow."""
     return ops.whole_session_pattern(_logs(spark, folder))
 
 
 def session_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Session rows with their segment number (segments start at pop rows containing 450)."""
     return ops.segments(_logs(spark, folder))
 
 
 def session_pattern_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Relevant rows of sessions with at least one valid segment."""
     return ops.segment_pattern(_logs(spark, folder))
 
 
 def session_first_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: earliest comment per service and event counts."""
     return ops.first_comments(_logs(spark, folder))
 
 
 def session_pop_450_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Every session row flagged by whether its session has a pop row with comment 450."""
     return ops.pop_450_flag(_logs(spark, folder))
 
 
@@ -41,6 +46,7 @@ def strip_markup_columns(df: DataFrame) -> DataFrame:
 
 
 def strip_markup_text(spark: SparkSession, folder: str, table: str = "session_logs") -> DataFrame:
+    """A table with markup tags removed from every text column."""
     return strip_markup_columns(Tables(spark, folder)[table])
 
 

@@ -51,6 +51,7 @@ def staff_table(activity: DataFrame, intervals: DataFrame, info: DataFrame, dims
 
 
 def staff_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily staff table built from the tables in ``folder`` (all snapshots)."""
     t = Tables(spark, folder)
     return staff_table(t["agent_activity"], t["agent_intervals"], t["agent_info"],
                        HierarchyDims.from_tables(t))
