@@ -132,3 +132,22 @@ def test_running_total_matches_cumsum(spark):
     pdf["cum"] = pdf.groupby("g")["v"].cumsum()
     want = {(g, None if pd.isna(t) else int(t)): int(c) for g, t, c in zip(pdf.g, pdf.t, pdf.cum)}
     assert got == want
+
+
+def test_ranks_carry_across_arrow_batches(spark):
+    from callgrid.operators.ranks import running_total
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = [("a" if i % 5 else "b", float(i % 37), i % 4) for i in range(200)]
+        df = spark.createDataFrame(rows, "g string, x double, v int")
+        ranked = rank_within(df, ["g"], "x", partitions=3).toPandas()
+        for _, part in ranked.groupby("g"):
+            assert sorted(part["rank"]) == list(range(1, len(part) + 1))
+            assert list(part.sort_values("rank")["x"]) == sorted(part["x"])
+        distinct = df.groupBy("g", "x").agg(F.sum("v").alias("v"))
+        got = running_total(distinct, ["g"], "x", "v", partitions=3).toPandas().sort_values(["g", "x"])
+        want = distinct.toPandas().sort_values(["g", "x"])
+        want["running"] = want.groupby("g")["v"].cumsum()
+        assert list(got["running"]) == list(want["running"])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
