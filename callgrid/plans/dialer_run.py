@@ -139,3 +139,29 @@ def step_ledger(spark: SparkSession, folder: str) -> DataFrame:
     ledger = StepLedger(spark)
     run_dialer(spark, folder, fresh_location(spark, "dialer-run"), None, ledger)
     return ledger.frame()
+
+
+def _newest_only(sql: str) -> str:
+    """Reference SQL of an output over the newest hierarchy and catalogue snapshots."""
+    for table in ("hierarchy_rows", "dialer_catalog"):
+        sql = sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE process_date = "
+                                           f"(SELECT max(process_date) FROM {table}))")
+    return sql
+
+
+def _control_counts_sql() -> str:
+    from callgrid.plans.adherence import ADHERENCE_DAILY_SQL
+    from callgrid.plans.forecast import FORECAST_SLOTS_SQL
+    from callgrid.plans.inbound import INBOUND_HALF_HOUR_SQL
+    from callgrid.plans.outbound import OUTBOUND_CONTACTS_SQL
+    from callgrid.plans.staff import STAFF_ACTIVITY_SQL
+
+    parts = {"Adherence Summary": ADHERENCE_DAILY_SQL, "Staff": STAFF_ACTIVITY_SQL, "Forecast": FORECAST_SLOTS_SQL,
+             "Inbound": INBOUND_HALF_HOUR_SQL, "Outbound": OUTBOUND_CONTACTS_SQL}
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS output_name, count(*) AS record_count FROM ({_newest_only(sql)})"
+                                for name, sql in parts.items())
+
+
+# Reference SQL (DuckDB dialect): control figures of the five outputs, no cut.
+OUTPUT_CONTROL_COUNTS_SQL = _control_counts_sql()
+DIALER_DAILY_RUN_SQL = OUTPUT_CONTROL_COUNTS_SQL

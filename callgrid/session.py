@@ -21,6 +21,9 @@ JOB_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Call-site capture for DataFrame error messages costs several driver
+    # round trips per column expression; jobs build large plans, so it is off.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -5,8 +5,8 @@ import os
 
 import pytest
 
-from callgrid.plans import (accounts, adherence, agents, analysis, catalogue, checks, forecast, hierarchy,
-                            inbound, outbound, sessions, staff)
+from callgrid.plans import (accounts, adherence, agents, analysis, catalogue, checks, dialer_run, forecast,
+                            hierarchy, inbound, outbound, sessions, staff)
 from oracle import compare, duck
 
 PAIRS = [
@@ -54,6 +54,8 @@ PAIRS = [
     (checks.forecast_conformed, checks.FORECAST_CONFORMED_SQL),
     (analysis.interaction_means, analysis.INTERACTION_MEANS_SQL),
     (analysis.box_plot_stats, analysis.BOX_PLOT_STATS_SQL),
+    (dialer_run.output_control_counts, dialer_run.OUTPUT_CONTROL_COUNTS_SQL),
+    (dialer_run.dialer_daily_run, dialer_run.DIALER_DAILY_RUN_SQL),
 ]
 
 
