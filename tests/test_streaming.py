@@ -1,9 +1,12 @@
-"""The streamed inbound table equals the batch job over the same call files."""
+"""The streamed inbound table equals the batch job over the same call files,
+and a micro-batch that runs again replaces its rows instead of doubling them."""
 
 import os
 
+from pyspark.sql import functions as F
+
 from callgrid.plans.inbound import inbound_half_hour
-from callgrid.streaming.inbound import start_inbound_stream
+from callgrid.streaming.inbound import BATCH_COLUMN, start_inbound_stream, write_batch
 from oracle import rows_of
 
 
@@ -11,8 +14,25 @@ def test_stream_equals_batch(spark, sf0001, scratch):
     calls = os.path.join(scratch, "calls")
     spark.read.parquet(os.path.join(sf0001, "acd_calls.parquet")).repartition(3).write.parquet(calls)
     target = os.path.join(scratch, "inbound")
-    q = start_inbound_stream(spark, calls, sf0001, target, os.path.join(scratch, "ckpt"))
+    q = start_inbound_stream(spark, calls, sf0001, target, os.path.join(scratch, "ckpt"),
+                             max_files_per_trigger=1)
     q.awaitTermination(300)
-    streamed = rows_of(tuple(r) for r in spark.read.parquet(target).collect())
+    written = spark.read.parquet(target)
+    assert written.select(BATCH_COLUMN).distinct().count() == 3
+    streamed = rows_of(tuple(r) for r in written.drop(BATCH_COLUMN).collect())
+    batch = rows_of(tuple(r) for r in inbound_half_hour(spark, sf0001).collect())
+    assert streamed == batch
+
+
+def test_batch_rerun_is_idempotent(spark, sf0001, scratch):
+    calls = spark.read.parquet(os.path.join(sf0001, "acd_calls.parquet"))
+    even = F.xxhash64("seqnum") % 2 == 0
+    first, second = calls.filter(even), calls.filter(~even)
+    target = os.path.join(scratch, "inbound")
+    write_batch(first, 0, sf0001, target)
+    write_batch(second, 1, sf0001, target)
+    write_batch(second, 1, sf0001, target)  # the same batch again, as after a restart
+    written = spark.read.parquet(target)
+    streamed = rows_of(tuple(r) for r in written.drop(BATCH_COLUMN).collect())
     batch = rows_of(tuple(r) for r in inbound_half_hour(spark, sf0001).collect())
     assert streamed == batch
