@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callgrid.operators.accounts import bucket_movement, promise_factor, status_changes_to_s3
 from callgrid.operators.effective import DatedLink, effective_join
+from callgrid.operators.fanout import expand, spread_join, with_copies
 from callgrid.operators.latest import desc_first, latest_per_key
 from callgrid.operators.ranks import rank_within
 from callgrid.operators.sessions import segments
@@ -151,3 +152,28 @@ def test_ranks_carry_across_arrow_batches(spark):
         assert list(got["running"]) == list(want["running"])
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_spread_join_equals_plain_join_on_copies_and_null_keys(spark):
+    # One key value holds most rows, one left row has 40 copies (above the chunk
+    # size used here), NULL keys and NULL payloads occur on both sides.
+    left_rows = ([("d1", "a", 1.0)] * 40 + [("d1", f"x{i}", float(i)) for i in range(25)]
+                 + [("d2", "b", None), ("d2", "b", None), (None, "n", 3.0), ("d3", None, 4.0)])
+    right_rows = ([("d1", 7)] * 9 + [("d1", i) for i in range(12)]
+                  + [("d2", None), (None, 1), ("d4", 2)])
+    left = spark.createDataFrame(left_rows, "k string, u string, v double")
+    right = spark.createDataFrame(right_rows, "k string, w int")
+    plain = sorted(map(tuple, left.join(right, "k", "inner").select("k", "u", "v", "w").collect()),
+                   key=repr)
+    for lb, rb, chunk in [(1, 1, 1024), (3, 2, 8), (16, 4, 1)]:
+        spread = expand(spread_join(with_copies(left), with_copies(right), ["k"], lb, rb, chunk))
+        got = sorted(map(tuple, spread.select("k", "u", "v", "w").collect()), key=repr)
+        assert got == plain, (lb, rb, chunk)
+
+
+def test_spread_join_counts_every_pair_once_on_one_key(spark):
+    left = spark.createDataFrame([("d1", i) for i in range(400)], "k string, u int")
+    right = spark.createDataFrame([("d1", i) for i in range(40)], "k string, w int")
+    lt = spread_join(with_copies(left), with_copies(right), ["k"], 8, 4)
+    assert lt.count() == 400 * 40
+    assert lt.agg(F.sum("__copies")).first()[0] == 400 * 40
