@@ -29,9 +29,10 @@ def adherence_table(adherence: DataFrame, dims: HierarchyDims) -> DataFrame:
     chain = [
         DatedLink(dims["mu_report_groups"], "muid", "mu_id", "nicemu_startdate", "nicemu_stopdate",
                   {"reportnamemasterid": "reportnamemasterid", "reportname": "reportname"},
-                  how="inner", bound=dims.bound),
+                  how="inner", bound=dims.bound_for("mu_report_groups")),
         DatedLink(dims["super_groups"], "reportnamemasterid", "reportnamemasterid", "startdate_sg",
-                  "stopdate_sg", {"supergroupname": "supergroupname"}, how="inner", bound=dims.bound),
+                  "stopdate_sg", {"supergroupname": "supergroupname"}, how="inner",
+                  bound=dims.bound_for("super_groups")),
     ]
     enriched = effective_chain(latest, chain, "date_nice_agent_adh_summary")
     out = enriched.select(

@@ -33,9 +33,10 @@ def forecast_table(forecast: DataFrame, dims: HierarchyDims) -> DataFrame:
     chain = [
         DatedLink(dims["forecast_report_groups"], "ctid", "fcstgrpid", "fcst_group_code_startdate",
                   "fcst_group_code_stopdate", {"reportnamemasterid": "reportnamemasterid", "reportname": "reportname"},
-                  how="inner", bound=dims.bound),
+                  how="inner", bound=dims.bound_for("forecast_report_groups")),
         DatedLink(dims["super_groups"], "reportnamemasterid", "reportnamemasterid", "startdate_sg",
-                  "stopdate_sg", {"supergroupname": "supergroupname"}, how="inner", bound=dims.bound),
+                  "stopdate_sg", {"supergroupname": "supergroupname"}, how="inner",
+                  bound=dims.bound_for("super_groups")),
     ]
     enriched = effective_chain(latest_forecast(forecast), chain, "date_nice_active_fcst")
     return enriched.select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from callgrid.functions.dates import DAY_FIRST, ISO, parse_date
 from callgrid.functions.numbers import read_number
 from callgrid.operators.latest import latest_per_key
-from callgrid.operators.sizing import row_bound
+from callgrid.operators.sizing import BROADCAST_MAX_ROWS, row_bound
 from callgrid.sources.tables import Tables, newest_snapshot
 
 
@@ -151,8 +151,9 @@ def dimension(hierarchy: DataFrame, name: str) -> DataFrame:
 class HierarchyDims:
     """The dimensions of one hierarchy table, built on demand.
 
-    ``bound`` (the hierarchy's row count) caps the size of every dimension and
-    decides whether the dimensions may be broadcast into fact joins.
+    ``bound`` (the hierarchy's row count) caps the size of every dimension;
+    ``bound_for`` gives the bound that decides whether a dimension may be
+    broadcast into fact joins.
     """
 
     def __init__(self, hierarchy: DataFrame, bound: int | None = None, persist: bool = False):
@@ -160,6 +161,21 @@ class HierarchyDims:
         self.bound = bound
         self.persist = persist
         self._cache: dict[str, DataFrame] = {}
+        self._bounds: dict[str, int] = {}
+
+    def bound_for(self, name: str) -> int | None:
+        """A proven row bound of one dimension.
+
+        The hierarchy's row count when that is within the broadcast limit (no
+        job). A long snapshot history can exceed the limit while every
+        dimension, one row per key, stays small: then the dimension's own row
+        count is taken, a small job over the hierarchy table alone.
+        """
+        if self.bound is not None and self.bound <= BROADCAST_MAX_ROWS:
+            return self.bound
+        if name not in self._bounds:
+            self._bounds[name] = self[name].count()
+        return self._bounds[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:

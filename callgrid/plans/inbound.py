@@ -41,12 +41,12 @@ def service_chain(dims: HierarchyDims) -> list[DatedLink]:
     """service id -> line of business -> report group -> super group (left joins)."""
     return [
         DatedLink(dims["lob_services_ib"], "service_id", "serviceid", "startdate_serviceid",
-                  "stopdate_serviceid", {"lobmasterid": "lobmasterid"}, bound=dims.bound),
+                  "stopdate_serviceid", {"lobmasterid": "lobmasterid"}, bound=dims.bound_for("lob_services_ib")),
         DatedLink(dims["lob_report_groups_ib"], "lobmasterid", "lobmasterid", "lobtorgstartdate",
                   "lobtorgstopdate", {"reportnamemasterid": "reportnamemasterid", "reportname": "reportname"},
-                  bound=dims.bound),
+                  bound=dims.bound_for("lob_report_groups_ib")),
         DatedLink(dims["super_groups"], "reportnamemasterid", "reportnamemasterid", "startdate_sg",
-                  "stopdate_sg", {"supergroupname": "supergroupname"}, bound=dims.bound),
+                  "stopdate_sg", {"supergroupname": "supergroupname"}, bound=dims.bound_for("super_groups")),
     ]
 
 
@@ -100,14 +100,15 @@ def inbound_slot_totals(contacts: DataFrame, intervals: DataFrame, dims: Hierarc
         "record_date", "interval_hour").agg(*[F.sum(m).alias(m) for m in AGENT_MEASURES])
     joined = totals.join(agents, ["record_date", "interval_hour"], "full_outer")
     lists = dims["lob_lists"].select(F.col("listname").alias("__listname"), "lobmasterid").distinct()
-    joined = joined.join(broadcast_within(lists, dims.bound), F.col("contact_list_name") == F.col("__listname"),
+    joined = joined.join(broadcast_within(lists, dims.bound_for("lob_lists")),
+                         F.col("contact_list_name") == F.col("__listname"),
                          "left").drop("__listname")
     chain = [
         DatedLink(dims["lob_report_groups_list"], "lobmasterid", "lobmasterid", "lobtorgstartdate",
                   "lobtorgstopdate", {"reportnamemasterid": "reportnamemasterid", "reportname": "reportname"},
-                  bound=dims.bound),
+                  bound=dims.bound_for("lob_report_groups_list")),
         DatedLink(dims["super_groups"], "reportnamemasterid", "reportnamemasterid", "startdate_sg",
-                  "stopdate_sg", {"supergroupname": "supergroupname"}, bound=dims.bound),
+                  "stopdate_sg", {"supergroupname": "supergroupname"}, bound=dims.bound_for("super_groups")),
     ]
     enriched = effective_chain(joined, chain, "record_date")
     out = enriched.select(

@@ -33,9 +33,10 @@ def staff_table(activity: DataFrame, intervals: DataFrame, info: DataFrame, dims
               .join(units, ["record_date", "user_id"], "left"))
     chain = [
         DatedLink(dims["mu_report_groups"], "muid", "mu_id", "nicemu_startdate", "nicemu_stopdate",
-                  {"reportnamemasterid": "reportnamemasterid", "reportname": "reportname"}, bound=dims.bound),
+                  {"reportnamemasterid": "reportnamemasterid", "reportname": "reportname"},
+                  bound=dims.bound_for("mu_report_groups")),
         DatedLink(dims["super_groups"], "reportnamemasterid", "reportnamemasterid", "startdate_sg",
-                  "stopdate_sg", {"supergroupname": "supergroupname"}, bound=dims.bound),
+                  "stopdate_sg", {"supergroupname": "supergroupname"}, bound=dims.bound_for("super_groups")),
     ]
     enriched = effective_chain(joined, chain, "record_date")
     out = enriched.select(

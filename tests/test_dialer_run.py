@@ -55,3 +55,17 @@ def test_failed_output_does_not_stop_the_others(spark, sf0001, scratch):
     assert written == ["adherence_daily", "inbound_half_hour", "outbound_contacts", "staff_activity"]
     assert {r.output_name for r in err.value.report.collect()} == {"Adherence Summary", "Staff", "Inbound",
                                                                     "Outbound"}
+
+
+def test_dimension_bound_falls_back_to_the_dimension_count(spark, sf0001):
+    from callgrid.operators.sizing import BROADCAST_MAX_ROWS
+    from callgrid.plans.hierarchy import HierarchyDims, dimension
+
+    h = spark.read.parquet(os.path.join(sf0001, "hierarchy_rows.parquet"))
+    small = HierarchyDims(h, bound=h.count())
+    assert small.bound_for("super_groups") == h.count()
+    # A hierarchy whose row count is past the broadcast limit: each dimension
+    # is counted on its own.
+    long_history = HierarchyDims(h, bound=BROADCAST_MAX_ROWS + 1)
+    for name in ("super_groups", "lob_lists", "forecast_report_groups"):
+        assert long_history.bound_for(name) == dimension(h, name).count()

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callgrid.operators import profiling
+from callgrid.plans.hierarchy import HierarchyDims
 from callgrid.plans.inbound import inbound_calls
 from callgrid.sources.tables import MissingInputs, Tables, input_gate, require_inputs
 
@@ -78,20 +79,16 @@ def test_sentinel_times_and_zero_length_calls(spark):
                                       "previewtime long, activetime long, wraptime long, holdtime long")
     empty = spark.createDataFrame([], "tab string, classification string, process_date string")
 
-    class NoDims(dict):
-        bound = 0
-
-        def __missing__(self, name):
-            from callgrid.plans.hierarchy import dimension
-            h = empty
-            for c in ("reportnamemasterid", "reportname", "supergroupmasterid", "supergroupname", "startdate",
-                      "stopdate", "lobmasterid", "groupname", "lobtorgstartdate", "lobtorgstopdate", "rgstartdate",
-                      "uip_inst", "uip_inst_serviceid", "serviceid"):
-                h = h.withColumn(c, F.lit(None).cast("string"))
-            return dimension(h, name)
+    # A hierarchy without rows: no call finds a group.
+    h = empty
+    for c in ("reportnamemasterid", "reportname", "supergroupmasterid", "supergroupname", "startdate",
+              "stopdate", "lobmasterid", "groupname", "lobtorgstartdate", "lobtorgstopdate", "rgstartdate",
+              "uip_inst", "uip_inst_serviceid", "serviceid"):
+        h = h.withColumn(c, F.lit(None).cast("string"))
+    no_dims = HierarchyDims(h, bound=0)
 
     out = {r.seqnum if hasattr(r, "seqnum") else i: r for i, r in enumerate(
-        inbound_calls(calls, intervals, NoDims()).collect())}
+        inbound_calls(calls, intervals, no_dims).collect())}
     got = sorted((r.queuetime, r.agentime_calc, r.agenttime, r.user_id) for r in out.values())
     # Call 3 (start = end) and call 4 (no end) are dropped; 1900 is a sentinel, 1901 a real time.
     since_1901 = (t(2024, 1, 2, 12) - t(1901, 1, 1)).total_seconds()
