@@ -22,6 +22,15 @@ def row_bound(df: DataFrame) -> int:
     return df.count()
 
 
+def tightened(df: DataFrame, bound: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> int | None:
+    """``bound`` when it already allows a broadcast; otherwise the row count
+    of ``df`` itself. Meant for small derived tables (one row per key) whose
+    source, a stacked snapshot history, can be far larger than they are."""
+    if bound is not None and bound <= max_rows:
+        return bound
+    return df.count()
+
+
 def broadcast_within(df: DataFrame, bound: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``bound`` is known and at most ``max_rows``."""
     if bound is not None and bound <= max_rows:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from callgrid.functions.dates import DAY_FIRST, ISO, parse_date
 from callgrid.functions.numbers import read_number
 from callgrid.operators.latest import latest_per_key
-from callgrid.operators.sizing import BROADCAST_MAX_ROWS, row_bound
+from callgrid.operators.sizing import row_bound, tightened
 from callgrid.sources.tables import Tables, newest_snapshot
 
 
@@ -171,10 +171,8 @@ class HierarchyDims:
         dimension, one row per key, stays small: then the dimension's own row
         count is taken, a small job over the hierarchy table alone.
         """
-        if self.bound is not None and self.bound <= BROADCAST_MAX_ROWS:
-            return self.bound
         if name not in self._bounds:
-            self._bounds[name] = self[name].count()
+            self._bounds[name] = tightened(self[name], self.bound)
         return self._bounds[name]
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -177,3 +177,12 @@ def test_spread_join_counts_every_pair_once_on_one_key(spark):
     lt = spread_join(with_copies(left), with_copies(right), ["k"], 8, 4)
     assert lt.count() == 400 * 40
     assert lt.agg(F.sum("__copies")).first()[0] == 400 * 40
+
+
+def test_tightened_bound(spark):
+    from callgrid.operators.sizing import tightened
+
+    small = spark.createDataFrame([(i,) for i in range(7)], "k int")
+    assert tightened(small, 100, max_rows=1000) == 100      # source bound already allows it
+    assert tightened(small, 5000, max_rows=1000) == 7       # counted on its own
+    assert tightened(small, None) == 7
