@@ -198,24 +198,39 @@ class HierarchyDims:
         return cls(h, bound, persist)
 
 
+def _tagged_row_sql(name: str) -> str:
+    """SQL for one hierarchy row's entry in dimension ``name``: NULL when the
+    row is of another kind, else its key, validity interval, snapshot date
+    and the dimension row as JSON text."""
+    spec = DIMENSIONS[name]
+    cond = f"tab = '{spec.tab}'" + (f" AND classification = '{spec.classification}'"
+                                    if spec.classification is not None else "")
+    shaped = {n: _SPARK_READERS[r].format(c=src) for n, r, src in spec.columns}
+    snapshot = "try_to_date(process_date, 'yyyy-MM-dd')"
+    fields = ", ".join(f"'{n}', {e}" for n, e in shaped.items())
+    stop = shaped[spec.stop] if spec.stop else "CAST(NULL AS DATE)"
+    key = ", ".join(f"CAST(`{k}` AS STRING)" for k in spec.key)
+    return (f"CASE WHEN {cond} THEN named_struct('dimension', '{name}', 'key', array({key}), "
+            f"'process_date', {snapshot}, 'valid_from', {shaped[spec.start]}, 'valid_to', {stop}, "
+            f"'record', to_json(named_struct({fields}, 'process_date', {snapshot}))) END")
+
+
 def stacked_dimensions(hierarchy: DataFrame) -> DataFrame:
     """All ten dimensions in one table: name, validity interval, snapshot and
-    the dimension row as JSON text (the split's full content, for review)."""
-    parts = []
-    for name, spec in DIMENSIONS.items():
-        d = dimension(hierarchy, name)
-        cols = [n for n, _, _ in spec.columns] + ["process_date"]
-        parts.append(d.select(
-            F.lit(name).alias("dimension"),
-            F.col(spec.start).alias("valid_from"),
-            (F.col(spec.stop) if spec.stop else F.lit(None).cast("date")).alias("valid_to"),
-            F.col("process_date"),
-            F.to_json(F.struct(*cols)).alias("record"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    the dimension row as JSON text (the split's full content, for review).
+
+    One pass over the hierarchy: each row becomes an entry of the dimension
+    its kind belongs to, and a single newest-per-(dimension, key) aggregate
+    keeps every dimension's rows, instead of ten scans and ten shuffles.
+    Among rows of the newest snapshot with the same key, the one kept is the
+    greatest (interval, record) and may differ from the per-dimension jobs,
+    which break such ties on the typed columns.
+    """
+    entries = "array(" + ", ".join(_tagged_row_sql(n) for n in DIMENSIONS) + ")"
+    rows = hierarchy.select(F.explode(F.expr(entries)).alias("e")).filter("e IS NOT NULL").select("e.*")
+    latest = latest_per_key(rows, ["dimension", "key"], ["process_date"],
+                            ["process_date", "valid_from", "valid_to", "record"])
+    return latest.select("dimension", "valid_from", "valid_to", "process_date", "record")
 
 
 def _dim_job(name: str):

@@ -69,3 +69,29 @@ def test_dimension_bound_falls_back_to_the_dimension_count(spark, sf0001):
     long_history = HierarchyDims(h, bound=BROADCAST_MAX_ROWS + 1)
     for name in ("super_groups", "lob_lists", "forecast_report_groups"):
         assert long_history.bound_for(name) == dimension(h, name).count()
+
+
+def test_one_pass_split_keeps_newest_real_rows(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from callgrid.plans.hierarchy import _SPARK_READERS, DIMENSIONS, dimension, stacked_dimensions
+
+    h = spark.read.parquet(os.path.join(data_dir, "odd", "hierarchy_rows.parquet"))
+    split = stacked_dimensions(h)
+    counts = {r.dimension: r["count"] for r in split.groupBy("dimension").count().collect()}
+    for name in DIMENSIONS:
+        assert counts.get(name, 0) == dimension(h, name).count(), name
+    # Every kept record is a row of its dimension as it stood in the newest
+    # snapshot of its key.
+    for name, spec in list(DIMENSIONS.items())[:4]:
+        cols = [n for n, _, _ in spec.columns] + ["process_date"]
+        cond = f"tab = '{spec.tab}'" + (f" AND classification = '{spec.classification}'"
+                                        if spec.classification is not None else "")
+        shaped = h.filter(cond).selectExpr(
+            *[f"{_SPARK_READERS[r].format(c=src)} AS `{n}`" for n, r, src in spec.columns],
+            "try_to_date(process_date, 'yyyy-MM-dd') AS process_date")
+        candidates = {r[0] for r in shaped.select(F.to_json(F.struct(*cols))).collect()}
+        kept = {r.record for r in split.filter(F.col("dimension") == name).collect()}
+        assert kept <= candidates, name
+        newest = {r.process_date for r in dimension(h, name).select("process_date").collect()}
+        assert {r.process_date for r in split.filter(F.col("dimension") == name).collect()} == newest, name
