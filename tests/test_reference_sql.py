@@ -70,3 +70,19 @@ def test_matches_reference_sql(spark, folder_and_con, job, sql):
     folder, con = folder_and_con
     ok, msg = compare(job(spark, folder), con, sql)
     assert ok, msg
+
+
+def test_last_status_per_month_is_a_newest_real_row(spark, folder_and_con):
+    """Ties on the month's last date may keep any of the tied rows, so the
+    result is checked by its keys, its date and its membership in the input."""
+    folder, con = folder_and_con
+    got = accounts.account_last_status_month(spark, folder)
+    ok, msg = compare(got.select("contrato", "folio", "anio", "mes", "fecha"), con, """
+        SELECT contrato, folio, CAST(year(fecha) AS INTEGER) AS anio, CAST(month(fecha) AS INTEGER) AS mes,
+               max(fecha) AS fecha
+        FROM account_daily GROUP BY ALL""")
+    assert ok, msg
+    inputs = {tuple(r) for r in con.sql(
+        "SELECT DISTINCT contrato, folio, fecha, status, dpd_bucket, promesa_cumplida FROM account_daily").fetchall()}
+    kept = got.select("contrato", "folio", "fecha", "status", "dpd_bucket", "promesa_cumplida").collect()
+    assert all(tuple(r) in inputs for r in kept)
