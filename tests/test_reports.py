@@ -1,6 +1,7 @@
 """The agent scorecard on hand-made rows (agents, times and figures made up for the test)."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -45,3 +46,22 @@ def test_scorecard_figures_and_flags(spark):
     assert cd.nice.aht == pytest.approx(60.0) and cd.nice.adherencia is None
     assert (cd.asistencia.faltas, cd.asistencia.retardos) == (0, 0)
     assert cd.flags.aht == "low" and cd.flags.adherencia is None
+
+
+def test_step_ledger_rows_states_and_order(spark, scratch):
+    from callgrid.operators.ledger import StepLedger
+
+    ledger = StepLedger(spark)
+    df = spark.range(37).withColumnRenamed("id", "n")
+    with ledger.step("Write numbers") as s:
+        s.observe(df).write.mode("overwrite").parquet(os.path.join(scratch, "numbers"))
+    with ledger.step("Gate") as s:
+        s.set_rows(5)
+    with pytest.raises(ValueError):
+        with ledger.step("Broken step"):
+            raise ValueError("input missing")
+    rows = ledger.frame().orderBy("step").collect()
+    assert [(r.step, r.description, r.rows, r.state) for r in rows] == [
+        (1, "Write numbers", 37, "Completed"), (2, "Gate", 5, "Completed"), (3, "Broken step", None, "Failed")]
+    assert rows[2].comment == "ValueError: input missing" and rows[0].comment == "-"
+    assert all(r.start <= r.end and r.seconds >= 0 for r in rows)
