@@ -22,14 +22,14 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgrid.llm.staging import Numbered, held_out, tokenizer_file
+from callgrid.llm.staging import Numbered, held_out, small_batches, tokenizer_file
 
 #: Labelled documents per language that the probabilities are learned from, at most (about).
 TRAINING_DOCUMENTS = 2000
 #: Characters in a piece, and in a stretch of letters scored as one word; longer runs are scored in several stretches.
 PIECE, WORD = 8, 32
 #: Words a worker keeps scores of.
-CACHED = 400_000
+CACHED = 200_000
 #: Added to every piece count of a language.
 SMOOTHING = 0.5
 UNDETERMINED = "und"
@@ -188,7 +188,7 @@ def predict(docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text:
 
     def scored(batches):
         scorer = _Scorer(shipped.value)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             names, chances = scorer(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(chances, pa.float64())],
                                              ["doc_id", "lang_pred", "score"])
@@ -206,7 +206,7 @@ def with_known_language(docs: DataFrame, model: PieceModel, text: str = "text")
 
     def kept(batches):
         scorer = _Scorer(shipped.value)
-        for batch in batches:
+        for batch in small_batches(batches, place):
             names, _ = scorer(batch.column(place).to_pylist())
             yield batch.filter(pa.array([name != UNDETERMINED for name in names], pa.bool_()))
 

@@ -18,11 +18,12 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from callgrid.llm.staging import Numbered, tokenizer_file
+from callgrid.llm.staging import Numbered, small_batches, tokenizer_file
 
 CAPACITY = 1024
 #: A tail is shorter than CAPACITY / TAIL.
@@ -30,41 +31,77 @@ TAIL = 16
 #: Pieces packed together by one task.
 BUCKET_PIECES = 20_000
 #: Stretches of text a worker keeps the tokens of.
-CACHED = 400_000
+CACHED = 200_000
+
+
+#: How a byte-level BPE splits text before merging.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_symbols() -> dict[str, int]:
+    """The printable characters that stand for the 256 bytes in a byte-level vocabulary."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 class _Encoder:
     """Token ids of texts as little-endian unsigned 32-bit numbers.
 
     A byte-level BPE never joins text across a space that precedes a visible
-    character, so each stretch between such spaces is encoded once and reused.
-    Texts with other runs of white space, and other tokenizers, are encoded whole.
+    character, so each stretch between such spaces is encoded once and its ids
+    are reused; new stretches are encoded together. Where the tokenizer file is
+    of another kind, whole texts go through the tokenizer itself.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        before = json.loads(self.tokenizer.to_str()).get("pre_tokenizer") or {}
-        self.splits = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+        spec = json.loads(self.tokenizer.to_str())
+        before, vocabulary = spec.get("pre_tokenizer") or {}, spec["model"].get("vocab") or {}
+        self.special = [x["content"] for x in spec.get("added_tokens", [])]
+        merged = [vocabulary.get("".join(x if isinstance(x, list) else x.split(" "))) for x in spec["model"].get("merges", [])]
+        self.fast = None
+        if (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+                and not spec.get("normalizer") and merged and merged == sorted(merged)):
+            symbols = _byte_symbols()
+            ranks = {bytes(map(symbols.__getitem__, piece)): rank for piece, rank in vocabulary.items() if piece not in self.special}
+            self.fast = tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+            self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+            self.sizes[list(ranks.values())] = list(map(len, ranks))
         self.reset()
 
     def reset(self):
         self.numbers, self.ids = Numbered(), []
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def whole(self, text: str) -> bytes:
+        if self.fast is None or any(x in text for x in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+
+    def _stretches(self, fresh: list[str]) -> list[bytes]:
+        """Ids of stretches that each begin with a space."""
+        text = "".join(fresh)
+        if any(x in text for x in self.special):
+            return [self.whole(x) for x in fresh]
+        ids = self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(x.encode()) for x in fresh])) + 1
+        whole, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+        return [whole[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if len(self.numbers) > CACHED:
             self.reset()
         found = []
         for text in texts:
-            parts = text.split(" ") if self.splits else [text]
-            if len(parts) > 1 and any(not x or x[0].isspace() for x in parts[1:]):
-                parts = [text]
-            found.append([self.numbers[parts[0]], *map(self.numbers.__getitem__, map(" ".__add__, parts[1:]))])
+            first, *rest = text.split(" ")
+            if self.fast is None or not all(rest) or any(map(str.isspace, [x[0] for x in rest])):
+                found.append((self.whole(text), ()))
+            else:
+                found.append((self.whole(first), np.fromiter(map(self.numbers.__getitem__, rest), np.int32, len(rest))))
         fresh, self.numbers.fresh = self.numbers.fresh, []
-        self.ids += self._encode(fresh)
-        return [b"".join(map(self.ids.__getitem__, numbers)) for numbers in found]
+        if fresh:
+            self.ids += self._stretches([" " + x for x in fresh])
+        return [first + b"".join(map(self.ids.__getitem__, rest)) for first, rest in found]
 
 
 def piece_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
@@ -90,7 +127,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
 
     def cut(batches):
         encoder = _Encoder(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             rows, starts, lengths, totals, ids = [], [], [], [], []
             for row, found in enumerate(encoder([x or "" for x in batch.column(1).to_pylist()])):
                 found, start = found + last, 0

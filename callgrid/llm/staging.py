@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,18 @@ def held_out(id_column: str):
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 3 == 1, F.lit(False))
 
 
+def small_batches(batches, column: int, size: int = 1 << 21):
+    """Cut Arrow batches so that each holds about ``size`` bytes of a text column, or one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            limit = size + (ends[start - 1] if start else 0)
+            stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 class Numbered(dict):
     """Numbers distinct words in order of arrival: ``table[word]`` is its number.
 
