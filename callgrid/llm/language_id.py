@@ -72,15 +72,15 @@ def _stretches(token: str) -> list[str]:
     return ["▁" + run[at:at + WORD] for run in _LETTERS.findall(token.lower()) for at in range(0, len(run), WORD)]
 
 
-def _pieces(words: list[str], hashes: np.ndarray):
-    """For words of one length: (end, size, piece position, found) of every substring up to PIECE characters."""
+def _pieces(words: list[str], hashes: np.ndarray, longest: int = PIECE):
+    """For words of one length: (end, size, piece position, found) of every substring up to ``longest`` characters."""
     codes = np.array(words).view(np.uint32).reshape(len(words), -1).astype(np.uint64) + np.uint64(1)
     before, power = [np.zeros(len(words), np.uint64)], [np.uint64(1)]
     for at in range(codes.shape[1]):
         before.append(before[-1] * _BASE + codes[:, at])
         power.append(np.uint64(int(power[-1]) * int(_BASE) % (1 << 64)))
     for end in range(1, codes.shape[1] + 1):
-        for size in range(1, min(PIECE, end) + 1):
+        for size in range(1, min(longest, end) + 1):
             value = before[end] - before[end - size] * power[size]
             place = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
             yield end, size, place, hashes[place] == value
