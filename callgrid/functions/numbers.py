@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # A whole-text decimal number: optional sign, digits with an optional point and
 # fraction (or a point and digits), optional exponent; no blanks.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # What remains of a safe-cast value must be a plain signed decimal.
-PLAIN_SIGNED = r"^-?\d+(\.\d+)?$"
+PLAIN_SIGNED = r"^-?\d+(\.\d+)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -23,6 +23,7 @@ class StepLedger:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.steps: list[tuple] = []
+        self._started = 0
         self._lock = threading.Lock()
 
     @contextmanager
@@ -30,22 +31,25 @@ class StepLedger:
         """Time a block; ``handle.observe(df)`` returns ``df`` with a row
         counter whose value is read once the block's action has run."""
         handle = _StepHandle()
+        with self._lock:
+            self._started += 1
+            number = self._started
         start_wall, start = dt.datetime.now(), time.perf_counter()
         state, comment = "Completed", "-"
         try:
             yield handle
         except Exception as exc:
-            state, comment = "Failed", f"{type(exc).__name__}: {exc}"[:500]
+            state, comment = "Failed", f"{type(exc).__name__}: {exc}"
             raise
         finally:
             end_wall = dt.datetime.now()
             rows = handle.rows() if state == "Completed" else None
             with self._lock:
-                self.steps.append((len(self.steps) + 1, description, start_wall, end_wall,
+                self.steps.append((number, description, start_wall, end_wall,
                                    round(time.perf_counter() - start, 3), rows, state, comment))
 
     def frame(self) -> DataFrame:
-        return self.spark.createDataFrame(self.steps, LEDGER_SCHEMA)
+        return self.spark.createDataFrame(sorted(self.steps, key=lambda step: step[0]), LEDGER_SCHEMA)
 
 
 class _StepHandle:

@@ -48,11 +48,11 @@ def _foreign() -> Column:
 
 
 def _first_comment(service: str, non_null_only: bool) -> Column:
-    """Comments of the earliest row of ``service`` (ties: smallest text)."""
+    """Comments of the earliest row of ``service`` (ties: smallest text, NULL last)."""
     cond = _is(service)
     if non_null_only:
         cond = cond & F.col("comments").isNotNull()
-    return F.min(F.when(cond, F.struct(F.col("timestamp").alias("t"), F.col("comments").alias("c"))))["c"]
+    return F.min(F.when(cond, F.struct(F.col("timestamp").alias("t"), F.col("comments").isNull().alias("none"), F.col("comments").alias("c"))))["c"]
 
 
 def _any(cond: Column) -> Column:

@@ -106,7 +106,7 @@ def run_dialer(spark: SparkSession, folder: str, target_root: str, cut=None,
 
     def write(name, df):
         with ledger.step(f"Overwrite {tables[name]}") as s:
-            staged_replace(s.observe(df), f"{root}/{tables[name]}", "overwrite")
+            staged_replace(s.observe(df), f"{root}/{tables[name]}", "overwrite", keep_when_empty=False)
 
     failure = None
     try:
@@ -120,8 +120,7 @@ def run_dialer(spark: SparkSession, folder: str, target_root: str, cut=None,
         path = f"{root}/{table}"
         if failure is not None and name in failure.failed:
             continue
-        # An output skipped for having no rows counts as zero rows.
-        written[name] = spark.read.parquet(path) if path_exists(spark, path) else outputs[name].limit(0)
+        written[name] = spark.read.parquet(path)
     report = control_counts(written, cut) if written else None
     if failure is not None:
         failure.report = report

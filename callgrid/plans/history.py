@@ -135,19 +135,23 @@ def backfill(daily: DataFrame, history_path: str, today, ranges: dict, mode: str
              date_col: str = "fecha") -> list[dict]:
     """Load every month after the history's latest one (that month itself first
     when its latest date is not a month end) and before ``today``'s month that
-    has a range; ``missing_last_2`` keeps only the last two of those months."""
+    has a range; ``missing_last_2`` keeps only the last two of the missing months,
+    after that unfinished one."""
     if mode not in ("all_missing", "missing_last_2"):
         raise ValueError("mode must be 'all_missing' or 'missing_last_2'")
     today = as_date(today)
     spark = daily.sparkSession
-    y, m = next_month_to_load(history_latest(spark, history_path, date_col), today)
+    latest = history_latest(spark, history_path, date_col)
+    y, m = next_month_to_load(latest, today)
+    unfinished = latest is not None and (y, m) == (latest.year, latest.month)
     months = []
     while (y, m) < (today.year, today.month):
         if month_key(y, m) in ranges:
             months.append(month_key(y, m))
         y, m = add_months(y, m, 1)
     if mode == "missing_last_2":
-        months = months[-2:]
+        first = months[:1] if unfinished and months[:1] == [month_key(latest.year, latest.month)] else []
+        months = first + months[len(first):][-2:]
     return [load_month(daily, history_path, k, *ranges[k], date_col=date_col) for k in months]
 
 
@@ -156,6 +160,8 @@ def default_run_parameters(daily: DataFrame, date_col: str = "fecha") -> tuple[d
     calendar ranges for every month present in the daily table."""
     months = [r.m for r in daily.filter(F.col(date_col).isNotNull())
               .select(F.date_format(date_col, "yyyy-MM").alias("m")).distinct().collect()]
+    if not months:  # nothing to load
+        return dt.date(1970, 1, 10), {}
     latest = max(months)
     y, m = add_months(int(latest[:4]), int(latest[5:7]), 1)
     return dt.date(y, m, 10), calendar_ranges(months)

@@ -34,8 +34,8 @@ def flag(value) -> F.Column:
 
 
 def scorecard(adherence: DataFrame, activity: DataFrame, calls: DataFrame) -> DataFrame:
-    """One row per (agent, month) with ``nice``, ``qualtrics`` and
-    ``asistencia`` metric structs, the rating and the flags."""
+    """One row per (agent, month) with ``dialer``, ``survey`` and
+    ``attendance`` metric structs, the rating and the flags."""
     adh = adherence.select(_agent("logonid").alias("agent"), yyyymmdd("date").alias("d"),
                            F.trim("attribute").alias("attribute"), "totalact", "totalsched")
     adh = adh.withColumn("month", F.date_format("d", "yyyy-MM"))
@@ -44,9 +44,9 @@ def scorecard(adherence: DataFrame, activity: DataFrame, calls: DataFrame) -> Da
         F.sum(F.when(F.col("attribute") == "Adherence", F.col("totalact"))).alias("adh_act"),
         F.sum(F.when(F.col("attribute") == "Adherence", F.col("totalsched"))).alias("adh_sched"))
     a = per_day.groupBy("agent", "month").agg(
-        (100.0 * F.sum("adh_act") / F.sum("adh_sched")).alias("adherencia"),
+        F.try_divide(100.0 * F.sum("adh_act"), F.sum("adh_sched")).alias("adherencia"),
         (F.sum("act") / 3600.0).alias("ad_total"),
-        (100.0 * F.sum("act") / F.sum("sched")).alias("pct_ad_total"),
+        F.try_divide(100.0 * F.sum("act"), F.sum("sched")).alias("pct_ad_total"),
         F.count_if((F.col("sched") > 0) & (F.coalesce(F.col("act"), F.lit(0)) == 0)).cast("long").alias("faltas"),
         F.count_if((F.col("act") > 0) & (F.col("act") < 0.9 * F.col("sched"))).cast("long").alias("retardos"))
     act = activity.select(_agent("user_id").alias("agent"),
@@ -58,12 +58,12 @@ def scorecard(adherence: DataFrame, activity: DataFrame, calls: DataFrame) -> Da
         seconds_between(F.col("callstartdt"), F.col("callenddt")).alias("handle"))
     h = cl.groupBy("agent", "month").agg(F.avg("handle").alias("aht"))
     joined = a.join(c, ["agent", "month"], "full_outer").join(h, ["agent", "month"], "full_outer")
-    nice = F.struct(*[F.col(m).cast("double").alias(m) for m in DIALER_METRICS])
+    dialer = F.struct(*[F.col(m).cast("double").alias(m) for m in DIALER_METRICS])
     survey = F.struct(*[F.lit(None).cast("double").alias(m) for m in SURVEY_METRICS])
     attendance = F.struct(*[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in ATTENDANCE_METRICS])
-    flags = F.struct(*[flag(F.col(m)).alias(m) for m in DIALER_METRICS])
-    return joined.select(F.col("agent").alias("soeid"), "month", nice.alias("nice"), survey.alias("qualtrics"),
-                         attendance.alias("asistencia"), F.col("pct_ad_total").alias("calificacion"),
+    flags = F.struct(*[flag(F.col(m)).alias(m) for m in (*DIALER_METRICS, *ATTENDANCE_METRICS)])
+    return joined.select(F.col("agent").alias("agent_id"), "month", dialer.alias("dialer"), survey.alias("survey"),
+                         attendance.alias("attendance"), F.col("pct_ad_total").alias("calificacion"),
                          flags.alias("flags"))
 
 

@@ -66,7 +66,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", files: int |
     w.parquet(path)
 
 
-def staged_replace(df: DataFrame, target: str, mode: str = "overwrite", files: int | None = None) -> str:
+def staged_replace(df: DataFrame, target: str, mode: str = "overwrite", files: int | None = None,
+                   keep_when_empty: bool = True) -> str:
     """Replace (``overwrite``) or extend (``append``) the Parquet table at ``target``.
 
     The new rows are first written, committed, to a staging folder beside the
@@ -87,7 +88,7 @@ def staged_replace(df: DataFrame, target: str, mode: str = "overwrite", files: i
         _remove_own(spark, staging)
         raise
     staged = spark.read.parquet(staging)
-    if staged.isEmpty():
+    if (keep_when_empty or mode == "append") and staged.isEmpty():
         _remove_own(spark, staging)
         return "skipped-empty"
     if mode == "append" and path_exists(spark, target):
@@ -128,13 +129,8 @@ def replace_partitions(df: DataFrame, target: str, partition_col: str) -> str:
     """
     if df.isEmpty():
         return "skipped-empty"
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(partition_col).parquet(target))
     return "written"
 
 

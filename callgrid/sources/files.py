@@ -68,14 +68,15 @@ def file_manifest(spark: SparkSession, folder: str, expected: list[tuple[str, st
             continue
         rows = (spark.read.option("header", True).option("sep", sep).option("pathGlobFilter", f"*.{fmt}")
                 .option("recursiveFileLookup", True).csv(folder)
-                .select(F.col("_metadata.file_path").alias("path")))
+                .select(_plain_path(F.col("_metadata.file_path")).alias("path")))
         counts.append(rows.groupBy("path").agg(F.count(F.lit(1)).cast("long").alias("rows")))
     out = newest
     if counts:
         allc = counts[0]
         for c in counts[1:]:
             allc = allc.unionByName(c)
-        out = out.join(allc, "path", "left")
+        out = out.withColumn("__at", _plain_path(F.col("path"))).join(
+            allc.withColumnRenamed("path", "__at"), "__at", "left").drop("__at")
     else:
         out = out.withColumn("rows", F.lit(None).cast("long"))
     supported = F.col("format").isin(*DELIMITED_FORMATS)
@@ -85,6 +86,12 @@ def file_manifest(spark: SparkSession, folder: str, expected: list[tuple[str, st
                       .alias("rows"), status.alias("status"))
 
 
+def _plain_path(path):
+    """A file path without its scheme and with blanks and other characters decoded."""
+    decoded = F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+    return F.regexp_replace(decoded, r"^\w+:/*", "/")
+
+
 def _has_files(spark: SparkSession, folder: str, pattern: str) -> bool:
     return not list_files(spark, folder, pattern).isEmpty()
 
@@ -107,30 +114,33 @@ def dated_union(spark: SparkSession, folder: str, sep: str = "|", prefixes: list
     are kept (an aggregate over the file names, joined back). Write the result
     with ``partitionBy("file_date")`` for one output per date.
     """
-    df = (spark.read.option("header", True).option("sep", sep).option("pathGlobFilter", pattern)
-          .option("recursiveFileLookup", True).csv(folder))
-    path = F.col("_metadata.file_path")
-    df = df.withColumn("prefix", F.regexp_extract(path, DATED_NAME, 1)).withColumn(
-        "file_date", F.regexp_extract(path, DATED_NAME, 2))
-    df = df.filter(F.col("file_date") != "")
-    if prefixes:
-        df = df.filter(F.col("prefix").isin(*prefixes))
+    name = F.col("name")
+    delivered = (list_files(spark, folder, pattern)
+                 .select(F.regexp_extract(name, DATED_NAME, 1).alias("prefix"), F.regexp_extract(name, DATED_NAME, 2).alias("file_date"))
+                 .filter("file_date <> ''").distinct())
+    found = sorted(r.prefix for r in delivered.select("prefix").distinct().collect())
+    prefixes = [p for p in (prefixes or found)]
+    out = None
+    # Files of one prefix share a header; different headers meet by column name.
+    for prefix in [p for p in prefixes if p in found]:
+        rows = (spark.read.option("header", True).option("sep", sep).option("pathGlobFilter", f"{prefix}_*{pattern.lstrip('*')}")
+                .option("recursiveFileLookup", True).csv(folder))
+        path = F.col("_metadata.file_path")
+        rows = rows.withColumn("prefix", F.regexp_extract(path, DATED_NAME, 1)).withColumn(
+            "file_date", F.regexp_extract(path, DATED_NAME, 2)).filter((F.col("prefix") == prefix) & (F.col("file_date") != ""))
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    if out is None:
+        return spark.createDataFrame([], "prefix string, file_date string")
     if require_all:
-        need = len(prefixes) if prefixes else None
-        per_date = df.groupBy("file_date").agg(F.count_distinct("prefix").alias("np"))
-        if need is None:
-            total = df.agg(F.count_distinct("prefix").alias("need"))
-            per_date = per_date.join(F.broadcast(total), F.col("np") == F.col("need"), "inner")
-        else:
-            per_date = per_date.filter(F.col("np") == need)
-        df = df.join(per_date.select("file_date"), "file_date", "left_semi")
-    return df
+        per_date = delivered.filter(F.col("prefix").isin(prefixes)).groupBy("file_date").count()
+        out = out.join(per_date.filter(F.col("count") == len(prefixes)), "file_date", "left_semi")
+    return out
 
 
 def write_per_date(df: DataFrame, target: str, sep: str = "|") -> None:
     """One delimited output per ``file_date`` (a ``file_date=<yyyyMMdd>`` folder
-    each), with a single header per output."""
-    (df.drop("prefix").repartition("file_date").write.mode("overwrite").option("header", True)
+    each, with a header in every part file)."""
+    (df.drop("prefix").write.mode("overwrite").option("header", True)
      .option("sep", sep).partitionBy("file_date").csv(target))
 
 

@@ -7,6 +7,7 @@ column selections of the jobs reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,20 +42,23 @@ class Tables:
         """True when the table can be read (an empty table is present)."""
         try:
             self.spark.read.parquet(self.path(name)).schema
-        except Exception:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
         return True
 
 
 def input_gate(tables: Tables, names=DIALER_INPUTS) -> DataFrame:
-    """One row per distinct name: ``table_name`` and ``present``.
+    """One row per distinct name: ``table_name`` and ``present``. Names are
+    compared without regard to case.
 
     Only the catalogue of files is touched (schemas), no data is scanned.
     """
     seen: list[str] = []
     for n in names:
-        if n not in seen:
-            seen.append(n)
+        if n.lower() not in seen:
+            seen.append(n.lower())
     rows = [(n, tables.exists(n)) for n in seen]
     return tables.spark.createDataFrame(rows, "table_name string, present boolean")
 

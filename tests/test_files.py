@@ -72,3 +72,23 @@ def test_write_per_date(spark, scratch):
                                                                                 "file_date=20240102"]
     back = spark.read.option("header", True).option("sep", "|").csv(out)
     assert sorted((r.k, str(r.file_date)) for r in back.collect()) == [("1", "20240101"), ("2", "20240102")]
+
+
+def test_union_by_name_counts_delivered_files_without_rows(spark, scratch):
+    from pathlib import Path
+
+    texts = {"fcst_20260101.txt": "ctid|ctname\n1|north\n", "info_20260101.txt": "agent|ctid\nab|7\n",
+             "fcst_20260102.txt": "ctid|ctname\n", "info_20260102.txt": "agent|ctid\ncd|8\n", "fcst_20260103.txt": "ctid|ctname\n3|south\n"}
+    for name, text in texts.items():
+        (Path(scratch) / name).write_text(text)
+    rows = files.dated_union(spark, scratch, "|", ["fcst", "info"], require_all=True).collect()
+    assert sorted((r.file_date, r.prefix, r.ctid, r.ctname, r.agent) for r in rows) == [
+        ("20260101", "fcst", "1", "north", None), ("20260101", "info", "7", None, "ab"), ("20260102", "info", "8", None, "cd")]
+
+
+def test_manifest_counts_rows_of_names_with_blanks(spark, scratch):
+    from pathlib import Path
+
+    (Path(scratch) / "daily list+1.csv").write_text("a,b\n1,2\n3,4\n")
+    row = files.file_manifest(spark, scratch, [("daily", "csv")]).first()
+    assert (row["rows"], row["status"]) == (2, "ok")

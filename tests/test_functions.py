@@ -58,3 +58,10 @@ def test_normal_quantile_matches_stdlib(spark):
     df = spark.createDataFrame([(p,) for p in ps], "p double")
     for r in df.select("p", qnorm(F.col("p")).alias("z")).collect():
         assert abs(r.z - NormalDist().inv_cdf(r.p)) < 1e-9
+
+
+def test_a_final_line_break_is_no_part_of_a_number(spark):
+    from callgrid.functions.numbers import is_decimal
+
+    rows = spark.createDataFrame([("12",), ("12\n",), ("-1.5e3",)], "v string")
+    assert [r[0] for r in rows.select(is_decimal("v")).collect()] == [True, False, True]

@@ -159,3 +159,13 @@ def test_catalogue_table_loads(spark):
     create_or_replace_table(stamped, "stamped_copy")
     create_or_replace_table(stamped, "stamped_copy")
     assert spark.table("stamped_copy").count() == 1
+
+
+def test_an_empty_result_replaces_the_table_where_asked(spark, scratch):
+    from callgrid.sinks.writers import staged_replace
+
+    target = f"{scratch}/table"
+    staged_replace(spark.range(5), target)
+    assert staged_replace(spark.range(0), target) == "skipped-empty" and spark.read.parquet(target).count() == 5
+    staged_replace(spark.range(0), target, keep_when_empty=False)
+    assert spark.read.parquet(target).count() == 0

@@ -186,3 +186,22 @@ def test_tightened_bound(spark):
     assert tightened(small, 100, max_rows=1000) == 100      # source bound already allows it
     assert tightened(small, 5000, max_rows=1000) == 7       # counted on its own
     assert tightened(small, None) == 7
+
+
+def test_text_comes_before_null_among_first_comments_at_one_time(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from callgrid.operators.sessions import _first_comment
+
+    at = dt.datetime(2026, 1, 1)
+    rows = spark.createDataFrame([("otp", at, None), ("otp", at, "ok")], "service string, timestamp timestamp, comments string")
+    assert rows.agg(_first_comment("otp", False).alias("c")).first()["c"] == "ok"
+
+
+def test_required_inputs_compare_without_case(spark, sf0001):
+    from callgrid.sources.tables import Tables, input_gate
+
+    gate = input_gate(Tables(spark, sf0001), ["acd_calls", "ACD_CALLS", "absent"])
+    assert {r.table_name: r.present for r in gate.collect()} == {"acd_calls": True, "absent": False}

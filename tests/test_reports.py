@@ -28,23 +28,23 @@ def test_scorecard_figures_and_flags(spark):
         ("cd2", T(2024, 2, 10, 15, 0), T(2024, 2, 10, 15, 1)),   # only in the calls
         (None, T(2024, 2, 10, 15, 0), T(2024, 2, 10, 15, 9)),
     ], "user_id string, callstartdt timestamp, callenddt timestamp")
-    rows = {(r.soeid, r.month): r for r in scorecard(adherence, activity, calls).collect()}
+    rows = {(r.agent_id, r.month): r for r in scorecard(adherence, activity, calls).collect()}
     assert set(rows) == {("ab1", "2024-01"), ("cd2", "2024-02")}
 
     ab = rows[("ab1", "2024-01")]
-    assert ab.nice.aht == pytest.approx(450.0)
-    assert ab.nice.adherencia == pytest.approx(100 * 4600 / 10800)
-    assert ab.nice.ad_total == pytest.approx(8200 / 3600)
-    assert ab.nice.conexion == pytest.approx(3.0)
-    assert ab.nice.pct_ad_total == pytest.approx(100 * 8200 / 14400)
+    assert ab.dialer.aht == pytest.approx(450.0)
+    assert ab.dialer.adherencia == pytest.approx(100 * 4600 / 10800)
+    assert ab.dialer.ad_total == pytest.approx(8200 / 3600)
+    assert ab.dialer.conexion == pytest.approx(3.0)
+    assert ab.dialer.pct_ad_total == pytest.approx(100 * 8200 / 14400)
     assert ab.calificacion == pytest.approx(100 * 8200 / 14400)
-    assert (ab.asistencia.faltas, ab.asistencia.retardos) == (1, 1)
-    assert all(v is None for v in ab.qualtrics)
+    assert (ab.attendance.faltas, ab.attendance.retardos) == (1, 1)
+    assert all(v is None for v in ab.survey)
     assert ab.flags.aht == "high" and ab.flags.adherencia == "low" and ab.flags.conexion == "low"
 
     cd = rows[("cd2", "2024-02")]
-    assert cd.nice.aht == pytest.approx(60.0) and cd.nice.adherencia is None
-    assert (cd.asistencia.faltas, cd.asistencia.retardos) == (0, 0)
+    assert cd.dialer.aht == pytest.approx(60.0) and cd.dialer.adherencia is None
+    assert (cd.attendance.faltas, cd.attendance.retardos) == (0, 0)
     assert cd.flags.aht == "low" and cd.flags.adherencia is None
 
 
