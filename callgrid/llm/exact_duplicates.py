@@ -30,16 +30,9 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     """
     rows = docs.select(docs[id_column].alias("doc_id"), _content(docs, text).alias("text"))
     rows = rows.withColumn("digest", digest("text"))
-    texts = (rows.groupBy("digest", "text")
-                 .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-                 .select("digest", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    # Two texts that agree in both digests could not be told apart by the join below.
-    groups = (texts.groupBy("digest", "text_sha256")
-                   .agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"),
-                        F.count("*").alias("texts"))
-                   .withColumn("group_size", F.when(F.col("texts") == 1, F.col("group_size")).otherwise(
-                       F.raise_error(F.lit("two different texts share both digests")).cast("long")))
-                   .drop("texts"))
+    groups = (rows.groupBy("digest", "text")
+                  .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+                  .select("digest", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
     members = rows.select("doc_id", "digest", F.sha2("text", 256).alias("text_sha256"))
     return (members.join(groups, ["digest", "text_sha256"])
                    .select("doc_id", "keep_id", "group_size",
