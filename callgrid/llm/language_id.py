@@ -44,7 +44,7 @@ def _hashes(pieces: list[str]) -> np.ndarray:
         value = 0
         for char in piece:
             value = (value * int(_BASE) + ord(char) + 1) % (1 << 64)
-        out[i] = value
+        out[i] = value % (1 << 59) | len(piece) << 59  # pieces of one length lie together when sorted
     return out
 
 
@@ -79,10 +79,14 @@ def _pieces(words: list[str], hashes: np.ndarray, longest: int = PIECE):
     for at in range(codes.shape[1]):
         before.append(before[-1] * _BASE + codes[:, at])
         power.append(np.uint64(int(power[-1]) * int(_BASE) % (1 << 64)))
+    starts = np.searchsorted(hashes, [np.uint64(size << 59) for size in range(longest + 2)])
     for end in range(1, codes.shape[1] + 1):
         for size in range(1, min(longest, end) + 1):
-            value = before[end] - before[end - size] * power[size]
-            place = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
+            first, last = starts[size], starts[size + 1]
+            if first == last and size > 1:
+                continue
+            value = (before[end] - before[end - size] * power[size]) & np.uint64((1 << 59) - 1) | np.uint64(size << 59)
+            place = np.minimum(first + np.searchsorted(hashes[first:last], value), len(hashes) - 1)
             yield end, size, place, hashes[place] == value
 
 
