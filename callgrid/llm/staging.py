@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +36,11 @@ def held_out(id_column: str):
 
 
 def small_batches(batches, column: int, size: int = 1 << 21):
-    """Cut Arrow batches so that each holds about ``size`` bytes of a text column, or one longer text."""
+    """Cut Arrow batches so that each holds about ``size`` bytes of a text column (or items of a list column), or one longer value."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        values = batch.column(column)
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             limit = size + (ends[start - 1] if start else 0)

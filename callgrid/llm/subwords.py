@@ -13,6 +13,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,11 +119,19 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
         parts = [p.replace(SPACE, " ").encode() for p in vocabulary.pieces]
         for byte, i in vocabulary.bytes.items():
             parts[i] = bytes([byte])
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                texts = [b"".join(map(parts.__getitem__, ids or ()))[1:].decode("utf-8", "replace") for ids in some.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+        # Each piece once more without its first byte: a text's first piece loses the space mark.
+        parts = pa.array(parts + [p[1:] for p in parts], pa.binary())
+        for some in small_batches(batches, 1):
+            lengths = pc.fill_null(pc.list_value_length(some.column(1)), 0).to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            ids = some.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+            ids[ends[:-1][lengths > 0]] += len(vocabulary.pieces)
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), parts.take(pa.array(ids))), b"")
+            try:
+                texts = texts.cast(pa.string())
+            except pa.ArrowInvalid:  # ids that no text gives
+                texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([*some.columns, texts], ["doc_id", "ids", "text"])
 
     return encoded.mapInArrow(decoded, encoded.schema.simpleString()[7:-1].replace("doc_id:", "doc_id ").replace("ids:", "ids ") + ", text string")
 
