@@ -91,3 +91,27 @@ def weekly_means(df: DataFrame, date_col: str = "fecha", columns: list[str] | No
     return (calendar.join(weekly, "week_end", "left")
             .select("week_end", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                     *[F.col(c).cast("double").alias(c) for c in columns]))
+
+
+def roll_rates(accounts: DataFrame, date_col: str = "fecha") -> DataFrame:
+    """Share of each delinquency bucket that moves to each bucket by the next month.
+
+    An account's bucket of a month is that of its latest date, on ties the
+    greatest. ``to_bucket`` is NULL for accounts without a row in the following
+    month; the latest month, which has none yet, is left out.
+    """
+    number = F.year(date_col) * 12 + F.month(date_col)
+    monthly = accounts.groupBy("contrato", "folio", number.alias("number")).agg(
+        F.max(F.struct(date_col, "dpd_bucket")).alias("last"))
+    # At most one row per account and month, so the window of an account stays small.
+    following = Window.partitionBy("contrato", "folio").orderBy("number")
+    moves = monthly.select(
+        "number", F.date_format(f"last.{date_col}", "yyyy-MM").alias("month"), F.col("last.dpd_bucket").alias("from_bucket"),
+        F.when(F.lead("number").over(following) == F.col("number") + 1,
+               F.lead("last.dpd_bucket").over(following)).alias("to_bucket"))
+    newest = accounts.agg(F.max(date_col).alias("newest")).select(
+        (F.year("newest") * 12 + F.month("newest")).alias("newest"))
+    counts = (moves.join(F.broadcast(newest), F.col("number") < F.col("newest"))
+              .groupBy("month", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("accounts")))
+    total = F.sum("accounts").over(Window.partitionBy("month", "from_bucket"))
+    return counts.withColumn("share", F.col("accounts") / total)

@@ -42,6 +42,11 @@ def weekly_means(spark: SparkSession, folder: str) -> DataFrame:
     return ops.weekly_means(_accounts(spark, folder), "fecha")
 
 
+def bucket_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly moves between delinquency buckets, with their share."""
+    return ops.roll_rates(_accounts(spark, folder))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names).
 PROMISE_FACTOR_SQL = """
 SELECT contrato, folio, fecha, dpd_bucket, coalesce(dpd_bucket_sug, 0) AS dpd_bucket_sug, promesa_cumplida,
@@ -93,3 +98,14 @@ SELECT cal.week_end, CAST(coalesce(w.rows, 0) AS BIGINT) AS rows, w.dpd_bucket,
        w.total_promises_number
 FROM cal LEFT JOIN w ON cal.week_end = w.week_end
 """
+
+BUCKET_ROLL_RATES_SQL = """
+WITH m AS (SELECT contrato, folio, date_trunc('month', fecha) AS m,
+                  max({'f': fecha, 'b': dpd_bucket}).b AS b
+           FROM account_daily GROUP BY ALL),
+c AS (SELECT a.m, a.b AS from_bucket, n.b AS to_bucket, count(*) AS accounts
+      FROM m a LEFT JOIN m n ON a.contrato = n.contrato AND a.folio = n.folio AND n.m = a.m + INTERVAL 1 MONTH
+      WHERE a.m < (SELECT max(m) FROM m) GROUP BY ALL)
+SELECT strftime(m, '%Y-%m') AS month, from_bucket, to_bucket, accounts,
+       accounts / sum(accounts) OVER (PARTITION BY m, from_bucket) AS share FROM c
+"""

@@ -9,7 +9,9 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, Str
 from callgrid.functions.dates import COMPACT, ISO, parse_date_any, yyyymmdd
 from callgrid.functions.numbers import decimal_comma_number
 from callgrid.operators import profiling, quality
+from callgrid.session import fresh_location
 from callgrid.sinks.conform import conform
+from callgrid.sinks.writers import staged_replace
 from callgrid.sources.tables import Tables
 
 FORECAST_MEASURES = ["fcstcontactsreceived", "fcstaht", "fcstreq", "schedopen"]
@@ -56,9 +58,21 @@ def input_verdict(spark: SparkSession, folder: str, cut=None) -> DataFrame:
 
 
 def numeric_autodetect(spark: SparkSession, folder: str, table: str = "forecast_periods",
-                       rule: str = "c") -> DataFrame:
-    """Which text columns hold numbers under detection rule a, b or c."""
-    return profiling.numeric_detection(Tables(spark, folder)[table], rule)
+                       rule: str = "c", target: str | None = None) -> DataFrame:
+    """Which text columns hold numbers under detection rule a, b or c.
+
+    The table with those columns as double is written to ``target`` (a new
+    folder below the shared folder by default).
+    """
+    rows = Tables(spark, folder)[table]
+    report = _decided(profiling.numeric_detection(rows, rule))
+    staged_replace(profiling.apply_numeric_detection(rows, report, rule), target or fresh_location(spark, f"{table}-numeric"))
+    return report
+
+
+def _decided(report: DataFrame) -> DataFrame:
+    """The report (one row per column) as fixed rows, so that writing by it does not compute it again."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
 
 
 def unparsable_text_columns(spark: SparkSession, folder: str, table: str = "forecast_periods") -> DataFrame:
@@ -67,9 +81,16 @@ def unparsable_text_columns(spark: SparkSession, folder: str, table: str = "fore
 
 
 def all_or_nothing_cast(spark: SparkSession, folder: str, table: str = "forecast_periods",
-                        columns: list[str] | None = None) -> DataFrame:
-    """Per named column: failed conversions and whether the column converts."""
-    return profiling.all_or_nothing(Tables(spark, folder)[table], columns or FORECAST_MEASURES)
+                        columns: list[str] | None = None, target: str | None = None) -> DataFrame:
+    """Per named column: failed conversions and whether the column converts.
+
+    The table with the converted columns as double is written to ``target`` (a
+    new folder below the shared folder by default).
+    """
+    rows = Tables(spark, folder)[table]
+    report = _decided(profiling.all_or_nothing(rows, columns or FORECAST_MEASURES))
+    staged_replace(profiling.apply_all_or_nothing(rows, report), target or fresh_location(spark, f"{table}-cast"))
+    return report
 
 
 def model_clean_report(spark: SparkSession, folder: str, value: str = "totalact",

@@ -9,6 +9,7 @@ and report control figures per output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callgrid.operators.ledger import StepLedger
 from callgrid.operators.sizing import row_bound
@@ -19,7 +20,7 @@ from callgrid.plans.inbound import inbound_calls
 from callgrid.plans.outbound import outbound_contacts_table
 from callgrid.plans.staff import staff_table
 from callgrid.session import fresh_location
-from callgrid.sinks.writers import LoadFailures, count_rows, load_all, path_exists, staged_replace
+from callgrid.sinks.writers import LoadFailures, count_rows, load_all, rows_from, staged_replace
 from callgrid.sources.tables import DIALER_INPUTS, Tables, input_gate, newest_snapshot, require_inputs
 
 # Report name, table name and the date column the control figures filter on.
@@ -133,6 +134,22 @@ def dialer_daily_run(spark: SparkSession, folder: str, cut=None) -> DataFrame:
     return run_dialer(spark, folder, fresh_location(spark, "dialer-run"), cut)
 
 
+def dialer_run_newest_only(spark: SparkSession, folder: str, cut=None) -> DataFrame:
+    """The run's five outputs stacked by column name, nothing written.
+
+    Keeps the rows that the control figures count: from ``cut`` on, except in
+    outputs without a date column. Columns that an output lacks are NULL.
+    """
+    outputs, _ = build_outputs(Tables(spark, folder))
+    dates = {name: d for name, _, d in DIALER_OUTPUTS}
+    stacked = None
+    for name in ("Inbound", "Outbound", "Staff", "Forecast", "Adherence Summary"):
+        kept = rows_from(outputs[name], dates[name], cut).withColumn("output_name", F.lit(name))
+        stacked = kept if stacked is None else stacked.unionByName(kept, allowMissingColumns=True)
+    leading = ["output_name", "interval_hour", "record_date", "supergroupname", "reportname", "month"]
+    return stacked.select(*leading, *[c for c in stacked.columns if c not in leading])
+
+
 def step_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The step log of one dialer run (tables in a new folder below the shared folder)."""
     ledger = StepLedger(spark)

@@ -170,15 +170,23 @@ def default_run_parameters(daily: DataFrame, date_col: str = "fecha") -> tuple[d
 def monthly_history_load(spark: SparkSession, folder: str, history_path: str | None = None,
                          today=None, ranges: dict | None = None) -> DataFrame:
     """Run the monthly load of ``account_daily`` into ``history_path`` (a new
-    folder below the shared folder by default) and return the history."""
+    folder below the shared folder by default) and return the history.
+
+    The control figures of each loaded month are kept in the table
+    ``<history_path>-controls``.
+    """
     daily = Tables(spark, folder)["account_daily"]
     if today is None or ranges is None:
         d_today, d_ranges = default_run_parameters(daily)
         today = today or d_today
         ranges = ranges or d_ranges
     history_path = history_path or fresh_location(spark, "account-history")
-    monthly_load(daily, history_path, today, ranges)
-    return read_history(spark, history_path, daily)
+    loaded = [c[PARTITION] for c in monthly_load(daily, history_path, today, ranges) if c["status"] == "written"]
+    history = read_history(spark, history_path, daily)
+    if loaded:
+        replace_partitions(partition_controls(history.filter(F.col(PARTITION).isin(loaded)), "fecha", PARTITION),
+                           f"{history_path.rstrip('/')}-controls", PARTITION)
+    return history
 
 
 def read_history(spark: SparkSession, history_path: str, daily: DataFrame) -> DataFrame:

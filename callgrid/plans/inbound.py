@@ -26,7 +26,7 @@ INBOUND_COLUMNS = (
 )
 
 
-def _real_time(c: str) -> Column:
+def real_time(c: str) -> Column:
     """The timestamp, or NULL for the 1900 sentinel (and earlier)."""
     return F.when(F.year(c) > 1900, F.col(c))
 
@@ -56,9 +56,9 @@ def inbound_calls(calls: DataFrame, intervals: DataFrame, dims: HierarchyDims,
     base = (calls.filter(F.col("callstartdt") != F.col("callenddt"))
             .select("seqnum", "service_id", F.lower("user_id").alias("user_id"), "calltypeid",
                     "callactionid", "callstartdt",
-                    _real_time("queuestartdt").alias("queuestartdt"),
-                    _real_time("queueenddt").alias("queueenddt"),
-                    _real_time("conncleardt").alias("conncleardt")))
+                    real_time("queuestartdt").alias("queuestartdt"),
+                    real_time("queueenddt").alias("queueenddt"),
+                    real_time("conncleardt").alias("conncleardt")))
     base = slotted(base, "callstartdt", offset_hours).select(
         "interval_hour", "record_date", "service_id", "seqnum", "user_id", "calltypeid", "callactionid",
         seconds_between(F.col("queuestartdt"), F.col("queueenddt")).alias("queuetime"),

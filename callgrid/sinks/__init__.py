@@ -10,7 +10,6 @@ from callgrid.sinks.catalog import (
 )
 from callgrid.sinks.conform import MissingColumn, conform
 from callgrid.sinks.writers import (
-    EmptyInput,
     LoadFailures,
     load_all,
     load_conformed,
@@ -20,5 +19,5 @@ from callgrid.sinks.writers import (
 )
 
 __all__ = ["MissingTable", "create_or_replace_table", "insert_into_table", "register_view", "stamp_column",
-           "target_layout", "EmptyInput", "LoadFailures", "MissingColumn", "conform", "load_all", "load_conformed", "replace_partitions",
+           "target_layout", "LoadFailures", "MissingColumn", "conform", "load_all", "load_conformed", "replace_partitions",
            "staged_replace", "write_table"]

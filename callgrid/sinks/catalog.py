@@ -44,16 +44,24 @@ def insert_into_table(df: DataFrame, name: str, overwrite: bool = True, date_for
     shaped = conform(df, schema, date_formats)
     if shaped.isEmpty():
         return "skipped-empty"
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    if parts:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
+    if overwrite and parts:
+        _replace_delivered_partitions(shaped, name, parts)
+    else:
         shaped.write.insertInto(name, overwrite=overwrite)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return "written"
 
 
+def _replace_delivered_partitions(df: DataFrame, name: str, parts: list[str]) -> None:
+    """Write to the table's location, since ``insertInto`` takes the overwrite
+    mode from the session only, which parallel loads share."""
+    spark = df.sparkSession
+    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    (df.write.format(details["Provider"]).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).save(details["Location"]))
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+
+
 def create_or_replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
     """Create the table from ``df``, replacing any table of that name."""
     w = df.write.mode("overwrite")

@@ -15,10 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-class EmptyInput(RuntimeError):
-    """The input has no rows; the target was left as it was."""
-
-
 class LoadFailures(RuntimeError):
     """Some outputs of a multi-table load failed; the rest were written."""
 
@@ -166,6 +162,11 @@ def load_all(outputs: dict, writer, reasons: dict | None = None, parallel: bool
         raise LoadFailures({k: failed[k] for k in outputs if k in failed})
 
 
+def rows_from(df: DataFrame, date_col: str | None, cut) -> DataFrame:
+    """Rows dated ``cut`` or later; all rows without a cut or a date column."""
+    return df if cut is None or date_col is None else df.filter(F.col(date_col) >= F.lit(cut).cast("date"))
+
+
 def count_rows(frames: dict, date_cols: dict | None = None, cut=None) -> DataFrame:
     """Control figures: one row per named frame with its row count, counting
     only rows whose date column is ``>= cut`` when both are given. All counts
@@ -173,9 +174,7 @@ def count_rows(frames: dict, date_cols: dict | None = None, cut=None) -> DataFra
     date_cols = date_cols or {}
     parts = []
     for name, df in frames.items():
-        d = date_cols.get(name)
-        kept = df if (cut is None or d is None) else df.filter(F.col(d) >= F.lit(cut).cast("date"))
-        parts.append(kept.agg(F.count(F.lit(1)).alias("record_count")).select(
+        parts.append(rows_from(df, date_cols.get(name), cut).agg(F.count(F.lit(1)).alias("record_count")).select(
             F.lit(name).alias("output_name"), F.col("record_count").cast("long")))
     out = parts[0]
     for p in parts[1:]:

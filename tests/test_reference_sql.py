@@ -6,7 +6,8 @@ import os
 import pytest
 
 from callgrid.plans import (accounts, adherence, agents, analysis, catalogue, checks, dialer_run, forecast,
-                            hierarchy, inbound, outbound, sessions, staff)
+                            funnel, hierarchy, hierarchy_audit, inbound, outbound, sessions, staff, surveys, workforce)
+from callgrid.streaming import queue_board
 from oracle import compare, duck
 
 PAIRS = [
@@ -54,6 +55,14 @@ PAIRS = [
     (checks.forecast_conformed, checks.FORECAST_CONFORMED_SQL),
     (analysis.interaction_means, analysis.INTERACTION_MEANS_SQL),
     (analysis.box_plot_stats, analysis.BOX_PLOT_STATS_SQL),
+    (analysis.box_plot_two_factors, analysis.BOX_PLOT_TWO_FACTORS_SQL),
+    (accounts.bucket_roll_rates, accounts.BUCKET_ROLL_RATES_SQL),
+    (surveys.agent_survey_scores, surveys.AGENT_SURVEY_SCORES_SQL),
+    (workforce.interval_forecast_report, workforce.INTERVAL_FORECAST_REPORT_SQL),
+    (workforce.staffing_gap, workforce.STAFFING_GAP_SQL),
+    (funnel.outbound_list_funnel, funnel.OUTBOUND_LIST_FUNNEL_SQL),
+    (hierarchy_audit.hierarchy_audit, hierarchy_audit.HIERARCHY_AUDIT_SQL),
+    (queue_board.live_queue_board, queue_board.LIVE_QUEUE_BOARD_SQL),
     (dialer_run.output_control_counts, dialer_run.OUTPUT_CONTROL_COUNTS_SQL),
     (dialer_run.dialer_daily_run, dialer_run.DIALER_DAILY_RUN_SQL),
 ]
