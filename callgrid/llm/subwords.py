@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgrid.llm.language_id import _hashes, _pieces
-from callgrid.llm.staging import Numbered, small_batches, tokenizer_file
+from callgrid.llm.staging import small_batches, tokenizer_file
 
 SPACE = "▁"
 #: Words a worker keeps the ids of; characters of a word encoded at once (longer ones in several stretches).
@@ -52,15 +52,15 @@ class Vocabulary:
         self.missing = 2 * float(scores.min()) - 10
 
 
-def best_pieces(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
+def best_pieces(words: list[str], vocabulary: Vocabulary) -> list[np.ndarray]:
     """Ids along the best path of each word. Only a word's first character may be the space mark."""
-    out, by_length = [[] for _ in words], defaultdict(list)
+    out, by_length = [np.zeros(0, np.int32)] * len(words), defaultdict(list)
     for i, word in enumerate(words):
         by_length[len(word)].append(i)
     for length, rows in by_length.items():
         best = np.full((length + 1, len(rows)), -np.inf)
         best[0] = 0
-        size_at, id_at = np.ones((length + 1, len(rows)), np.int64), np.full((length + 1, len(rows)), -1)
+        size_at, id_at = np.ones((length + 1, len(rows)), np.int64), np.full((length + 1, len(rows)), -1, np.int32)
         for end, size, place, found in _pieces([words[i] for i in rows], vocabulary.hashes, vocabulary.longest):
             if end > size:
                 found = found & ~vocabulary.starts[place]
@@ -69,33 +69,38 @@ def best_pieces(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
             best[end] = np.where(better, score, best[end])
             size_at[end] = np.where(better, size, size_at[end])
             id_at[end] = np.where(better, np.where(found, vocabulary.ids[place], -1), id_at[end])
-        size_at, id_at = size_at.T.tolist(), id_at.T.tolist()
-        for row, sizes, ids in zip(rows, size_at, id_at):
-            path, end = [], length
-            while end:
-                path.append([ids[end]] if ids[end] >= 0 else [vocabulary.bytes[b] for b in words[row][end - 1].encode()])
-                end -= sizes[end]
-            out[row] = [i for part in reversed(path) for i in part]
+        size_at[0] = 0
+        row, ends, on_path = np.arange(len(rows)), np.full(len(rows), length), np.zeros((length + 1, len(rows)), bool)
+        while ends.any():  # all words of this length at once, from their ends back to their starts
+            on_path[ends, row] = True
+            ends = ends - size_at[ends, row]
+        on_path = on_path[1:].T
+        ids, cuts = id_at[1:].T[on_path], np.cumsum([0, *on_path.sum(1)]).tolist()
+        for at, start, stop in zip(rows, cuts, cuts[1:]):
+            out[at] = ids[start:stop]
+        for r in np.flatnonzero(((id_at[1:].T < 0) & on_path).any(1)).tolist():
+            ends = np.flatnonzero(on_path[r]).tolist()
+            out[rows[r]] = np.array([i for end, own in zip(ends, out[rows[r]].tolist()) for i in (
+                [own] if own >= 0 else [vocabulary.bytes[b] for b in words[rows[r]][end].encode()])], np.int32)
     return out
 
 
 class _Encoder:
+    """Texts to the bytes of their 32-bit piece ids, with a table of the words met so far."""
+
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.reset()
-
-    def reset(self):
-        self.numbers, self.ids = Numbered(), []
+        self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.numbers) > CACHED:
-            self.reset()
-        found = [np.fromiter(map(self.numbers.__getitem__, text.split(" ")), np.int64) if text else () for text in texts]
-        fresh, self.numbers.fresh = self.numbers.fresh, []
+        if len(self.known) > CACHED:
+            self.known = {}
+        split = [text.split(" ") if text else () for text in texts]
+        fresh = list(set().union(*split) - self.known.keys())
         stretches = [[(SPACE + w)[at:at + WORD] for at in range(0, len(w) + 1, WORD)] for w in fresh]
         ids = iter(best_pieces([s for x in stretches for s in x], self.vocabulary))
-        self.ids += [np.array([i for _ in x for i in next(ids)], np.int32).tobytes() for x in stretches]
-        return [b"".join(map(self.ids.__getitem__, numbers)) for numbers in found]
+        self.known.update((w, b"".join([next(ids).tobytes() for _ in x])) for w, x in zip(fresh, stretches))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
