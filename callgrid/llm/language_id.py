@@ -72,36 +72,54 @@ def _stretches(token: str) -> list[str]:
     return ["▁" + run[at:at + WORD] for run in _LETTERS.findall(token.lower()) for at in range(0, len(run), WORD)]
 
 
+def _alike(words: list[str]) -> list[np.ndarray]:
+    """Positions of the words in groups of similar length, longest first, so that tables padded to a group's longest word stay small."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    order = np.argsort(-lengths, kind="stable")
+    return [group for group in np.split(order, np.flatnonzero(np.diff(np.log2(lengths[order]).astype(int))) + 1) if len(group)]
+
+
 def _pieces(words: list[str], hashes: np.ndarray, longest: int = PIECE):
-    """For words of one length: (end, size, piece position, found) of every substring up to ``longest`` characters."""
-    codes = np.array(words).view(np.uint32).reshape(len(words), -1).astype(np.uint64) + np.uint64(1)
+    """(end, size, words, pieces): positions of the words that have a piece of ``size`` characters up to ``end``, and of those pieces.
+
+    The longest word comes first. Every end begins with size 1, found or not.
+    """
+    codes = np.array(words).view(np.uint32).reshape(len(words), -1).T.astype(np.uint64) + np.uint64(1)
     before, power = [np.zeros(len(words), np.uint64)], [np.uint64(1)]
-    for at in range(codes.shape[1]):
-        before.append(before[-1] * _BASE + codes[:, at])
+    for code in codes:
+        before.append(before[-1] * _BASE + code)
         power.append(np.uint64(int(power[-1]) * int(_BASE) % (1 << 64)))
-    starts = np.searchsorted(hashes, [np.uint64(size << 59) for size in range(longest + 2)])
-    for end in range(1, codes.shape[1] + 1):
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    reached = np.searchsorted(-lengths, -np.arange(len(before)), "right")
+    sizes = set((hashes >> np.uint64(59)).tolist()) | {1}
+    # Most substrings are no piece; a small table of flags tells so without a search.
+    known = np.zeros(1 << 20, bool)
+    known[hashes * _BASE >> np.uint64(44)] = True
+    for end in range(1, len(before)):
         for size in range(1, min(longest, end) + 1):
-            first, last = starts[size], starts[size + 1]
-            if first == last and size > 1:
+            if size not in sizes:
                 continue
-            value = (before[end] - before[end - size] * power[size]) & np.uint64((1 << 59) - 1) | np.uint64(size << 59)
-            place = np.minimum(first + np.searchsorted(hashes[first:last], value), len(hashes) - 1)
-            yield end, size, place, hashes[place] == value
+            value = before[end][:reached[end]] - before[end - size][:reached[end]] * power[size]
+            value = value & np.uint64((1 << 59) - 1) | np.uint64(size << 59)
+            maybe = np.flatnonzero(known[value * _BASE >> np.uint64(44)])
+            value = value[maybe]
+            place = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
+            found = hashes[place] == value
+            yield end, size, maybe[found], place[found]
 
 
 def log_likelihoods(words: list[str], model: PieceModel) -> np.ndarray:
     """Natural log of each word's probability per language, over all segmentations."""
-    out, by_length = np.zeros((len(words), len(model.languages))), defaultdict(list)
-    for i, word in enumerate(words):
-        by_length[len(word)].append(i)
-    for length, rows in by_length.items():
-        forward = np.zeros((length + 1, len(rows), len(model.languages)))
-        forward[0] = 1
-        for end, size, place, found in _pieces([words[i] for i in rows], model.hashes):
-            chance = np.where(found[:, None], model.chances[place], model.floor if size == 1 else 0.0)
-            forward[end] += forward[end - size] * chance
-        out[rows] = np.log(forward[length])
+    out = np.zeros((len(words), len(model.languages)))
+    for group in _alike(words):
+        some = [words[i] for i in group]
+        forward = np.ones((len(some[0]) + 1, len(some), len(model.languages)))
+        for end, size, rows, place in _pieces(some, model.hashes):
+            if size == 1:
+                forward[end] = forward[end - 1] * model.floor
+                forward[end, rows] = 0
+            forward[end, rows] += forward[end - size, rows] * model.chances[place]
+        out[group] = np.log(forward[[len(word) for word in some], np.arange(len(some))])
     return out
 
 
@@ -127,14 +145,14 @@ def learn(labelled: DataFrame, pieces: list[str], documents: int = TRAINING_DOCU
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words[lang].update(text.split())
         for lang, tokens in words.items():
-            by_length, found_in = defaultdict(Counter), np.zeros(len(hashes))
+            counts, found_in = Counter(), np.zeros(len(hashes))
             for token, times in tokens.items():
                 for word in _stretches(token):
-                    by_length[len(word)][word] += times
-            for counts in by_length.values():
-                weights = np.fromiter(counts.values(), float)
-                for _, _, place, found in _pieces(list(counts), hashes):
-                    found_in += np.bincount(place[found], weights[found], len(hashes))
+                    counts[word] += times
+            distinct, weights = list(counts), np.fromiter(counts.values(), float)
+            for group in _alike(distinct):
+                for _, _, rows, place in _pieces([distinct[i] for i in group], hashes):
+                    found_in += np.bincount(place, weights[group[rows]], len(hashes))
             used = np.flatnonzero(found_in)
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(used), "piece": used, "times": found_in[used]})
 

@@ -9,8 +9,6 @@ restores every text exactly. Words that come up again are read from a cache.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgrid.llm.language_id import _hashes, _pieces
+from callgrid.llm.language_id import _alike, _hashes, _pieces
 from callgrid.llm.staging import small_batches, tokenizer_file
 
 SPACE = "▁"
@@ -52,36 +50,40 @@ class Vocabulary:
         self.missing = 2 * float(scores.min()) - 10
 
 
-def best_pieces(words: list[str], vocabulary: Vocabulary) -> list[np.ndarray]:
-    """Ids along the best path of each word. Only a word's first character may be the space mark."""
-    out, by_length = [np.zeros(0, np.int32)] * len(words), defaultdict(list)
-    for i, word in enumerate(words):
-        by_length[len(word)].append(i)
-    for length, rows in by_length.items():
-        best = np.full((length + 1, len(rows)), -np.inf)
-        best[0] = 0
-        size_at, id_at = np.ones((length + 1, len(rows)), np.int64), np.full((length + 1, len(rows)), -1, np.int32)
-        for end, size, place, found in _pieces([words[i] for i in rows], vocabulary.hashes, vocabulary.longest):
-            if end > size:
-                found = found & ~vocabulary.starts[place]
-            score = best[end - size] + np.where(found, vocabulary.scores[place], vocabulary.missing if size == 1 else -np.inf)
-            better = score > best[end]
-            best[end] = np.where(better, score, best[end])
-            size_at[end] = np.where(better, size, size_at[end])
-            id_at[end] = np.where(better, np.where(found, vocabulary.ids[place], -1), id_at[end])
-        size_at[0] = 0
-        row, ends, on_path = np.arange(len(rows)), np.full(len(rows), length), np.zeros((length + 1, len(rows)), bool)
-        while ends.any():  # all words of this length at once, from their ends back to their starts
-            on_path[ends, row] = True
+def best_pieces(words: list[str], vocabulary: Vocabulary, opens: list[bool] | None = None) -> list[bytes]:
+    """32-bit ids along the best path of each word.
+
+    A word's first character is the space mark, unless ``opens`` is false for
+    it; a space mark anywhere else belongs to the text and becomes bytes.
+    """
+    out, opening = [b""] * len(words), np.ones(len(words), bool) if opens is None else np.array(opens, bool)
+    for group in _alike(words):
+        some = [words[i] for i in group]
+        shape = len(some[0]) + 1, len(some)
+        best, size_at, id_at = np.zeros(shape), np.ones(shape, np.int8), np.full(shape, -1, np.int32)
+        for end, size, rows, place in _pieces(some, vocabulary.hashes, vocabulary.longest):
+            if size == 1:
+                best[end] = best[end - 1] + vocabulary.missing
+            fits = ~vocabulary.starts[place] | (opening[group[rows]] if end == size else False)
+            rows, place = rows[fits], place[fits]
+            score = best[end - size, rows] + vocabulary.scores[place]
+            better = score > best[end, rows]
+            rows, place = rows[better], place[better]
+            best[end, rows], size_at[end, rows], id_at[end, rows] = score[better], size, vocabulary.ids[place]
+        row, ends = np.arange(len(some)), np.array([len(word) for word in some])
+        on_path = np.zeros(shape[::-1], bool)
+        while len(row):  # all words at once, from their ends back to their starts
+            on_path[row, ends] = True
             ends = ends - size_at[ends, row]
-        on_path = on_path[1:].T
-        ids, cuts = id_at[1:].T[on_path], np.cumsum([0, *on_path.sum(1)]).tolist()
-        for at, start, stop in zip(rows, cuts, cuts[1:]):
-            out[at] = ids[start:stop]
-        for r in np.flatnonzero(((id_at[1:].T < 0) & on_path).any(1)).tolist():
+            row, ends = row[ends > 0], ends[ends > 0]
+        ids, cuts = id_at.T[on_path], np.cumsum([0, *on_path.sum(1)]).tolist()
+        packed = ids.tobytes()
+        for at, start, stop in zip(group.tolist(), cuts, cuts[1:]):
+            out[at] = packed[4 * start:4 * stop]
+        for r in np.flatnonzero(((id_at.T < 0) & on_path).any(1)).tolist():
             ends = np.flatnonzero(on_path[r]).tolist()
-            out[rows[r]] = np.array([i for end, own in zip(ends, out[rows[r]].tolist()) for i in (
-                [own] if own >= 0 else [vocabulary.bytes[b] for b in words[rows[r]][end].encode()])], np.int32)
+            out[group[r]] = np.array([i for end, own in zip(ends, ids[cuts[r]:cuts[r + 1]].tolist()) for i in (
+                [own] if own >= 0 else [vocabulary.bytes[b] for b in some[r][end - 1].encode()])], np.int32).tobytes()
     return out
 
 
@@ -98,8 +100,8 @@ class _Encoder:
         split = [text.split(" ") if text else () for text in texts]
         fresh = list(set().union(*split) - self.known.keys())
         stretches = [[(SPACE + w)[at:at + WORD] for at in range(0, len(w) + 1, WORD)] for w in fresh]
-        ids = iter(best_pieces([s for x in stretches for s in x], self.vocabulary))
-        self.known.update((w, b"".join([next(ids).tobytes() for _ in x])) for w, x in zip(fresh, stretches))
+        ids = iter(best_pieces([s for x in stretches for s in x], self.vocabulary, [not i for x in stretches for i in range(len(x))]))
+        self.known.update((w, next(ids) if len(x) == 1 else b"".join([next(ids) for _ in x])) for w, x in zip(fresh, stretches))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -2,6 +2,8 @@
 
 import os
 
+import numpy as np
+
 from callgrid.llm.subwords import SPACE, Vocabulary, best_pieces, decode, encode
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -16,12 +18,12 @@ def test_best_path_has_the_highest_score():
 
     words = [SPACE + w for w in ("hello", "thebleor", "internation", "", "étion", "x1,y")]
     for word, ids in zip(words, best_pieces(words, vocabulary)):
-        pieces = [vocabulary.pieces[i] for i in ids]
+        pieces = [vocabulary.pieces[i] for i in np.frombuffer(ids, np.int32)]
         assert "".join(pieces) == word and abs(sum(scores[p] for p in pieces) - best(word)) < 1e-9
 
 
 def test_round_trip_of_odd_texts(spark):
-    texts = ["", " ", "  two  spaces ", "a\n\tb", "▁ ▁▁x", "漢字\U0001f600é", "\x00end", "x" * 50_000, "long text " * 20_000, "</s><unk> <0x41>", None, "same", "same"]
+    texts = ["", " ", "  two  spaces ", "a\n\tb", "▁ ▁▁x", "y" * 63 + "▁" * 66, "漢字\U0001f600é", "\x00end", "x" * 50_000, "long text " * 20_000, "</s><unk> <0x41>", None, "same", "same"]
     docs = spark.createDataFrame([(i, t, "z") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     back = decode(encode(docs, MODEL), MODEL)
     assert {r.doc_id: r.text for r in back.collect()} == {i: t or "" for i, t in enumerate(texts)}
