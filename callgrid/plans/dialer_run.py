@@ -2,7 +2,7 @@
 
 Gate the inputs, restrict the catalogue and hierarchy to their newest
 snapshot, build the five dialer outputs, overwrite their tables (each through
-a staged swap), fail at the end naming every output that was not written,
+one published version each), fail at the end naming every output that was not written,
 and report control figures per output.
 """
 
@@ -20,7 +20,7 @@ from callgrid.plans.inbound import inbound_calls
 from callgrid.plans.outbound import outbound_contacts_table
 from callgrid.plans.staff import staff_table
 from callgrid.session import fresh_location
-from callgrid.sinks.writers import LoadFailures, count_rows, load_all, rows_from, staged_replace
+from callgrid.sinks.writers import LoadFailures, count_rows, current_rows, load_all, rows_from, staged_replace
 from callgrid.sources.tables import DIALER_INPUTS, Tables, input_gate, newest_snapshot, require_inputs
 
 # Report name, table name and the date column the control figures filter on.
@@ -121,7 +121,7 @@ def run_dialer(spark: SparkSession, folder: str, target_root: str, cut=None,
         path = f"{root}/{table}"
         if failure is not None and name in failure.failed:
             continue
-        written[name] = spark.read.parquet(path)
+        written[name] = current_rows(spark, path)
     report = control_counts(written, cut) if written else None
     if failure is not None:
         failure.report = report

@@ -12,6 +12,7 @@ from callgrid.sinks.conform import MissingColumn, conform
 from callgrid.sinks.writers import (
     LoadFailures,
     load_all,
+    current_rows,
     load_conformed,
     replace_partitions,
     staged_replace,
@@ -19,5 +20,5 @@ from callgrid.sinks.writers import (
 )
 
 __all__ = ["MissingTable", "create_or_replace_table", "insert_into_table", "register_view", "stamp_column",
-           "target_layout", "LoadFailures", "MissingColumn", "conform", "load_all", "load_conformed", "replace_partitions",
+           "target_layout", "LoadFailures", "MissingColumn", "conform", "current_rows", "load_all", "load_conformed", "replace_partitions",
            "staged_replace", "write_table"]

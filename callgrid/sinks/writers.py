@@ -1,9 +1,10 @@
 """Table writes that never leave a target half-replaced or emptied by mistake.
 
-Targets are Parquet folders on the shared file system. Overwrites go through a
-staging folder that is fully committed before the swap; an empty input never
-replaces a target; partition replacement uses dynamic partition overwrite so
-untouched partitions stay as they are.
+Targets are Parquet folders on the shared file system. Each load writes its rows
+to a folder of their own and then publishes a small version file that names the
+folders of the table, so readers see all of a load or nothing of it. An empty
+input never replaces a target; partition replacement uses dynamic partition
+overwrite so untouched partitions stay as they are.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Folder of a table's version files, and what the names of its row folders begin with.
+VERSIONS, BATCH = "_versions", "batch-"
+
 
 class LoadFailures(RuntimeError):
     """Some outputs of a multi-table load failed; the rest were written."""
@@ -35,11 +39,42 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
+def _newest_version(spark: SparkSession, target: str) -> tuple[int, list[str]]:
+    """Number of a table's newest version and its folders, relative to ``target``.
+
+    A Parquet folder written by other means is version 0, made of itself.
+    """
+    fs, root = _fs(spark, target)
+    _, versions = _fs(spark, f"{target}/{VERSIONS}")
+    if not fs.exists(root):
+        return 0, []
+    names = [f.getPath().getName() for f in fs.listStatus(versions)] if fs.exists(versions) else []
+    number = max((int(n) for n in names if n.isdigit()), default=0)
+    if not number:
+        own = [f.getPath().getName() for f in fs.listStatus(root)]
+        return 0, ["."] if any(not n.startswith(("_", ".", BATCH)) for n in own) else []
+    stream = fs.open(_fs(spark, f"{target}/{VERSIONS}/{number}")[1])
+    try:
+        return number, spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
+    finally:
+        stream.close()
+
+
+def _publish(spark: SparkSession, target: str, number: int, folders: list[str]) -> None:
+    """Make ``folders`` version ``number`` of the table with one rename."""
+    fs, draft = _fs(spark, f"{target}/{VERSIONS}/.draft-{uuid.uuid4().hex[:12]}")
+    _, version = _fs(spark, f"{target}/{VERSIONS}/{number}")
+    stream = fs.create(draft)
+    stream.write(bytearray("\n".join(folders).encode()))
+    stream.close()
+    if fs.exists(version) or not fs.rename(draft, version):
+        raise OSError(f"another load has published version {number} of {target}")
+
+
+def current_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of the newest version of a table that ``staged_replace`` writes."""
+    target = target.rstrip("/")
+    return spark.read.parquet(*[target if f == "." else f"{target}/{f}" for f in _newest_version(spark, target)[1]])
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
@@ -66,43 +101,30 @@ def staged_replace(df: DataFrame, target: str, mode: str = "overwrite", files: i
                    keep_when_empty: bool = True) -> str:
     """Replace (``overwrite``) or extend (``append``) the Parquet table at ``target``.
 
-    The new rows are first written, committed, to a staging folder beside the
-    target. Overwrite then swaps folders: the old target is renamed aside,
-    the staging folder takes its name, and only then is the old copy dropped;
-    if the swap fails the old target is put back. Append adds the staged rows
-    in one committed write. An empty input in overwrite mode leaves the target
-    untouched. Returns ``'written'`` or ``'skipped-empty'``.
+    The new rows are written to a new folder inside the target. One rename
+    then publishes a version made of that folder alone, or of the earlier
+    folders and that one. Until then, and after a failure at any point,
+    ``current_rows`` gives the old rows. Folders of earlier versions stay for
+    readers that still use them. An empty input leaves the target untouched
+    unless ``keep_when_empty`` is false in overwrite mode. If two loads run at
+    once, the later one to publish fails. Returns ``'written'`` or
+    ``'skipped-empty'``.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    spark = df.sparkSession
-    token = uuid.uuid4().hex[:12]
-    staging = f"{target.rstrip('/')}.__staging-{token}"
+    spark, target = df.sparkSession, target.rstrip("/")
+    number, folders = _newest_version(spark, target)
+    batch = f"{BATCH}{uuid.uuid4().hex[:12]}"
     try:
-        write_table(df, staging, "overwrite", files)
+        write_table(df, f"{target}/{batch}", "errorifexists", files)
+        empty = (keep_when_empty or mode == "append") and spark.read.parquet(f"{target}/{batch}").isEmpty()
     except Exception:
-        _remove_own(spark, staging)
+        _remove_own(spark, f"{target}/{batch}")
         raise
-    staged = spark.read.parquet(staging)
-    if (keep_when_empty or mode == "append") and staged.isEmpty():
-        _remove_own(spark, staging)
+    if empty:
+        _remove_own(spark, f"{target}/{batch}")
         return "skipped-empty"
-    if mode == "append" and path_exists(spark, target):
-        staged.write.mode("append").parquet(target)
-        _remove_own(spark, staging)
-        return "written"
-    previous = f"{target.rstrip('/')}.__previous-{token}"
-    had_target = path_exists(spark, target)
-    if had_target:
-        _rename(spark, target, previous)
-    try:
-        _rename(spark, staging, target)
-    except Exception:
-        if had_target:
-            _rename(spark, previous, target)
-        raise
-    if had_target:
-        _remove_own(spark, previous)
+    _publish(spark, target, number + 1, [*folders, batch] if mode == "append" else [batch])
     return "written"
 
 

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from callgrid.functions.text import strip_markup
 
@@ -163,15 +163,18 @@ def local_frame(spark: SparkSession, pdf, schema: StructType | None = None, view
     column become NULL (cast in Spark with ``try_cast``). ``view`` registers
     it under the last dotted segment of the name."""
     import pandas as pd
+    import pyarrow as pa
 
     clean = pdf.astype(object).where(pd.notna(pdf), None)
     if schema is None:
         df = spark.createDataFrame(clean) if len(clean) else spark.createDataFrame(
             [], StructType([StructField(c, StringType()) for c in clean.columns]))
     else:
-        as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
-        rows = [tuple(None if v is None else str(v) for v in r) for r in clean.itertuples(index=False)]
-        df = spark.createDataFrame(rows, as_text).select(
+        # pandas turns whole numbers beside a gap into floats; an integer column takes them back.
+        whole = [isinstance(f.dataType, IntegralType) for f in schema.fields]
+        texts = [pa.array([None if v is None else str(int(v)) if to_int and isinstance(v, float) and v.is_integer() else str(v)
+                           for v in clean.iloc[:, i]], pa.string()) for i, to_int in enumerate(whole)]
+        df = spark.createDataFrame(pa.table(texts, names=schema.names)).select(
             *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
     if view:
         df.createOrReplaceTempView(view.split(".")[-1])

@@ -6,7 +6,7 @@ import shutil
 import pytest
 
 from callgrid.plans import dialer_run
-from callgrid.sinks.writers import LoadFailures
+from callgrid.sinks.writers import LoadFailures, current_rows
 from callgrid.sources.tables import MissingInputs
 
 
@@ -28,7 +28,7 @@ def test_run_writes_five_outputs_and_counts(spark, sf0001, scratch):
     counts = dialer_run.output_control_counts(spark, sf0001)
     assert report == {r.output_name: r.record_count for r in counts.collect()}
     for _, table, _ in dialer_run.DIALER_OUTPUTS:
-        assert spark.read.parquet(os.path.join(target, table)).count() == report[
+        assert current_rows(spark, os.path.join(target, table)).count() == report[
             [n for n, t, _ in dialer_run.DIALER_OUTPUTS if t == table][0]]
 
 

@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+from pyspark.sql.types import StructType
 
 from callgrid.sources import files
 
@@ -52,7 +53,7 @@ def test_stack_by_name_and_local_frames(spark, scratch):
     pdf = pd.DataFrame({"a": [1.5, float("nan")], "b": ["x", "not a number"]})
     typed = files.local_frame(spark, pdf, schema=None)
     assert typed.collect()[1].a is None
-    from pyspark.sql.types import DoubleType, StructField, StructType
+    from pyspark.sql.types import DoubleType, StructField
     cast = files.local_frame(spark, pdf, StructType([StructField("a", DoubleType()), StructField("b", DoubleType())]),
                              view="db.small_frame")
     assert [tuple(r) for r in cast.collect()] == [(1.5, None), (None, None)]
@@ -92,3 +93,9 @@ def test_manifest_counts_rows_of_names_with_blanks(spark, scratch):
     (Path(scratch) / "daily list+1.csv").write_text("a,b\n1,2\n3,4\n")
     row = files.file_manifest(spark, scratch, [("daily", "csv")]).first()
     assert (row["rows"], row["status"]) == (2, "ok")
+
+
+def test_whole_numbers_beside_gaps_stay_integers(spark):
+    pdf = pd.DataFrame({"n": [7, None, 2.5], "name": ["a", None, "c"]})
+    typed = files.local_frame(spark, pdf, StructType().add("n", "integer").add("name", "string"))
+    assert [tuple(r) for r in typed.collect()] == [(7, "a"), (None, None), (None, "c")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from callgrid.plans import history
-from callgrid.sinks import MissingColumn, conform, staged_replace
+from callgrid.sinks import MissingColumn, conform, current_rows, staged_replace
 from callgrid.sinks.writers import LoadFailures, load_all, replace_partitions
 
 D = dt.date
@@ -34,11 +34,11 @@ def test_staged_replace_overwrite_append_and_empty(spark, scratch):
     staged_replace(old, target)
     new = spark.createDataFrame([(3,), (3,)], "v int")
     staged_replace(new, target, "overwrite")
-    assert sorted(r.v for r in spark.read.parquet(target).collect()) == [3, 3]
+    assert sorted(r.v for r in current_rows(spark, target).collect()) == [3, 3]
     staged_replace(old, target, "append")
-    assert sorted(r.v for r in spark.read.parquet(target).collect()) == [1, 2, 3, 3]
+    assert sorted(r.v for r in current_rows(spark, target).collect()) == [1, 2, 3, 3]
     assert staged_replace(new.limit(0), target, "overwrite") == "skipped-empty"
-    assert sorted(r.v for r in spark.read.parquet(target).collect()) == [1, 2, 3, 3]
+    assert sorted(r.v for r in current_rows(spark, target).collect()) == [1, 2, 3, 3]
     leftovers = [n for n in os.listdir(scratch) if n != "t"]
     assert leftovers == []
 
@@ -50,7 +50,7 @@ def test_staged_replace_failure_keeps_target(spark, scratch):
         F.when(F.col("s") == "x", F.raise_error(F.lit("broken input"))).alias("v"))
     with pytest.raises(Exception):
         staged_replace(bad, target)
-    assert [r.v for r in spark.read.parquet(target).collect()] == [1]
+    assert [r.v for r in current_rows(spark, target).collect()] == [1]
     assert os.listdir(scratch) == ["t"]
 
 
@@ -128,10 +128,10 @@ def test_load_conformed_guards(spark, scratch):
     src = spark.createDataFrame([("20240102", "1,024.5", "3", "a")], "D string, amount string, n string, name string")
     assert load_conformed(src, target, TARGET, {"d": "yyyyMMdd"}) == "written"
     assert load_conformed(src.limit(0), target, TARGET, {"d": "yyyyMMdd"}) == "skipped-empty"
-    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [(D(2024, 1, 2), 1024.5, 3, "a")]
+    assert [tuple(r) for r in current_rows(spark, target).collect()] == [(D(2024, 1, 2), 1024.5, 3, "a")]
     with pytest.raises(MissingColumn):
         load_conformed(src.drop("name"), target, TARGET)
-    assert spark.read.parquet(target).count() == 1
+    assert current_rows(spark, target).count() == 1
 
 
 def test_catalogue_table_loads(spark):
@@ -166,6 +166,39 @@ def test_an_empty_result_replaces_the_table_where_asked(spark, scratch):
 
     target = f"{scratch}/table"
     staged_replace(spark.range(5), target)
-    assert staged_replace(spark.range(0), target) == "skipped-empty" and spark.read.parquet(target).count() == 5
+    assert staged_replace(spark.range(0), target) == "skipped-empty" and current_rows(spark, target).count() == 5
     staged_replace(spark.range(0), target, keep_when_empty=False)
-    assert spark.read.parquet(target).count() == 0
+    assert current_rows(spark, target).count() == 0
+
+
+@pytest.mark.parametrize("mode", ["overwrite", "append"])
+def test_readers_keep_the_old_rows_until_a_load_is_published(spark, scratch, monkeypatch, mode):
+    from callgrid.sinks import writers
+
+    target = f"{scratch}/table"
+    spark.range(3).write.parquet(target)  # a plain folder is taken over as it is
+    before = current_rows(spark, target)
+
+    def lost(*args):
+        raise OSError("connection lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(writers, "_publish", lost)
+        with pytest.raises(OSError):
+            staged_replace(spark.range(10, 12), target, mode)
+    assert sorted(r.id for r in current_rows(spark, target).collect()) == [0, 1, 2]
+    staged_replace(spark.range(10, 12), target, mode)
+    assert sorted(r.id for r in current_rows(spark, target).collect()) == [0, 1, 2] * (mode == "append") + [10, 11]
+    staged_replace(current_rows(spark, target), target, "append")
+    assert current_rows(spark, target).count() == 2 * (2 + 3 * (mode == "append"))
+    assert before.count() == 3  # a reader that began earlier is not disturbed
+
+
+def test_loads_at_once_never_lose_rows(spark, scratch):
+    from callgrid.sinks import writers
+
+    target = f"{scratch}/table"
+    staged_replace(spark.range(3), target)
+    with pytest.raises(OSError):
+        writers._publish(spark, target, 1, ["batch-other"])
+    assert current_rows(spark, target).count() == 3
