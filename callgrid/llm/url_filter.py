@@ -2,10 +2,13 @@
 
 Explicit host and path rules come first. Every other URL is judged by its
 template: within its host, path segments that vary are generalised to ``*``.
-Each template counts the labelled URLs below it. A branch whose share of good
-URLs doesn't differ from its siblings' beyond chance is merged with them, and
-shares are smoothed towards the level above (parent, host, all URLs). A
-template is rejected when its smoothed share of good URLs is below one half.
+Each template counts the URLs below it; those without a bad mark are good. A
+branch whose share of good URLs doesn't differ from its siblings' beyond chance
+is merged with them, and shares are smoothed towards the level above (parent,
+host, all URLs). A rule speaks for the templates it covers, not for their
+siblings, so the levels above leave URLs with a rule out. A template is
+rejected when its smoothed share of good URLs is below one half, or when it has
+no good URL at all.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block
 BAD_WORDS = ("casino", "bets", "poker", "porn", "xxx", "viagra")
 #: A segment value stays literal from this share of the URLs of its host with as many segments.
 LITERAL_SHARE = 0.05
-#: Weight of the level above, in labelled URLs, and standard errors within which branches merge.
+#: Weight of the level above, in URLs, and standard errors within which branches merge.
 PRIOR, MERGE_ERRORS = 5.0, 2.0
 
 
@@ -71,29 +74,31 @@ def with_templates(urls: DataFrame) -> DataFrame:
                 .withColumn("parent", F.regexp_replace("template", r"(^|/)[^/*]+((/\*?)*)$", "$1*$2")).drop("__segments", "__literals"))
 
 
-def _share(good: str, labelled: str, above: Column) -> Column:
-    return (F.col(good) + PRIOR * above) / (F.col(labelled) + PRIOR)
+def _share(good: str, urls: str, above: Column) -> Column:
+    return (F.col(good) + PRIOR * above) / (F.col(urls) + PRIOR)
 
 
 def judge_templates(urls: DataFrame) -> DataFrame:
-    """(host, template, purity) from ``urls`` with host, template, parent and ``good`` (true, false or null: no label)."""
-    counts = [F.count_if("good").alias("good"), F.count("good").alias("labelled")]
+    """(host, template, purity) from ``urls`` with host, template, parent, ``good`` and ``free`` (no rule covers it)."""
+    counts = [F.count_if("good").alias("good"), F.count("*").alias("urls"),
+              F.count_if(F.col("good") & F.col("free")).alias("free_good"), F.count_if("free").alias("free")]
     templates = staged(urls.groupBy("host", "template", "parent").agg(*counts), "url-templates")
-    total = templates.agg(F.coalesce((F.sum("good") + 1) / (F.sum("labelled") + 2), F.lit(0.5))).first()[0]
-    sums = lambda kind: [F.sum("good").alias(f"{kind}_good"), F.sum("labelled").alias(f"{kind}_labelled")]
+    total = templates.agg((F.coalesce(F.sum("free_good"), F.lit(0)) + 1) / (F.coalesce(F.sum("free"), F.lit(0)) + 2)).first()[0]
+    sums = lambda kind: [F.sum("free_good").alias(f"{kind}_good"), F.sum("free").alias(f"{kind}_urls")]
     parents = templates.groupBy("host", "parent").agg(*sums("parent"))
     hosts = templates.groupBy("host").agg(*sums("host"))
-    above = _share("parent_good", "parent_labelled", _share("host_good", "host_labelled", F.lit(total)))
-    error = F.sqrt(F.col("above") * (1 - F.col("above")) / F.greatest(F.col("labelled"), F.lit(1)))
-    alike = (F.col("labelled") == 0) | (F.abs(F.col("good") / F.greatest(F.col("labelled"), F.lit(1)) - F.col("above")) <= MERGE_ERRORS * error)
+    above = _share("parent_good", "parent_urls", _share("host_good", "host_urls", F.lit(total)))
+    error = F.sqrt(F.col("above") * (1 - F.col("above")) / F.col("urls"))
+    alike = F.abs(F.col("good") / F.col("urls") - F.col("above")) <= MERGE_ERRORS * error
+    purity = F.when(F.col("good") == 0, 0.0).when(alike, F.col("above")).otherwise(_share("good", "urls", F.col("above")))
     return (templates.join(parents, ["host", "parent"]).join(hosts, "host").withColumn("above", above)
-                     .select("host", "template", F.when(alike, F.col("above")).otherwise(_share("good", "labelled", F.col("above"))).alias("purity")))
+                     .select("host", "template", purity.alias("purity")))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, bad_words=BAD_WORDS, id_column: str = "page_id", url: str = "url") -> DataFrame:
     """page_id, host, path, rule, verdict (allow or block), template and purity of every page.
 
-    A rule's verdict wins; it also labels the page for the templates. A null
+    A rule's verdict wins; it also marks the page for its template. A null
     URL, or one without ``://``, has empty host and path and is judged as such.
     """
     address = pages[url].cast("string")
@@ -101,7 +106,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, bad_words=BAD_WO
     urls = urls.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     ruled = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")] if rules else F.lit(None).cast("string")
     bad = F.concat("host", "path").rlike("|".join(bad_words)) if bad_words else F.lit(False)
-    urls = urls.withColumn("__ruled", ruled).withColumn("good", F.when(F.col("__ruled").isNotNull(), F.col("__ruled") == "allow").when(bad, False))
+    urls = (urls.withColumn("__ruled", ruled).withColumn("free", F.col("__ruled").isNull())
+                .withColumn("good", F.when(F.col("free"), ~bad).otherwise(F.col("__ruled") == "allow")))
     urls = staged(with_templates(urls), "urls")
     judged = urls.join(staged(judge_templates(urls), "judged-templates"), ["host", "template"], "left")
     verdict = F.coalesce("__ruled", F.when(F.col("purity") < 0.5, "block").otherwise("allow"))

@@ -37,5 +37,14 @@ def test_templates_follow_their_labels(spark):
     assert by["/promo/0"].template == "/promo/*" and by["/promo/0"].verdict == "block"
 
 
+def test_clean_pages_stay_beside_blocked_ones(spark):
+    urls = [f"http://a.io/{part}/{i}" for part in ("de", "en", "es") for i in range(60)] + ["http://a.io/fr/1"]
+    urls += [f"http://b.io/page/{i}" for i in range(200)] + [f"http://b.io/page/{i}-poker" for i in range(5)] + ["http://poker.io/1"]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), {"a.io/de/": "block"}).collect()
+    assert {r.path for r in rows if r.host == "a.io" and r.verdict == "block"} == {f"/de/{i}" for i in range(60)}
+    assert {r.verdict for r in rows if r.host == "b.io"} == {"allow"}
+    assert {r.verdict for r in rows if r.host == "poker.io"} == {"block"}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
