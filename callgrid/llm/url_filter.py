@@ -24,7 +24,7 @@ RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block
 BAD_WORDS = ("casino", "bets", "poker", "porn", "xxx", "viagra")
 #: A segment value stays literal from this share of the URLs of its host with as many segments.
 LITERAL_SHARE = 0.05
-#: Weight of the level above, in URLs, and standard errors within which branches merge.
+#: Weight of the level above, in URLs, and standard errors within which branches merge and segment values count as alike.
 PRIOR, MERGE_ERRORS = 5.0, 2.0
 
 
@@ -49,40 +49,59 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _slot(segments: Column, at: Column, value: Column) -> Column:
-    return F.concat_ws("/", F.size(segments).cast("string"), at.cast("string"), value)
+def pattern_of(path: Column) -> Column:
+    """The path with ``*`` for each segment that has a digit."""
+    return F.regexp_replace(path, "[^/]*[0-9][^/]*", "*")
 
 
-def with_templates(urls: DataFrame) -> DataFrame:
-    """``urls`` (host, path, ...) with ``template`` and the template one level above, ``parent``.
+def _surprise(seen: Column, expected: Column) -> Column:
+    """``seen * ln(seen / expected)``, 0 for nothing seen."""
+    return F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0)
 
-    Segments with a digit are variable by themselves; others when their value
-    is rare among the host's URLs with as many segments.
+
+def literal_segments(slots: DataFrame) -> DataFrame:
+    """(host, segments, at, value) of the values that stay literal, from ``slots`` with their ``urls`` and ``good`` ones.
+
+    A value stays when it has a fair share of the URLs at its place, or when it
+    has more URLs than the values there have on average, or another share of
+    good ones, by more than chance gives among so many values (Chernoff bounds).
+    """
+    place = ["host", "segments", "at"]
+    totals = slots.groupBy(*place).agg(F.sum("urls").alias("all"), F.sum("good").alias("all_good"), F.count("*").alias("values"))
+    urls, good, mean = F.col("urls"), F.col("good"), F.col("all") / F.col("values")
+    chance = F.ln("values") + MERGE_ERRORS ** 2 / 2
+    larger = (urls > mean) & (_surprise(urls, mean) - (urls - mean) > chance)
+    share = F.col("all_good") / F.col("all")
+    other = _surprise(good, urls * share) + _surprise(urls - good, urls * (1 - share)) > chance
+    return slots.join(totals, place).where((urls >= LITERAL_SHARE * F.col("all")) | larger | other).select(*place, "value")
+
+
+def with_templates(patterns: DataFrame) -> DataFrame:
+    """``patterns`` (host, pattern, urls, good, ...) with ``template`` and the template one level above, ``parent``.
+
+    Segments with a digit are variable by themselves; others unless their value
+    stands out among the host's URLs with as many segments.
     """
-    segments = F.transform(F.split("path", "/"), lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
-    urls = urls.withColumn("__segments", segments)
-    slots = (urls.select("host", F.size("__segments").alias("segments"), F.posexplode("__segments").alias("at", "value"))
-                 .groupBy("host", "segments", "at", "value").count())
-    totals = slots.groupBy("host", "segments", "at").agg(F.sum("count").alias("total"))
-    literals = (slots.join(totals, ["host", "segments", "at"]).where(F.col("count") >= LITERAL_SHARE * F.col("total"))
-                     .groupBy("host").agg(F.collect_set(F.concat_ws("/", F.col("segments").cast("string"), F.col("at").cast("string"), "value")).alias("__literals")))
-    urls = urls.join(staged(literals, "url-literals"), "host", "left")
-    kept = F.transform("__segments", lambda s, i: F.when(F.array_contains("__literals", _slot(F.col("__segments"), i, s)), s).otherwise("*"))
-    template = F.array_join(kept, "/")
+    segments = F.split("pattern", "/")
+    pieces = patterns.select("host", "pattern", "urls", "good", F.size(segments).alias("segments"), F.posexplode(segments).alias("at", "value"))
+    slots = pieces.groupBy("host", "segments", "at", "value").agg(F.sum("urls").alias("urls"), F.sum("good").alias("good"))
+    literals = staged(literal_segments(staged(slots, "url-segments")), "url-literals").withColumn("literal", F.lit(True))
+    kept = F.struct("at", F.when(F.col("literal"), F.col("value")).otherwise("*").alias("value"))
+    templates = (pieces.join(literals, ["host", "segments", "at", "value"], "left").groupBy("host", "pattern")
+                       .agg(F.array_join(F.sort_array(F.collect_list(kept))["value"], "/").alias("template")))
     # The level above: the last literal segment made variable as well.
-    return (urls.withColumn("template", template)
-                .withColumn("parent", F.regexp_replace("template", r"(^|/)[^/*]+((/\*?)*)$", "$1*$2")).drop("__segments", "__literals"))
+    return (patterns.join(templates, ["host", "pattern"])
+                    .withColumn("parent", F.regexp_replace("template", r"(^|/)[^/*]+((/\*?)*)$", "$1*$2")))
 
 
 def _share(good: str, urls: str, above: Column) -> Column:
     return (F.col(good) + PRIOR * above) / (F.col(urls) + PRIOR)
 
 
-def judge_templates(urls: DataFrame) -> DataFrame:
-    """(host, template, purity) from ``urls`` with host, template, parent, ``good`` and ``free`` (no rule covers it)."""
-    counts = [F.count_if("good").alias("good"), F.count("*").alias("urls"),
-              F.count_if(F.col("good") & F.col("free")).alias("free_good"), F.count_if("free").alias("free")]
-    templates = staged(urls.groupBy("host", "template", "parent").agg(*counts), "url-templates")
+def judge_templates(patterns: DataFrame) -> DataFrame:
+    """(host, template, purity) from ``patterns`` with host, template, parent and numbers of URLs:
+    ``urls``, ``good``, and ``free`` and ``free_good`` among those that no rule covers."""
+    templates = staged(patterns.groupBy("host", "template", "parent").agg(*[F.sum(n).alias(n) for n in ("urls", "good", "free", "free_good")]), "url-templates")
     total = templates.agg((F.coalesce(F.sum("free_good"), F.lit(0)) + 1) / (F.coalesce(F.sum("free"), F.lit(0)) + 2)).first()[0]
     sums = lambda kind: [F.sum("free_good").alias(f"{kind}_good"), F.sum("free").alias(f"{kind}_urls")]
     parents = templates.groupBy("host", "parent").agg(*sums("parent"))
@@ -108,8 +127,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, bad_words=BAD_WO
     bad = F.concat("host", "path").rlike("|".join(bad_words)) if bad_words else F.lit(False)
     urls = (urls.withColumn("__ruled", ruled).withColumn("free", F.col("__ruled").isNull())
                 .withColumn("good", F.when(F.col("free"), ~bad).otherwise(F.col("__ruled") == "allow")))
-    urls = staged(with_templates(urls), "urls")
-    judged = urls.join(staged(judge_templates(urls), "judged-templates"), ["host", "template"], "left")
+    urls = staged(urls.withColumn("pattern", pattern_of(F.col("path"))), "urls")
+    counts = [F.count("*").alias("urls"), F.count_if("good").alias("good"), F.count_if("free").alias("free"), F.count_if(F.col("good") & F.col("free")).alias("free_good")]
+    patterns = staged(with_templates(staged(urls.groupBy("host", "pattern").agg(*counts), "url-patterns")), "patterns")
+    purities = patterns.select("host", "pattern", "template").join(judge_templates(patterns), ["host", "template"])
+    judged = urls.join(staged(purities, "judged-patterns"), ["host", "pattern"], "left")
     verdict = F.coalesce("__ruled", F.when(F.col("purity") < 0.5, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "template", "purity")
 

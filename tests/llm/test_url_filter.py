@@ -46,5 +46,14 @@ def test_clean_pages_stay_beside_blocked_ones(spark):
     assert {r.verdict for r in rows if r.host == "poker.io"} == {"block"}
 
 
+def test_small_sections_stand_out_by_size_or_marks(spark):
+    names = [chr(97 + i) + chr(97 + j) for i in range(20) for j in range(20)]
+    urls = [f"http://a.io/{name}/{i}" for name in names for i in range(5)] + [f"http://a.io/win/{i}-poker" for i in range(60)] + [f"http://a.io/win/{i}" for i in range(20)]
+    urls += [f"http://a.io/large/{i}" for i in range(50)]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), {}).collect()
+    assert {r.template for r in rows} == {"/*/*", "/win/*", "/large/*"}
+    assert {r.template for r in rows if r.verdict == "block"} == {"/win/*"}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
