@@ -3,13 +3,15 @@
 A notice is compared with a window of the text: words that occur exactly once
 in both are anchors, the longest increasing run of anchors is kept, and the
 gaps between them are aligned in the same way. The matched share of the
-notice's words is its coverage. Windows are laid over the whole text so that
+notice's words is its coverage. The phrases that tell a notice from its
+relatives (name, version) must be matched whole and unbroken. Windows are laid over the whole text so that
 each place a notice may stand lies within one of them; texts that don't hold
 enough of a notice's words are passed over, which loses nothing.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 
@@ -41,10 +43,24 @@ NOTICES = {
                 "following conditions are met:",
 }
 
+#: Phrases that a text must hold unbroken for a notice, besides the coverage.
+DISTINCT = {
+    "MIT": ("MIT",),
+    "Apache-2.0": ("Apache", "2.0"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
+    "CC-BY-4.0": ("CC BY 4.0",),
+}
+
 
 def word(token: str) -> str:
-    """A token in lower case without punctuation at its ends."""
-    return token.lower().strip(".,;:!?()[]{}<>\"'*#$%&|/-")
+    """A token in lower case without punctuation at its ends; versions as ``3`` for ``v3`` and ``3.0``."""
+    token = token.lower().strip(".,;:!?()[]{}<>\"'*#$%&|/-")
+    return re.sub(r"^v?([0-9]+(\.[0-9]+)*?)(\.0)?$", r"\1", token)
+
+
+def words(text: str) -> list[str]:
+    return [w for w in map(word, text.split()) if w]
 
 
 def align(text: list[int], notice: list[int]) -> list[tuple[int, int]]:
@@ -78,14 +94,26 @@ def align(text: list[int], notice: list[int]) -> list[tuple[int, int]]:
 
 
 class _Scanner:
-    def __init__(self, notices: dict[str, str], coverage: float):
+    def __init__(self, notices: dict[str, str], coverage: float, distinct: dict[str, tuple[str, ...]]):
         self.coverage = coverage
-        words = sorted({word(t) for text in notices.values() for t in text.split()} - {""})
-        self.known = {w: i + 1 for i, w in enumerate(words)}
-        self.notices = {name: [self.known[word(t)] for t in text.split() if word(t)] for name, text in notices.items()}
+        self.known = {w: i + 1 for i, w in enumerate(sorted({w for text in notices.values() for w in words(text)}))}
+        self.notices = {name: [self.known[w] for w in words(text)] for name, text in notices.items()}
+        #: Per notice and phrase, the ranges of the notice's words that are the phrase.
+        self.distinct = {name: [self._ranges(notice, [self.known.get(w, 0) for w in words(phrase)]) for phrase in distinct.get(name, ())]
+                         for name, notice in self.notices.items()}
         self.counts = {name: Counter(n) for name, n in self.notices.items()}
         self.spelled: dict[str, int] = {}
 
+    @staticmethod
+    def _ranges(notice: list[int], phrase: list[int]) -> list[range]:
+        return [range(j, j + len(phrase)) for j in range(len(notice)) if notice[j:j + len(phrase)] == phrase]
+
+    def _is_distinct(self, name: str, pairs: list[tuple[int, int]]) -> bool:
+        """Whether each of the notice's phrases is aligned with words in a row."""
+        place = {j: i for i, j in pairs}
+        unbroken = lambda places: places[0] in place and all(place.get(j) == place[places[0]] + j - places[0] for j in places)
+        return all(any(map(unbroken, ranges)) for ranges in self.distinct[name] if ranges)
+
     def _numbers(self, tokens: list[str]) -> np.ndarray:
         if len(self.spelled) > CACHED:
             self.spelled.clear()
@@ -109,7 +137,7 @@ class _Scanner:
                 if high - low < need:
                     continue
                 pairs = align(numbers[start:start + wide].tolist(), notice)
-                if pairs and len(pairs) / len(notice) > best[0]:
+                if pairs and len(pairs) / len(notice) > max(best[0], self.coverage - 1e-9) and self._is_distinct(name, pairs):
                     best = (len(pairs) / len(notice), start + pairs[0][0], start + pairs[-1][0] + 1)
             if best[0] >= self.coverage:
                 found.append((name, *best))
@@ -117,14 +145,14 @@ class _Scanner:
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage: float = COVERAGE,
-                  id_column: str = "doc_id", text: str = "text") -> DataFrame:
+                  id_column: str = "doc_id", text: str = "text", distinct: dict[str, tuple[str, ...]] = DISTINCT) -> DataFrame:
     """One row per document and notice found in it: doc_id, license, coverage,
     and the range of white-space separated words it was found in (its best place).
 
     Null and empty texts have none. Repeated rows give repeated results.
     """
     def scanned(batches):
-        scanner = _Scanner(notices, coverage)
+        scanner = _Scanner(notices, coverage, distinct)
         for batch in small_batches(batches, 1):
             rows = [(i, *hit) for i, value in enumerate(batch.column(1).to_pylist()) for hit in scanner(value)]
             at, names, shares, starts, ends = zip(*rows) if rows else ((),) * 5

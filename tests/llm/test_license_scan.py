@@ -18,3 +18,13 @@ def test_planted_notices(spark):
     place = next(r for r in found if r.doc_id == 1)
     assert " ".join(rows[0][1].split()[place.first_word:place.end_word]) == NOTICES["GPL-3.0"]
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_related_notices_are_told_apart(spark):
+    texts = {"Licensed under CC BY-NC 4.0.": {"CC-BY-NC-4.0"}, "Licensed under CC BY 4.0.": {"CC-BY-4.0"}, "Licensed under CC BY NC 4.0.": set(),
+             "Released under the BSD License.": set(), "Licensed under the Apache License, Version 1.1.": set(),
+             "This work is licensed under the GNU General Public License, version 2.": set(),
+             "This work is licensed under the GNU Lesser General Public License, version 3.": set(),
+             "This work is licensed under the GNU General Public License, v3.0.": {"GPL-3.0"}}
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
