@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,17 @@ DISTINCT = {
 }
 
 
+def _add_files() -> None:
+    """Standard headers and whole texts from ``licenses``: phrases on the first line, then the text."""
+    for file in sorted((files("callgrid.llm") / "licenses").iterdir(), key=lambda f: f.name):
+        phrases, _, text = file.read_text("utf-8").partition("\n")
+        NOTICES[file.name.removesuffix(".txt")] = text.strip()
+        DISTINCT[file.name.removesuffix(".txt")] = tuple(filter(None, phrases.split(" | ")))
+
+
+_add_files()
+
+
 def word(token: str) -> str:
     """A token in lower case without punctuation at its ends; versions as ``3`` for ``v3`` and ``3.0``."""
     token = token.lower().strip(".,;:!?()[]{}<>\"'*#$%&|/-")
@@ -101,7 +113,8 @@ class _Scanner:
         #: Per notice and phrase, the ranges of the notice's words that are the phrase.
         self.distinct = {name: [self._ranges(notice, [self.known.get(w, 0) for w in words(phrase)]) for phrase in distinct.get(name, ())]
                          for name, notice in self.notices.items()}
-        self.counts = {name: Counter(n) for name, n in self.notices.items()}
+        self.counts = np.array([np.bincount(n, minlength=len(self.known) + 1) for n in self.notices.values()]).reshape(len(notices), -1)
+        self.needs = np.array([coverage * len(n) for n in self.notices.values()])
         self.spelled: dict[str, int] = {}
 
     @staticmethod
@@ -125,10 +138,9 @@ class _Scanner:
         """(notice, coverage, first word, word after the last) of each notice's best place in the text."""
         numbers, found = self._numbers((text or "").split()), []
         times = np.bincount(numbers, minlength=len(self.known) + 1)
-        for name, notice in self.notices.items():
-            need = self.coverage * len(notice)
-            if sum(min(n, int(times[w])) for w, n in self.counts[name].items()) < need:
-                continue
+        near = self.needs <= np.count_nonzero(numbers)
+        near[near] = np.minimum(self.counts[near], times).sum(1) >= self.needs[near]
+        for (name, notice), need in [x for x, is_near in zip(zip(self.notices.items(), self.needs), near) if is_near]:
             places = np.flatnonzero(np.isin(numbers, notice))
             step, best = max(1, len(notice) // 2), (0.0, 0, 0)
             wide = len(notice) + 2 * step

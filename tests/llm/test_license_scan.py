@@ -28,3 +28,15 @@ def test_related_notices_are_told_apart(spark):
              "This work is licensed under the GNU General Public License, v3.0.": {"GPL-3.0"}}
     found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [{r.license for r in found if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
+
+
+def test_headers_and_whole_texts(spark):
+    filler = "the work of a person is under the sun and this is known " * 50
+    names = [n for n in NOTICES if n.endswith(("-header", "-text"))]
+    assert {"GPL-2.0-header", "LGPL-2.1-header", "AGPL-3.0-header", "MPL-2.0-header", "GPL-3.0-text", "Apache-2.0-text"} <= set(names)
+    found = scan_licenses(spark.createDataFrame([(n, filler + NOTICES[n] + " " + filler) for n in names], "doc_id string, text string")).collect()
+    hits = {n: {r.license for r in found if r.doc_id == n} for n in names}
+    assert all(n in hits[n] for n in names)
+    assert all(hits[n] == {n} for n in names if n.endswith("-header") and n != "Apache-2.0-header")
+    versions = [("GPL-1.0-text", "GPL-2.0-text"), ("LGPL-2.0-text", "LGPL-2.1-text"), ("GFDL-1.2-text", "GFDL-1.3-text"), ("BSD-2-Clause-text", "BSD-3-Clause-text")]
+    assert all(a not in hits[b] and b not in hits[a] for a, b in versions)
