@@ -10,10 +10,15 @@ the test. What is left is scored exactly, on the original vectors.
 
 How many lists a query needs is measured: some queries are compared with all
 rows, and enough lists are probed to hold the wanted share of their neighbours.
+
+Vectors of different lengths are searched apart. Lengths that few rows have
+need no lists: their queries meet all of them.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache, reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +46,11 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
+@lru_cache(4)
+def random_rotation(size: int) -> np.ndarray:
+    return np.linalg.qr(np.random.default_rng(0).normal(size=(size, size)))[0]
+
+
 def fit_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     """Unit centroids of spherical k-means, started from evenly spaced sample rows."""
     unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
@@ -89,28 +99,12 @@ def scan(queries: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, nearest
             yield vector[ends[i]:ends[i + 1]]
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 20, id_column: str = "vec_id",
-                       vector: str = "embedding") -> DataFrame:
-    """(query_id, rank from 1, vec_id, score): each query's nearest vectors by inner product.
-
-    A row is no candidate of a query with its own id. Ties go to the smaller
-    id. Vectors that are null, zero or hold null or non-finite components take
-    no part, nor do those of another length than the longest, or with a null id.
-    Repeated rows count once.
-    """
-    spark = vectors.sparkSession
-    read = lambda df: df.select(df[id_column].cast("long").alias("id"), df[vector].cast("array<double>").alias("v")).where(F.col("id").isNotNull() & usable(F.col("v")))
-    rows, asked = read(vectors), read(queries)
-    count, size = rows.agg(F.count("*"), F.max(F.size("v"))).first()
-    schema = "query_id long, rank int, vec_id long, score double"
-    if not count:
-        return spark.createDataFrame([], schema)
-    rows, asked = rows.where(F.size("v") == size), asked.where(F.size("v") == size)
+def _in_lists(rows: DataFrame, asked: DataFrame, size: int, count: int, nearest: int) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors of one length, dealt to the groups (list, part, column) in which they meet."""
     share = lambda most, of: F.pmod(F.xxhash64("id"), F.lit(of // most + 1)) == 0
     sample = np.array([r.v for r in rows.where(share(FITTED, count)).orderBy("id").select("v").collect()] or [rows.first().v])
     lists = min(len(sample), max(1, round(count ** 0.5 / 8)))
     centres = fit_centroids(sample, lists)
-    rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(size, size)))[0]
 
     def dealt(frames):
         for frame in frames:
@@ -150,20 +144,51 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 20
 
     parts = F.element_at(F.array(*[F.lit(int(n)) for n in sizes]), (F.col("list") + 1).cast("int"))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts)).withColumn("column", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(columns - 1).cast("long"))))
-    asked = asked.mapInPandas(probing, "id long, v array<double>, list long, part long, column long")
+    return asked.mapInPandas(probing, "id long, v array<double>, list long, part long, column long"), rows
+
+
+def _whole(rows: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors of lengths with few rows, dealt so that each query meets all vectors of its length."""
+    columns = asked.count() // GROUP_QUERIES + 1
+    dealt = lambda df, column: df.select("id", "v", F.lit(0).cast("long").alias("list"), F.lit(0).cast("long").alias("part"), column.alias("column"))
+    return dealt(asked, F.pmod(F.xxhash64("id"), F.lit(columns).cast("long"))), dealt(rows, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(columns - 1).cast("long"))))
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 20, id_column: str = "vec_id",
+                       vector: str = "embedding") -> DataFrame:
+    """(query_id, rank from 1, vec_id, score): each query's nearest vectors by inner product.
+
+    Candidates are the vectors as long as the query, without rows of its own
+    id. Ties go to the smaller id. Vectors that are null, zero or hold null or
+    non-finite components take no part, nor do those with a null id. Repeated
+    rows count once.
+    """
+    read = lambda df: df.select(df[id_column].cast("long").alias("id"), df[vector].cast("array<double>").alias("v")).where(F.col("id").isNotNull() & usable(F.col("v")))
+    rows, asked = read(vectors), read(queries)
+    counts = {r["size"]: r["count"] for r in rows.groupBy(F.size("v").alias("size")).count().collect()}
+    if not counts:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    usual = max(counts, key=lambda size: (counts[size], size))
+    listed = [size for size, count in counts.items() if count > GROUP_ROWS or size == usual]
+    of = lambda df, size: df.where(F.size("v") == size)
+    dealt = [_in_lists(of(rows, size), of(asked, size), size, counts[size], nearest) for size in listed]
+    if len(counts) > len(listed):
+        others = ~F.size("v").isin(listed)
+        dealt.append(_whole(rows.where(others), asked.where(others)))
+    asked, rows = (reduce(DataFrame.unionAll, [df.select("id", "v", "list", "part", "column") for df in side]).withColumn("size", F.size("v")) for side in zip(*dealt))
 
     def searched(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(left) and len(right):
             points, ids, wanted = _matrix(right.v), right.id.to_numpy(), _matrix(left.v)
-            for own, query, some in zip(left.id, wanted, scan(wanted, points, rotation, nearest + 1)):
+            for own, query, some in zip(left.id, wanted, scan(wanted, points, random_rotation(points.shape[1]), nearest + 1)):
                 some = some[ids[some] != own]
                 scores = (points[some] * query).sum(1)
                 best = np.lexsort((ids[some], -scores))[:nearest]
                 out.append((own, ids[some][best], scores[best]))
         return pd.DataFrame(out, columns=["query_id", "ids", "scores"])
 
-    keys = ["list", "part", "column"]
+    keys = ["size", "list", "part", "column"]
     found = asked.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInPandas(searched, "query_id long, ids array<long>, scores array<double>")
     pairs = F.flatten(F.collect_list(F.zip_with("scores", "ids", lambda s, i: F.struct((-s).alias("away"), i.alias("id")))))
     best = F.slice(F.sort_array(F.array_distinct(pairs)), 1, nearest)

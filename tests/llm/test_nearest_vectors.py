@@ -30,3 +30,10 @@ def test_odd_vectors(spark):
     got = sorted(map(tuple, nearest_neighbours(table, table.where("vec_id in (0, 3, 4)")).collect()))
     assert got == [(0, 1, 1, 4.0), (0, 2, 2, 4.0), (0, 3, 8, -48.0)]
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_lengths_are_searched_apart(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(1, 30)] + [(100, [1.0, 2.0, 3.0]), (101, [1.0, 1.0, 1.0]), (102, [5.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(map(tuple, nearest_neighbours(table, table.where("vec_id in (1, 100, 102)"), 2).collect()))
+    assert got == [(1, 1, 29, 30.0), (1, 2, 28, 29.0), (100, 1, 101, 6.0)]
