@@ -10,6 +10,7 @@ the test. What is left is scored exactly, on the original vectors.
 
 How many lists a query needs is measured: some queries are compared with all
 rows, and enough lists are probed to hold the wanted share of their neighbours.
+A query whose lists hold too few vectors goes on to the next ones.
 
 Vectors of different lengths are searched apart. Lengths that few rows have
 need no lists: their queries meet all of them.
@@ -64,6 +65,14 @@ def fit_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     return centres
 
 
+def lists_to_probe(nearness: np.ndarray, held: np.ndarray, probes: int, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """(query, list) pairs: each query's ``probes`` nearest lists, and further ones until they hold ``wanted`` vectors."""
+    order = np.argsort(-nearness, axis=1)
+    before = np.cumsum(held[order], axis=1) - held[order]
+    query, place = np.nonzero((np.arange(order.shape[1]) < probes) | (before < wanted))
+    return query, order[query, place]
+
+
 def scan(queries: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, nearest: int):
     """Yield, per query, the positions of the vectors that the tests leave as candidates."""
     size, turned, asked = vectors.shape[1], vectors @ rotation, queries @ rotation
@@ -74,6 +83,8 @@ def scan(queries: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, nearest
         known = asked[some] @ turned[:first].T
         least = np.partition(known, max(0, first - nearest), axis=1)[:, max(0, first - nearest)] if first >= nearest else np.full(len(known), -np.inf)
         slack = 1e-9 * (1 + np.sqrt(own[some] * norms.max()))
+        sure = np.zeros((len(known), len(vectors)), bool)
+        sure[:, :first] = known >= least[:, None]  # known exactly, so no test may drop them
         # The largest squared distance at which a vector still reaches the best ones known.
         reach = norms[None, :] + own[some, None] - 2 * (least - slack)[:, None]
         query, vector = np.nonzero(reach >= 0)
@@ -90,7 +101,7 @@ def scan(queries: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, nearest
                 product, partial = product + np.einsum("ij,ij->i", a, b), partial + np.einsum("ij,ij->i", a - b, a - b)
             if end < size:
                 spread = np.sqrt(2 * end * (size - end) / (size * size * (size + 2)))
-                keep = partial <= reach[query, vector] * (end / size + DEVIATIONS * spread)
+                keep = (partial <= reach[query, vector] * (end / size + DEVIATIONS * spread)) | sure[query, vector]
             else:
                 keep = product >= (least - slack)[query]
             query, vector, partial, product = query[keep], vector[keep], partial[keep], product[keep]
@@ -129,16 +140,15 @@ def _in_lists(rows: DataFrame, asked: DataFrame, size: int, count: int, nearest:
     needed = np.sort([order[r.query, x["list"]] for r in truth for x in r.top])
     probes = int(needed[int(np.ceil(RECALL * len(needed))) - 1]) + 1 if len(needed) else lists
 
-    sizes = np.ones(lists, np.int64)
-    for r in rows.groupBy("list").count().collect():
-        sizes[r["list"]] = r["count"] // GROUP_ROWS + 1
+    sizes, held = np.ones(lists, np.int64), np.zeros(lists, np.int64)
+    for r in rows.groupBy("list", "id").count().groupBy("list").agg(F.sum("count").alias("count"), F.count("*").alias("ids")).collect():
+        sizes[r["list"]], held[r["list"]] = r["count"] // GROUP_ROWS + 1, r["ids"]
     columns = total * probes // (lists * GROUP_QUERIES) + 1  # parts of a list's queries
 
     def probing(frames):
         for frame in frames:
             if len(frame):
-                chosen = np.argsort(-(_matrix(frame.v) @ centres.T), axis=1)[:, :probes]
-                at, one = np.repeat(np.arange(len(frame)), chosen.shape[1]), chosen.ravel()
+                at, one = lists_to_probe(_matrix(frame.v) @ centres.T, held, probes, nearest + 1)  # one may be the query itself
                 at, part = np.repeat(at, sizes[one]), np.concatenate([np.arange(n) for n in sizes[one]])
                 yield frame.iloc[at].assign(list=np.repeat(one, sizes[one]), part=part, column=(frame.id.to_numpy()[at] * 2654435761 >> 16) % columns)
 

@@ -4,7 +4,7 @@ import os
 
 import numpy as np
 
-from callgrid.llm.nearest_vectors import embedding_neighbours, nearest_neighbours
+from callgrid.llm.nearest_vectors import embedding_neighbours, lists_to_probe, nearest_neighbours, random_rotation, scan
 
 
 def brute(ids, vectors, query, nearest=20):
@@ -37,3 +37,14 @@ def test_lengths_are_searched_apart(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = sorted(map(tuple, nearest_neighbours(table, table.where("vec_id in (1, 100, 102)"), 2).collect()))
     assert got == [(1, 1, 29, 30.0), (1, 2, 28, 29.0), (100, 1, 101, 6.0)]
+
+
+def test_small_lists_lead_to_further_ones():
+    nearness = np.array([[0.9, 0.5, 0.1], [0.1, 0.5, 0.9]])
+    query, one = lists_to_probe(nearness, np.array([3, 18, 500]), 1, 21)
+    assert list(zip(query.tolist(), one.tolist())) == [(0, 0), (0, 1), (1, 2)]
+
+
+def test_scan_keeps_enough_candidates():
+    vectors = np.random.default_rng(1).normal(size=(21, 64))
+    assert all(len(found) == 21 for found in scan(np.tile(vectors, (50, 1)), vectors, random_rotation(64), 21))
