@@ -222,15 +222,17 @@ def predict(docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text:
 def with_known_language(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose language can be told, all columns unchanged.
 
-    Texts that are null or have no letter go. Nothing is shuffled.
+    Texts that are null or have no letter go; a model without languages, learned
+    where no text is labelled, changes nothing about that. Nothing is shuffled.
     """
     shipped, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
 
     def kept(batches):
         scorer = _Scorer(shipped.value)
         for batch in small_batches(batches, place):
-            names, _ = scorer(batch.column(place).to_pylist())
-            yield batch.filter(pa.array([name != UNDETERMINED for name in names], pa.bool_()))
+            texts = batch.column(place).to_pylist()
+            known = [name != UNDETERMINED for name in scorer(texts)[0]] if shipped.value.languages else [any(map(str.isalpha, text or "")) for text in texts]
+            yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
 

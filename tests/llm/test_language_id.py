@@ -50,6 +50,11 @@ def test_odd_texts(spark):
     assert {r.lang_pred for r in predict(docs, learn(nothing, PIECES)).collect()} == {"und"}
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "the cat", None), (2, "12 --", None), (3, None, None), (4, "", None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in with_known_language(docs, learn(docs, PIECES)).collect()] == [1]
+
+
 def test_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     found = document_languages(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
