@@ -5,10 +5,15 @@ listed, matched to the piece table by hash, and the matches, grouped by word,
 are the edges of its lattice. Viterbi picks the path with the highest total
 score. Characters without a piece become their UTF-8 bytes' pieces, so decoding
 restores every text exactly. Words that come up again are read from a cache.
+
+A word holds the run of spaces before it, so runs can be one piece. No piece
+goes on past a word's end, so the words' best paths make the text's best path.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,12 +21,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgrid.llm.language_id import _alike, _hashes, _pieces
+from callgrid.llm.language_id import _BASE, _alike, _hashes, _pieces
 from callgrid.llm.staging import small_batches, tokenizer_file
 
 SPACE = "▁"
-#: Words a worker keeps the ids of; characters of a word encoded at once (longer ones in several stretches).
-CACHED, WORD = 200_000, 64
+#: Words a worker keeps the ids of; characters up to which words are encoded together; characters of a longer word whose edges are held at once.
+CACHED, WORD, STRETCH = 200_000, 64, 1 << 16
 
 
 class Vocabulary:
@@ -38,33 +43,82 @@ class Vocabulary:
         self.pieces = [model.id_to_piece(i) for i in range(size)]
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
         own = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))
-               and SPACE not in self.pieces[i][1:]]
+               and SPACE not in self.pieces[i].lstrip(SPACE)]
         scores = np.array([model.get_score(i) for i in own])
         if np.array_equal(np.sort(scores)[::-1][:100], -np.arange(100.0)):
             scores = -np.log(2 - scores) - 1
         hashes = _hashes([self.pieces[i] for i in own])
         order = np.argsort(hashes)
         self.hashes, self.ids, self.scores = hashes[order], np.array(own)[order], scores[order]
-        self.starts = np.array([self.pieces[i][0] == SPACE for i in self.ids])
+        self.marks = np.array([self.pieces[i].count(SPACE) for i in self.ids])
         self.longest = max(len(self.pieces[i]) for i in own)
         self.missing = 2 * float(scores.min()) - 10
 
 
-def best_pieces(words: list[str], vocabulary: Vocabulary, opens: list[bool] | None = None) -> list[bytes]:
+def _edges(word: str, start: int, stop: int, vocabulary: Vocabulary, spaces: int):
+    """(end, size, piece) of the pieces that end after ``start`` and up to ``stop``, by end and size."""
+    low, found = max(0, start + 1 - vocabulary.longest), []
+    codes = np.frombuffer(word[low:stop].encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    value = np.zeros(len(codes) + 1, np.uint64)
+    for size in range(1, min(vocabulary.longest, len(codes)) + 1):
+        value = value[:-1] * _BASE + codes[size - 1:]
+        hashes = value & np.uint64((1 << 59) - 1) | np.uint64(size << 59)
+        place = np.minimum(np.searchsorted(vocabulary.hashes, hashes), len(vocabulary.hashes) - 1)
+        begin, marks = low + np.arange(len(value)), vocabulary.marks[place]
+        at = np.flatnonzero((vocabulary.hashes[place] == hashes) & (begin + size > start) & ((marks == 0) | (begin + marks <= spaces)))
+        found.append(np.stack([begin[at] + size, np.full(len(at), size), place[at]]))
+    found = np.concatenate(found, axis=1)
+    return found[:, np.argsort(found[0], kind="stable")]
+
+
+def _long_path(word: str, vocabulary: Vocabulary, spaces: int) -> bytes:
+    """32-bit ids along the best path of one word of any length; scores are carried from stretch to stretch."""
+    size_at, id_at = np.ones(len(word) + 1, np.int8), np.full(len(word) + 1, -1, np.int32)
+    best = [0.0]  # of the last ends
+    for start in range(0, len(word), STRETCH):
+        stop = min(len(word), start + STRETCH)
+        ends, sizes, place = _edges(word, start, stop, vocabulary, spaces)
+        best, at = best[-vocabulary.longest:], 0
+        cuts = np.searchsorted(ends, np.arange(start + 1, stop + 1), "right").tolist()
+        scores, ids, sizes = vocabulary.scores[place].tolist(), vocabulary.ids[place].tolist(), sizes.tolist()
+        for end, cut in enumerate(cuts, start + 1):
+            top, chosen = best[-1] + vocabulary.missing, -1
+            for edge in range(at, cut):
+                score = best[-sizes[edge]] + scores[edge]
+                if score > top:
+                    top, chosen = score, edge
+            if chosen >= 0:
+                size_at[end], id_at[end] = sizes[chosen], ids[chosen]
+            best.append(top)
+            at = cut
+    path, end = [], len(word)
+    while end:
+        path += [int(id_at[end])] if id_at[end] >= 0 else [vocabulary.bytes[b] for b in reversed(word[end - 1].encode())]
+        end -= int(size_at[end])
+    return np.array(path[::-1], np.int32).tobytes()
+
+
+def best_pieces(words: list[str], vocabulary: Vocabulary, spaces: list[int] | None = None) -> list[bytes]:
     """32-bit ids along the best path of each word.
 
-    A word's first character is the space mark, unless ``opens`` is false for
-    it; a space mark anywhere else belongs to the text and becomes bytes.
+    A word begins with ``spaces`` space marks (one if not given); a space mark
+    anywhere else belongs to the text and becomes bytes.
     """
-    out, opening = [b""] * len(words), np.ones(len(words), bool) if opens is None else np.array(opens, bool)
-    for group in _alike(words):
+    out, opening = [b""] * len(words), np.ones(len(words), int) if spaces is None else np.array(spaces, int)
+    lengths = np.fromiter(map(len, words), int, len(words))
+    for i in np.flatnonzero(lengths > WORD).tolist():
+        out[i] = _long_path(words[i], vocabulary, int(opening[i]))
+    short = np.flatnonzero(lengths <= WORD)
+    for group in _alike([words[i] for i in short]):
+        group = short[group]
         some = [words[i] for i in group]
         shape = len(some[0]) + 1, len(some)
         best, size_at, id_at = np.zeros(shape), np.ones(shape, np.int8), np.full(shape, -1, np.int32)
         for end, size, rows, place in _pieces(some, vocabulary.hashes, vocabulary.longest):
             if size == 1:
                 best[end] = best[end - 1] + vocabulary.missing
-            fits = ~vocabulary.starts[place] | (opening[group[rows]] if end == size else False)
+            marks = vocabulary.marks[place]
+            fits = (marks == 0) | (end - size + marks <= opening[group[rows]])
             rows, place = rows[fits], place[fits]
             score = best[end - size, rows] + vocabulary.scores[place]
             better = score > best[end, rows]
@@ -97,11 +151,11 @@ class _Encoder:
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > CACHED:
             self.known = {}
-        split = [text.split(" ") if text else () for text in texts]
+        # Each word without the first space before it; most texts have no run of spaces.
+        split = [() if not text else [w[1:] for w in re.findall(" +[^ ]*", " " + text)] if text[0] == " " or "  " in text else text.split(" ") for text in texts]
         fresh = list(set().union(*split) - self.known.keys())
-        stretches = [[(SPACE + w)[at:at + WORD] for at in range(0, len(w) + 1, WORD)] for w in fresh]
-        ids = iter(best_pieces([s for x in stretches for s in x], self.vocabulary, [not i for x in stretches for i in range(len(x))]))
-        self.known.update((w, next(ids) if len(x) == 1 else b"".join([next(ids) for _ in x])) for w, x in zip(fresh, stretches))
+        spaces = [len(w) - len(w.lstrip(" ")) for w in fresh]
+        self.known.update(zip(fresh, best_pieces([SPACE * (n + 1) + w[n:] for w, n in zip(fresh, spaces)], self.vocabulary, [n + 1 for n in spaces])))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -4,7 +4,7 @@ import os
 
 import numpy as np
 
-from callgrid.llm.subwords import SPACE, Vocabulary, best_pieces, decode, encode
+from callgrid.llm.subwords import SPACE, Vocabulary, _Encoder, best_pieces, decode, encode
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -28,3 +28,17 @@ def test_round_trip_of_odd_texts(spark):
     back = decode(encode(docs, MODEL), MODEL)
     assert {r.doc_id: r.text for r in back.collect()} == {i: t or "" for i, t in enumerate(texts)}
     assert decode(encode(docs.limit(0), MODEL), MODEL).count() == 0
+
+
+def test_runs_of_spaces_and_long_words_take_the_best_path(monkeypatch):
+    vocabulary = Vocabulary(MODEL)
+    scores = {vocabulary.pieces[i]: s for i, s in zip(vocabulary.ids, vocabulary.scores)}
+    encoder = _Encoder(vocabulary)
+    pieces = lambda text: [vocabulary.pieces[i] for i in np.frombuffer(encoder([text])[0], np.int32)]
+    assert pieces("a" + " " * 8 + "return")[:2] == ["▁a", SPACE * 8]
+    monkeypatch.setattr("callgrid.llm.subwords.STRETCH", 50)
+    for text in ("a" + " " * 8 + "return", "  if x:", " " * 90 + "end ", "internationalorganization" * 9):
+        marked, best = SPACE + text.replace(" ", SPACE), [0.0]
+        for end in range(1, len(marked) + 1):
+            best.append(max(best[n] + scores[marked[n:end]] for n in range(end) if marked[n:end] in scores))
+        assert "".join(pieces(text)) == marked and abs(sum(scores[p] for p in pieces(text)) - best[-1]) < 1e-9
