@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from callgrid.llm.best_rows import bounded_blocks
 from callgrid.llm.staging import small_batches, staged
 
 #: Everything in ASCII but letters and digits parts terms; capitals count as small letters.
@@ -170,12 +171,11 @@ def ranked_search(docs: DataFrame, queries: DataFrame, keep: int = 10, id_column
     """
     spark = docs.sparkSession
     asked = queries.select(queries[query_id].alias("item_id"), queries[query_text].cast("string").alias("text"))
-    blocks = (asked.agg(F.sum(F.length("text"))).first()[0] or 0) // QUERY_TEXT + 1
     numbered = StructType([StructField("query", LongType()), StructField("item_id", asked.schema["item_id"].dataType)])
     found = []
-    for block in range(blocks):
+    for block in bounded_blocks(asked, "item_id", F.length("text"), QUERY_TEXT):
         words = defaultdict(set)
-        for r in asked.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect():
+        for r in block.collect():
             words[r.item_id].update(terms((r.text or "").encode()))
         names = spark.createDataFrame(list(enumerate(words)), numbered)
         found.append(_search(docs, list(words.values()), keep, id_column, text).join(F.broadcast(names), "query"))
