@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 
 from callgrid.llm.nearest_vectors import embedding_neighbours, lists_to_probe, nearest_neighbours, random_rotation, scan
 
@@ -41,10 +42,28 @@ def test_lengths_are_searched_apart(spark):
 
 def test_small_lists_lead_to_further_ones():
     nearness = np.array([[0.9, 0.5, 0.1], [0.1, 0.5, 0.9]])
-    query, one = lists_to_probe(nearness, np.array([3, 18, 500]), 1, 21)
-    assert list(zip(query.tolist(), one.tolist())) == [(0, 0), (0, 1), (1, 2)]
+    assert lists_to_probe(nearness, np.array([3, 18, 500]), 1, 21).tolist() == [[True, True, False], [False, False, True]]
 
 
-def test_scan_keeps_enough_candidates():
-    vectors = np.random.default_rng(1).normal(size=(21, 64))
-    assert all(len(found) == 21 for found in scan(np.tile(vectors, (50, 1)), vectors, random_rotation(64), 21))
+def test_scan_keeps_what_reaches_the_bound():
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(3000, 64))
+    exact = vectors[:200] @ vectors.T
+    least = np.sort(exact, axis=1)[:, -20]
+    turned = (vectors @ random_rotation(64)).astype(np.float32)
+    found = np.zeros(exact.shape, bool)
+    found[scan(turned[:200], turned, least)] = True
+    wanted = exact >= least[:, None]
+    assert found[wanted].mean() > 0.99 and not found[~wanted & (exact < least[:, None] - 0.01)].any()
+
+
+def test_lists_on_clustered_vectors_with_copies(spark):
+    """Enough rows for lists, a third of them copies of one vector."""
+    rng = np.random.default_rng(2)
+    vectors = (rng.normal(size=(30, 16))[rng.integers(0, 30, 12_000)] + rng.normal(size=(12_000, 16)) / 3).round(2)
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(12_000), "embedding": vectors.tolist()})).repartition(6)
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 0")).toPandas()
+    assert len(found) == 120 * 20
+    hits = [len({i for i, _ in brute(np.arange(12_000), vectors, query)} & set(rows.vec_id)) / 20 for query, rows in found.groupby("query_id")]
+    assert np.mean(hits) >= 0.9
