@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, Str
 from callgrid.functions.dates import COMPACT, ISO, parse_date_any, yyyymmdd
 from callgrid.functions.numbers import decimal_comma_number
 from callgrid.operators import profiling, quality
-from callgrid.session import fresh_location
+from callgrid.sinks.catalog import fresh_database
 from callgrid.sinks.conform import conform
 from callgrid.sinks.writers import staged_replace
 from callgrid.sources.tables import Tables
@@ -61,12 +61,12 @@ def numeric_autodetect(spark: SparkSession, folder: str, table: str = "forecast_
                        rule: str = "c", target: str | None = None) -> DataFrame:
     """Which text columns hold numbers under detection rule a, b or c.
 
-    The table with those columns as double is written to ``target`` (a new
-    folder below the shared folder by default).
+    The table with those columns as double is written to the table ``target``
+    (in a new database by default).
     """
     rows = Tables(spark, folder)[table]
     report = _decided(profiling.numeric_detection(rows, rule))
-    staged_replace(profiling.apply_numeric_detection(rows, report, rule), target or fresh_location(spark, f"{table}-numeric"))
+    staged_replace(profiling.apply_numeric_detection(rows, report, rule), target or f"{fresh_database(spark, 'numeric')}.{table}")
     return report
 
 
@@ -84,12 +84,12 @@ def all_or_nothing_cast(spark: SparkSession, folder: str, table: str = "forecast
                         columns: list[str] | None = None, target: str | None = None) -> DataFrame:
     """Per named column: failed conversions and whether the column converts.
 
-    The table with the converted columns as double is written to ``target`` (a
-    new folder below the shared folder by default).
+    The table with the converted columns as double is written to the table
+    ``target`` (in a new database by default).
     """
     rows = Tables(spark, folder)[table]
     report = _decided(profiling.all_or_nothing(rows, columns or FORECAST_MEASURES))
-    staged_replace(profiling.apply_all_or_nothing(rows, report), target or fresh_location(spark, f"{table}-cast"))
+    staged_replace(profiling.apply_all_or_nothing(rows, report), target or f"{fresh_database(spark, 'cast')}.{table}")
     return report
 
 

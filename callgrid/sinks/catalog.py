@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callgrid.session import fresh_location
 from callgrid.sinks.conform import conform
 
 
@@ -25,6 +26,19 @@ def require_table(spark: SparkSession, name: str) -> None:
         raise MissingTable(f"target table {name} does not exist")
 
 
+def table_details(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalogue knows about a table: ``Provider``, ``Location``, ``Storage Properties`` and so on."""
+    return {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
+
+def fresh_database(spark: SparkSession, name: str) -> str:
+    """A new database for one run's tables, kept below the shared folder."""
+    place = fresh_location(spark, name)
+    database = place.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{place}'")
+    return database
+
+
 def target_layout(spark: SparkSession, name: str) -> tuple[StructType, list[str]]:
     """(schema in insert order, partition column names) of a catalogue table."""
     parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
@@ -55,7 +69,7 @@ def _replace_delivered_partitions(df: DataFrame, name: str, parts: list[str]) ->
     """Write to the table's location, since ``insertInto`` takes the overwrite
     mode from the session only, which parallel loads share."""
     spark = df.sparkSession
-    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    details = table_details(spark, name)
     (df.write.format(details["Provider"]).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).save(details["Location"]))
     spark.catalog.recoverPartitions(name)

@@ -1,10 +1,11 @@
 """Table writes that never leave a target half-replaced or emptied by mistake.
 
-Targets are Parquet folders on the shared file system. Each load writes its rows
-to a folder of their own and then publishes a small version file that names the
-folders of the table, so readers see all of a load or nothing of it. An empty
-input never replaces a target; partition replacement uses dynamic partition
-overwrite so untouched partitions stay as they are.
+Targets are catalogue tables over Parquet folders. A load writes its rows aside
+and then makes them visible in one step: a replacement switches the table's
+location to its new folder, an addition renames its folder into the table's.
+Whoever reads the table by name therefore sees all of a load or nothing of it.
+An empty input never replaces a target; partition replacement uses dynamic
+partition overwrite so untouched partitions stay as they are.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Folder of a table's version files, and what the names of its row folders begin with.
-VERSIONS, BATCH = "_versions", "batch-"
+from callgrid.sinks.catalog import table_details
+from callgrid.sinks.conform import conform
+
+#: Lets a table read the folders that additions put into its own.
+NESTED = "recursiveFileLookup"
 
 
 class LoadFailures(RuntimeError):
@@ -39,42 +43,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _newest_version(spark: SparkSession, target: str) -> tuple[int, list[str]]:
-    """Number of a table's newest version and its folders, relative to ``target``.
-
-    A Parquet folder written by other means is version 0, made of itself.
-    """
-    fs, root = _fs(spark, target)
-    _, versions = _fs(spark, f"{target}/{VERSIONS}")
-    if not fs.exists(root):
-        return 0, []
-    names = [f.getPath().getName() for f in fs.listStatus(versions)] if fs.exists(versions) else []
-    number = max((int(n) for n in names if n.isdigit()), default=0)
-    if not number:
-        own = [f.getPath().getName() for f in fs.listStatus(root)]
-        return 0, ["."] if any(not n.startswith(("_", ".", BATCH)) for n in own) else []
-    stream = fs.open(_fs(spark, f"{target}/{VERSIONS}/{number}")[1])
-    try:
-        return number, spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
-    finally:
-        stream.close()
-
-
-def _publish(spark: SparkSession, target: str, number: int, folders: list[str]) -> None:
-    """Make ``folders`` version ``number`` of the table with one rename."""
-    fs, draft = _fs(spark, f"{target}/{VERSIONS}/.draft-{uuid.uuid4().hex[:12]}")
-    _, version = _fs(spark, f"{target}/{VERSIONS}/{number}")
-    stream = fs.create(draft)
-    stream.write(bytearray("\n".join(folders).encode()))
-    stream.close()
-    if fs.exists(version) or not fs.rename(draft, version):
-        raise OSError(f"another load has published version {number} of {target}")
-
-
-def current_rows(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of the newest version of a table that ``staged_replace`` writes."""
-    target = target.rstrip("/")
-    return spark.read.parquet(*[target if f == "." else f"{target}/{f}" for f in _newest_version(spark, target)[1]])
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a folder's outermost partition column in ascending order, from the folder names alone."""
+    fs, p = _fs(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(n.partition("=")[2] for n in names if n.startswith(f"{column}="))
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
@@ -86,56 +59,109 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", files: int | None = None,
                 partition_by: list[str] | None = None) -> None:
-    """Plain Parquet write; ``files`` sets the output file count (coalesce)."""
+    """Plain Parquet write. ``files`` sets the number of output files; the work
+    before the write keeps its own number of tasks."""
     if files is not None:
         if not isinstance(files, int) or files < 1:
             raise ValueError("files must be a positive int")
-        df = df.coalesce(files)
+        df = df.repartition(files)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def staged_replace(df: DataFrame, target: str, mode: str = "overwrite", files: int | None = None,
+def versions_folder(spark: SparkSession, name: str) -> str:
+    """Where the versions of a catalogue table lie: beside the other tables of its database."""
+    *database, table = name.split(".")
+    place = spark.catalog.getDatabase(database[-1] if database else spark.catalog.currentDatabase()).locationUri
+    return f"{place.rstrip('/')}/{table}-versions"
+
+
+def _shaped(df: DataFrame, name: str) -> DataFrame:
+    """``df`` in the columns and types of the existing table ``name``."""
+    target = df.sparkSession.table(name).schema
+    same = [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in target]
+    return df if same else conform(df, target)
+
+
+def _switch(spark: SparkSession, name: str, folder: str, schema) -> None:
+    """Make ``folder`` the table's rows; one change in the catalogue."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    else:
+        spark.catalog.createTable(name, path=folder, source="parquet", schema=schema, **{NESTED: "true"})
+
+
+def _add(spark: SparkSession, name: str, folder: str) -> None:
+    """Move ``folder``, which lies hidden in the table's location, into sight; one rename."""
+    place, hidden = folder.rsplit("/", 1)
+    fs, source = _fs(spark, folder)
+    _, target = _fs(spark, f"{place}/{hidden.lstrip('_')}")
+    if not fs.rename(source, target):
+        raise OSError(f"could not add {folder} to {name}")
+    spark.catalog.refreshTable(name)
+    if table_details(spark, name)["Location"].rstrip("/") != place:
+        raise OSError(f"{name} was replaced while rows were added to it; they are in {target} and not in the table")
+
+
+def staged_replace(df: DataFrame, name: str, mode: str = "overwrite", files: int | None = None,
                    keep_when_empty: bool = True) -> str:
-    """Replace (``overwrite``) or extend (``append``) the Parquet table at ``target``.
-
-    The new rows are written to a new folder inside the target. One rename
-    then publishes a version made of that folder alone, or of the earlier
-    folders and that one. Until then, and after a failure at any point,
-    ``current_rows`` gives the old rows. Folders of earlier versions stay for
-    readers that still use them. An empty input leaves the target untouched
-    unless ``keep_when_empty`` is false in overwrite mode. If two loads run at
-    once, the later one to publish fails. Returns ``'written'`` or
-    ``'skipped-empty'``.
+    """Replace (``overwrite``) or extend (``append``) the unpartitioned catalogue table ``name``.
+
+    The rows are written aside first and then published in one step; until
+    then, and after a failure at any point, the table has its old rows. A table
+    that doesn't exist is created. An existing one keeps its columns and types,
+    to which the rows are conformed. An empty input leaves the table untouched
+    unless ``keep_when_empty`` is false in overwrite mode.
+
+    Both modes write only the new rows. Earlier versions stay for readers that
+    still use them; ``older_versions`` lists them. Additions at the same time
+    all stay; of replacements at the same time, the last one does. Returns
+    ``'written'`` or ``'skipped-empty'``.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    spark, target = df.sparkSession, target.rstrip("/")
-    number, folders = _newest_version(spark, target)
-    batch = f"{BATCH}{uuid.uuid4().hex[:12]}"
+    spark, exists = df.sparkSession, df.sparkSession.catalog.tableExists(name)
+    append = mode == "append" and exists
+    place = versions_folder(spark, name)
+    if exists:
+        details = table_details(spark, name)
+        if details["Provider"].lower() != "parquet" or any(c.isPartition for c in spark.catalog.listColumns(name)):
+            raise ValueError(f"{name} is partitioned or not a Parquet table; load it with insert_into_table")
+        if f"{NESTED}=true" not in details.get("Storage Properties", ""):
+            spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('{NESTED}' = 'true')")
+        df = _shaped(df, name)
+        place = details["Location"].rstrip("/") if append else place
+    # A leading underscore hides a folder from readers of the one around it.
+    folder = f"{place}/{'_' if append else ''}load-{uuid.uuid4().hex[:12]}"
     try:
-        write_table(df, f"{target}/{batch}", "errorifexists", files)
-        empty = (keep_when_empty or mode == "append") and spark.read.parquet(f"{target}/{batch}").isEmpty()
+        write_table(df, folder, "errorifexists", files)
+        if (keep_when_empty or append) and spark.read.schema(df.schema).parquet(folder).isEmpty():
+            _remove_own(spark, folder)
+            return "skipped-empty"
+        _add(spark, name, folder) if append else _switch(spark, name, folder, df.schema)
     except Exception:
-        _remove_own(spark, f"{target}/{batch}")
+        _remove_own(spark, folder)
         raise
-    if empty:
-        _remove_own(spark, f"{target}/{batch}")
-        return "skipped-empty"
-    _publish(spark, target, number + 1, [*folders, batch] if mode == "append" else [batch])
     return "written"
 
 
-def load_conformed(df: DataFrame, target: str, schema, date_formats: dict | None = None,
+def older_versions(spark: SparkSession, name: str) -> DataFrame:
+    """(path, modified) of the replaced versions of a table, which nothing but readers that began earlier still needs."""
+    fs, place = _fs(spark, versions_folder(spark, name))
+    current = table_details(spark, name)["Location"].rstrip("/")
+    found = [(f.getPath().toString(), f.getModificationTime()) for f in fs.listStatus(place)] if fs.exists(place) else []
+    rows = [x for x in found if x[0].rstrip("/") != current]
+    return spark.createDataFrame(rows, "path string, at long").select("path", F.timestamp_millis("at").alias("modified"))
+
+
+def load_conformed(df: DataFrame, name: str, schema, date_formats: dict | None = None,
                    mode: str = "overwrite") -> str:
     """Conform ``df`` to ``schema`` (failing on a missing column), then
-    replace or extend ``target`` through ``staged_replace``; an empty input
-    never replaces the target."""
-    from callgrid.sinks.conform import conform
-
-    return staged_replace(conform(df, schema, date_formats), target, mode)
+    replace or extend the table ``name`` through ``staged_replace``; an empty
+    input never replaces it."""
+    return staged_replace(conform(df, schema, date_formats), name, mode)
 
 
 def replace_partitions(df: DataFrame, target: str, partition_col: str) -> str:

@@ -9,7 +9,7 @@ from callgrid.operators.ranks import counted_values, rank_within
 from callgrid.plans import checks, history
 from callgrid.plans.hierarchy_audit import validity_audit
 from callgrid.plans.surveys import survey_scores
-from callgrid.sinks import current_rows
+from callgrid.sinks import fresh_database
 from callgrid.stats import tests as st
 from callgrid.streaming.queue_board import read_board, start_queue_board
 
@@ -98,14 +98,15 @@ def test_survey_figures_without_answers_are_null(spark):
     assert (got["x"].nps, got["x"].fcr, got["x"].ies, got["x"].totalencuestas) == (None, None, None, 1)
 
 
-def test_conversions_are_written(spark, sf0001, scratch):
-    report = checks.numeric_autodetect(spark, sf0001, target=f"{scratch}/detected")
+def test_conversions_are_written(spark, sf0001):
+    database = fresh_database(spark, "conversions")
+    report = checks.numeric_autodetect(spark, sf0001, target=f"{database}.detected")
     converted = {r.column_name for r in report.collect() if r.converted}
-    written = current_rows(spark, f"{scratch}/detected")
+    written = spark.table(f"{database}.detected")
     assert converted and {f.name for f in written.schema if f.dataType.simpleString() == "double"} == converted
-    report = checks.all_or_nothing_cast(spark, sf0001, columns=["process_date", "date"], target=f"{scratch}/cast")
+    report = checks.all_or_nothing_cast(spark, sf0001, columns=["process_date", "date"], target=f"{database}.cast_texts")
     assert {r.column_name: r.converted for r in report.collect()} == {"process_date": False, "date": True}
-    assert dict(current_rows(spark, f"{scratch}/cast").dtypes)["date"] == "double"
+    assert dict(spark.table(f"{database}.cast_texts").dtypes)["date"] == "double"
 
 
 def test_history_keeps_control_figures(spark, sf0001, scratch):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from callgrid.plans import history
-from callgrid.sinks import MissingColumn, conform, current_rows, staged_replace
+from callgrid.sinks import MissingColumn, conform, fresh_database, older_versions, staged_replace
 from callgrid.sinks.writers import LoadFailures, load_all, replace_partitions
 
 D = dt.date
@@ -16,6 +16,16 @@ TARGET = StructType([StructField("d", DateType()), StructField("amount", DoubleT
                      StructField("n", IntegerType()), StructField("name", StringType())])
 
 
+@pytest.fixture()
+def target(spark):
+    """Name of a table that doesn't exist yet."""
+    return f"{fresh_database(spark, 'loads')}.target"
+
+
+def values(spark, name):
+    return sorted(r[0] for r in spark.table(name).collect())
+
+
 def test_conform_casts_orders_and_drops(spark):
     df = spark.createDataFrame([("x", "$1,500.50", "20240102", "7", "extra"), ("y", "--3", "bad", "z", "e")],
                                "`src.NAME` string, Amount string, D string, n string, other string")
@@ -28,30 +38,26 @@ def test_conform_casts_orders_and_drops(spark):
         conform(df.drop("n"), TARGET)
 
 
-def test_staged_replace_overwrite_append_and_empty(spark, scratch):
-    target = os.path.join(scratch, "t")
-    old = spark.createDataFrame([(1,), (2,)], "v int")
+def test_staged_replace_overwrite_append_and_empty(spark, target):
+    old, new = (spark.createDataFrame([(x,) for x in rows], "v int") for rows in ((1, 2), (3, 3)))
     staged_replace(old, target)
-    new = spark.createDataFrame([(3,), (3,)], "v int")
     staged_replace(new, target, "overwrite")
-    assert sorted(r.v for r in current_rows(spark, target).collect()) == [3, 3]
+    assert values(spark, target) == [3, 3]
     staged_replace(old, target, "append")
-    assert sorted(r.v for r in current_rows(spark, target).collect()) == [1, 2, 3, 3]
-    assert staged_replace(new.limit(0), target, "overwrite") == "skipped-empty"
-    assert sorted(r.v for r in current_rows(spark, target).collect()) == [1, 2, 3, 3]
-    leftovers = [n for n in os.listdir(scratch) if n != "t"]
-    assert leftovers == []
+    assert values(spark, target) == [1, 2, 3, 3]
+    assert staged_replace(new.limit(0), target, "overwrite") == staged_replace(new.limit(0), target, "append") == "skipped-empty"
+    assert values(spark, target) == [1, 2, 3, 3]
+    assert older_versions(spark, target).count() == 1
 
 
-def test_staged_replace_failure_keeps_target(spark, scratch):
-    target = os.path.join(scratch, "t")
+def test_staged_replace_failure_keeps_target(spark, target):
     staged_replace(spark.createDataFrame([(1,)], "v int"), target)
     bad = spark.createDataFrame([("x",)], "s string").select(
-        F.when(F.col("s") == "x", F.raise_error(F.lit("broken input"))).alias("v"))
-    with pytest.raises(Exception):
-        staged_replace(bad, target)
-    assert [r.v for r in current_rows(spark, target).collect()] == [1]
-    assert os.listdir(scratch) == ["t"]
+        F.when(F.col("s") == "x", F.raise_error(F.lit("broken input"))).cast("int").alias("v"))
+    for mode in ("overwrite", "append"):
+        with pytest.raises(Exception):
+            staged_replace(bad, target, mode)
+        assert values(spark, target) == [1] and older_versions(spark, target).count() == 0
 
 
 def test_replace_partitions_leaves_other_months(spark, scratch):
@@ -122,16 +128,26 @@ def test_backfill_missing_modes(spark, scratch):
     assert spark.read.parquet(path).filter("partition_month = '2024-01'").count() == 3
 
 
-def test_load_conformed_guards(spark, scratch):
+def test_latest_date_reads_only_the_newest_month(spark, scratch):
+    for month, day in (("2024-01", 31), ("2024-02", 10)):
+        spark.createDataFrame([(D(2024, int(month[-1]), day),)], "fecha date").write.parquet(f"{scratch}/h/partition_month={month}")
+    assert history.history_latest(spark, f"{scratch}/h") == D(2024, 2, 10)
+    # Files of an older month are not opened: this one, made up for the test, isn't even Parquet.
+    with open(f"{scratch}/h/partition_month=2024-01/part-broken.parquet", "w") as f:
+        f.write("no rows here")
+    assert history.history_latest(spark, f"{scratch}/h") == D(2024, 2, 10)
+    assert history.history_latest(spark, f"{scratch}/none") is None
+
+
+def test_load_conformed_guards(spark, target):
     from callgrid.sinks import load_conformed
-    target = os.path.join(scratch, "f")
     src = spark.createDataFrame([("20240102", "1,024.5", "3", "a")], "D string, amount string, n string, name string")
     assert load_conformed(src, target, TARGET, {"d": "yyyyMMdd"}) == "written"
     assert load_conformed(src.limit(0), target, TARGET, {"d": "yyyyMMdd"}) == "skipped-empty"
-    assert [tuple(r) for r in current_rows(spark, target).collect()] == [(D(2024, 1, 2), 1024.5, 3, "a")]
+    assert [tuple(r) for r in spark.table(target).collect()] == [(D(2024, 1, 2), 1024.5, 3, "a")]
     with pytest.raises(MissingColumn):
         load_conformed(src.drop("name"), target, TARGET)
-    assert current_rows(spark, target).count() == 1
+    assert spark.table(target).count() == 1
 
 
 def test_catalogue_table_loads(spark):
@@ -161,44 +177,60 @@ def test_catalogue_table_loads(spark):
     assert spark.table("stamped_copy").count() == 1
 
 
-def test_an_empty_result_replaces_the_table_where_asked(spark, scratch):
-    from callgrid.sinks.writers import staged_replace
-
-    target = f"{scratch}/table"
+def test_an_empty_result_replaces_the_table_where_asked(spark, target):
     staged_replace(spark.range(5), target)
-    assert staged_replace(spark.range(0), target) == "skipped-empty" and current_rows(spark, target).count() == 5
+    assert staged_replace(spark.range(0), target) == "skipped-empty" and spark.table(target).count() == 5
     staged_replace(spark.range(0), target, keep_when_empty=False)
-    assert current_rows(spark, target).count() == 0
+    assert spark.table(target).count() == 0
 
 
 @pytest.mark.parametrize("mode", ["overwrite", "append"])
-def test_readers_keep_the_old_rows_until_a_load_is_published(spark, scratch, monkeypatch, mode):
+def test_readers_keep_the_old_rows_until_a_load_is_published(spark, target, monkeypatch, mode):
     from callgrid.sinks import writers
 
-    target = f"{scratch}/table"
-    spark.range(3).write.parquet(target)  # a plain folder is taken over as it is
-    before = current_rows(spark, target)
+    spark.range(3).write.saveAsTable(target)  # a table made by other means is taken over as it is
+    before = spark.table(target)
 
     def lost(*args):
         raise OSError("connection lost")
 
     with monkeypatch.context() as broken:
-        broken.setattr(writers, "_publish", lost)
+        broken.setattr(writers, "_switch" if mode == "overwrite" else "_add", lost)
         with pytest.raises(OSError):
             staged_replace(spark.range(10, 12), target, mode)
-    assert sorted(r.id for r in current_rows(spark, target).collect()) == [0, 1, 2]
+    assert values(spark, target) == [0, 1, 2]
     staged_replace(spark.range(10, 12), target, mode)
-    assert sorted(r.id for r in current_rows(spark, target).collect()) == [0, 1, 2] * (mode == "append") + [10, 11]
-    staged_replace(current_rows(spark, target), target, "append")
-    assert current_rows(spark, target).count() == 2 * (2 + 3 * (mode == "append"))
+    assert values(spark, target) == [0, 1, 2] * (mode == "append") + [10, 11]
+    staged_replace(spark.table(target), target, "append")
+    assert spark.table(target).count() == 2 * (2 + 3 * (mode == "append"))
     assert before.count() == 3  # a reader that began earlier is not disturbed
 
 
-def test_loads_at_once_never_lose_rows(spark, scratch):
+def test_loads_at_once_never_lose_rows_silently(spark, target):
     from callgrid.sinks import writers
 
-    target = f"{scratch}/table"
     staged_replace(spark.range(3), target)
-    with pytest.raises(OSError):
-        writers._publish(spark, target, 1, ["batch-other"])
-    assert current_rows(spark, target).count() == 3
+    early = writers.table_details(spark, target)["Location"]
+    staged_replace(spark.range(4), target, "append")
+    assert spark.table(target).count() == 7
+    spark.range(5).write.parquet(f"{early}/_load-late")
+    staged_replace(spark.range(2), target)
+    with pytest.raises(OSError, match="was replaced"):
+        writers._add(spark, target, f"{early}/_load-late")
+    assert spark.table(target).count() == 2
+
+
+def test_existing_columns_and_partitioned_tables(spark, target):
+    staged_replace(spark.createDataFrame([(1.0, "a")], "v double, t string"), target)
+    staged_replace(spark.createDataFrame([("b", "1,000")], "T string, V string"), target, "append")
+    assert sorted(map(tuple, spark.table(target).collect())) == [(1.0, "a"), (1000.0, "b")]
+    spark.range(3).selectExpr("id", "id % 2 AS part").write.partitionBy("part").saveAsTable(f"{target}_parts")
+    with pytest.raises(ValueError):
+        staged_replace(spark.range(3), f"{target}_parts")
+
+
+def test_number_of_files(spark, scratch):
+    from callgrid.sinks import write_table
+
+    write_table(spark.range(1000).repartition(20), f"{scratch}/t", files=3)
+    assert len([x for x in os.listdir(f"{scratch}/t") if x.startswith("part-")]) == 3
