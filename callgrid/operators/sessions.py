@@ -106,11 +106,13 @@ def segments(logs: DataFrame) -> DataFrame:
     timestamp); the running count over those distinct timestamps is a
     distributed running total (range partitions plus offsets, so one session
     never needs one task) and is joined back to the rows. Rows before the
-    first marker and rows without timestamp are dropped.
+    first marker and rows without timestamp are dropped, so sessions without
+    any marker are left out before anything is ordered.
     """
     marker = _is("pop") & _contains(F.col("comments"), PUSH_CODE)
     # Markers without a timestamp sort first, so they count for every row.
     per_ts = logs.groupBy("idsesion", "timestamp").agg(F.count_if(marker).alias("m"))
+    per_ts = per_ts.join(logs.filter(marker).select("idsesion").distinct(), "idsesion", "left_semi")
     timed = logs.filter(F.col("timestamp").isNotNull())
     running = running_total(per_ts, ["idsesion"], "timestamp", "m").select(
         "idsesion", "timestamp", F.col("running").alias("segment_id"))

@@ -1,26 +1,30 @@
 """The daily dialer run.
 
 Gate the inputs, restrict the catalogue and hierarchy to their newest
-snapshot, build the five dialer outputs, overwrite their tables (each through
-one published version each), fail at the end naming every output that was not written,
+snapshot, sum the agents' time once for all outputs, build the five dialer
+outputs, overwrite their tables (each in one step), fail at the end naming every output that was not written,
 and report control figures per output.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgrid.operators.ledger import StepLedger
 from callgrid.operators.sizing import row_bound
 from callgrid.plans.adherence import adherence_table
+from callgrid.plans.agent_time import agent_time
 from callgrid.plans.forecast import forecast_table
 from callgrid.plans.hierarchy import HierarchyDims
 from callgrid.plans.inbound import inbound_calls
 from callgrid.plans.outbound import outbound_contacts_table
 from callgrid.plans.staff import staff_table
 from callgrid.session import fresh_location
-from callgrid.sinks.writers import LoadFailures, count_rows, current_rows, load_all, rows_from, staged_replace
+from callgrid.sinks.catalog import fresh_database
+from callgrid.sinks.writers import LoadFailures, count_rows, load_all, rows_from, staged_replace
 from callgrid.sources.tables import DIALER_INPUTS, Tables, input_gate, newest_snapshot, require_inputs
 
 # Report name, table name and the date column the control figures filter on.
@@ -44,12 +48,20 @@ def build_outputs(t: Tables, persist_dims: bool = False,
     catalogue = t["dialer_catalog"]
     cat_bound = row_bound(catalogue)
     newest_catalogue = newest_snapshot(catalogue)
+
+    @cache
+    def agents() -> DataFrame:
+        """Agent time per call, written once and read by three outputs."""
+        path = fresh_location(t.spark, "agent-time")
+        agent_time(t["agent_intervals"]).write.parquet(path)
+        return t.spark.read.parquet(path)
+
     builders = {
         "Adherence Summary": lambda: adherence_table(t["adherence_summary"], dims),
-        "Staff": lambda: staff_table(t["agent_activity"], t["agent_intervals"], t["agent_info"], dims),
+        "Staff": lambda: staff_table(t["agent_activity"], agents(), t["agent_info"], dims),
         "Forecast": lambda: forecast_table(t["forecast_periods"], dims),
-        "Inbound": lambda: inbound_calls(t["acd_calls"], t["agent_intervals"], dims),
-        "Outbound": lambda: outbound_contacts_table(t["contact_events"], t["agent_intervals"], newest_catalogue,
+        "Inbound": lambda: inbound_calls(t["acd_calls"], agents(), dims),
+        "Outbound": lambda: outbound_contacts_table(t["contact_events"], agents(), newest_catalogue,
                                                     dims, cat_bound),
     }
     built = {}
@@ -84,9 +96,9 @@ def output_control_counts(spark: SparkSession, folder: str, cut=None) -> DataFra
     return control_counts(outputs, cut)
 
 
-def run_dialer(spark: SparkSession, folder: str, target_root: str, cut=None,
+def run_dialer(spark: SparkSession, folder: str, database: str, cut=None,
                ledger: StepLedger | None = None, parallel: bool = True) -> DataFrame:
-    """Gate, build, overwrite ``<target_root>/<table>`` per output, report.
+    """Gate, build, overwrite ``<database>.<table>`` per output, report.
 
     Control figures are counted on the written tables, so nothing is built
     twice. The five writes are independent jobs and run concurrently unless
@@ -103,11 +115,10 @@ def run_dialer(spark: SparkSession, folder: str, target_root: str, cut=None,
     errors: dict = {}
     outputs, dims = build_outputs(t, persist_dims=True, errors=errors)
     tables = {name: table for name, table, _ in DIALER_OUTPUTS}
-    root = target_root.rstrip("/")
 
     def write(name, df):
         with ledger.step(f"Overwrite {tables[name]}") as s:
-            staged_replace(s.observe(df), f"{root}/{tables[name]}", "overwrite", keep_when_empty=False)
+            staged_replace(s.observe(df), f"{database}.{tables[name]}", "overwrite", keep_when_empty=False)
 
     failure = None
     try:
@@ -118,10 +129,8 @@ def run_dialer(spark: SparkSession, folder: str, target_root: str, cut=None,
         dims.release()
     written = {}
     for name, table in tables.items():
-        path = f"{root}/{table}"
-        if failure is not None and name in failure.failed:
-            continue
-        written[name] = current_rows(spark, path)
+        if failure is None or name not in failure.failed:
+            written[name] = spark.table(f"{database}.{table}")
     report = control_counts(written, cut) if written else None
     if failure is not None:
         failure.report = report
@@ -130,8 +139,8 @@ def run_dialer(spark: SparkSession, folder: str, target_root: str, cut=None,
 
 
 def dialer_daily_run(spark: SparkSession, folder: str, cut=None) -> DataFrame:
-    """The run with its tables written to a new folder below the shared folder."""
-    return run_dialer(spark, folder, fresh_location(spark, "dialer-run"), cut)
+    """The run with its tables written to a new database."""
+    return run_dialer(spark, folder, fresh_database(spark, "dialer_run"), cut)
 
 
 def dialer_run_newest_only(spark: SparkSession, folder: str, cut=None) -> DataFrame:
@@ -151,9 +160,9 @@ def dialer_run_newest_only(spark: SparkSession, folder: str, cut=None) -> DataFr
 
 
 def step_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The step log of one dialer run (tables in a new folder below the shared folder)."""
+    """The step log of one dialer run (tables in a new database)."""
     ledger = StepLedger(spark)
-    run_dialer(spark, folder, fresh_location(spark, "dialer-run"), None, ledger)
+    run_dialer(spark, folder, fresh_database(spark, "dialer_run"), None, ledger)
     return ledger.frame()
 
 

@@ -210,8 +210,12 @@ def _tagged_row_sql(name: str) -> str:
     fields = ", ".join(f"'{n}', {e}" for n, e in shaped.items())
     stop = shaped[spec.stop] if spec.stop else "CAST(NULL AS DATE)"
     key = ", ".join(f"CAST(`{k}` AS STRING)" for k in spec.key)
+    # One field per type, so that comparing the arrays compares the typed columns in order.
+    typed = {"raw": "text", "date": "day", "int": "number", "num": "number"}
+    order = ", ".join("named_struct(" + ", ".join(f"'{f}', CAST({shaped[n] if typed[r] == f else 'NULL'} AS {t})" for f, t in
+                                                  (("text", "STRING"), ("day", "DATE"), ("number", "DOUBLE"))) + ")" for n, r, _ in spec.columns)
     return (f"CASE WHEN {cond} THEN named_struct('dimension', '{name}', 'key', array({key}), "
-            f"'process_date', {snapshot}, 'valid_from', {shaped[spec.start]}, 'valid_to', {stop}, "
+            f"'process_date', {snapshot}, 'columns', array({order}), 'valid_from', {shaped[spec.start]}, 'valid_to', {stop}, "
             f"'record', to_json(named_struct({fields}, 'process_date', {snapshot}))) END")
 
 
@@ -222,13 +226,12 @@ def stacked_dimensions(hierarchy: DataFrame) -> DataFrame:
     One pass over the hierarchy: each row becomes an entry of the dimension
     its kind belongs to, and a single newest-per-(dimension, key) aggregate
     keeps every dimension's rows, instead of ten scans and ten shuffles.
-    Among rows of the newest snapshot with the same key, the one kept is the
-    greatest (interval, record) and may differ from the per-dimension jobs,
-    which break such ties on the typed columns.
+    Among rows of the newest snapshot with the same key, the greatest by its
+    columns in order is kept, as in the jobs for single dimensions.
     """
     entries = "array(" + ", ".join(_tagged_row_sql(n) for n in DIMENSIONS) + ")"
     rows = hierarchy.select(F.explode(F.expr(entries)).alias("e")).filter("e IS NOT NULL").select("e.*")
-    latest = latest_per_key(rows, ["dimension", "key"], ["process_date"],
+    latest = latest_per_key(rows, ["dimension", "key"], ["process_date", "columns"],
                             ["process_date", "valid_from", "valid_to", "record"])
     return latest.select("dimension", "valid_from", "valid_to", "process_date", "record")
 

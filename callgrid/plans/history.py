@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from callgrid.operators.quality import partition_controls
 from callgrid.session import fresh_location
-from callgrid.sinks.writers import path_exists, replace_partitions
+from callgrid.sinks.writers import partition_values, path_exists, replace_partitions
 from callgrid.sources.tables import Tables
 
 PARTITION = "partition_month"
@@ -85,10 +85,16 @@ def ranges_from_pairs(firsts: dict, lasts: dict) -> dict:
 
 
 def history_latest(spark: SparkSession, history_path: str, date_col: str = "fecha") -> dt.date | None:
-    if not path_exists(spark, history_path):
-        return None
-    row = spark.read.parquet(history_path).agg(F.max(date_col).alias("m")).first()
-    return as_date(row.m) if row else None
+    """The history's latest business date.
+
+    Months follow each other, so it lies in the newest partition that holds any
+    date; only that one is read.
+    """
+    for month in reversed(partition_values(spark, history_path, PARTITION)):
+        latest = spark.read.parquet(history_path).filter(F.col(PARTITION) == month).agg(F.max(date_col)).first()[0]
+        if latest is not None:
+            return as_date(latest)
+    return None
 
 
 def load_month(daily: DataFrame, history_path: str, month: str, first, last,

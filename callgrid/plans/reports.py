@@ -1,10 +1,9 @@
 """Agent scorecard: monthly metrics per agent grouped under report headings.
 
-Metrics come from three sources joined on the agent login and month:
-adherence (scheduled vs active time), agent state totals (logged-in time)
-and inbound calls (handle time). Each heading is a struct column, the shape
-of a two-level report header. Survey metrics have no source table here and
-stay NULL. Every numeric metric also gets a high (> 400) / low (< 200) flag.
+Metrics come from four sources joined on the agent login and month:
+adherence (scheduled vs active time), agent state totals (logged-in time),
+inbound calls (handle time) and customer surveys. Each heading is a struct
+column, the shape of a two-level report header. Every numeric metric also gets a high (> 400) / low (< 200) flag.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from callgrid.functions.dates import yyyymmdd
 from callgrid.functions.slots import local_time
 from callgrid.plans.inbound import seconds_between
+from callgrid.plans.surveys import survey_scores
 from callgrid.sources.tables import Tables
 
 HIGH, LOW = 400.0, 200.0
@@ -33,9 +33,13 @@ def flag(value) -> F.Column:
     return F.when(v > HIGH, "high").when(v < LOW, "low")
 
 
-def scorecard(adherence: DataFrame, activity: DataFrame, calls: DataFrame) -> DataFrame:
+def scorecard(adherence: DataFrame, activity: DataFrame, calls: DataFrame, surveys: DataFrame) -> DataFrame:
     """One row per (agent, month) with ``dialer``, ``survey`` and
-    ``attendance`` metric structs, the rating and the flags."""
+    ``attendance`` metric structs, the rating and the flags.
+
+    An agent appears in every month in which any source has rows for them;
+    figures of the other sources are then NULL (attendance: 0).
+    """
     adh = adherence.select(_agent("logonid").alias("agent"), yyyymmdd("date").alias("d"),
                            F.trim("attribute").alias("attribute"), "totalact", "totalsched")
     adh = adh.withColumn("month", F.date_format("d", "yyyy-MM"))
@@ -57,11 +61,14 @@ def scorecard(adherence: DataFrame, activity: DataFrame, calls: DataFrame) -> Da
         _agent("user_id").alias("agent"), F.date_format(local_time("callstartdt"), "yyyy-MM").alias("month"),
         seconds_between(F.col("callstartdt"), F.col("callenddt")).alias("handle"))
     h = cl.groupBy("agent", "month").agg(F.avg("handle").alias("aht"))
-    joined = a.join(c, ["agent", "month"], "full_outer").join(h, ["agent", "month"], "full_outer")
+    s = survey_scores(surveys).withColumnsRenamed({"externalid": "agent", "totalencuestas": "total_encuestas"})
+    joined = a
+    for other in (c, h, s):
+        joined = joined.join(other, ["agent", "month"], "full_outer")
     dialer = F.struct(*[F.col(m).cast("double").alias(m) for m in DIALER_METRICS])
-    survey = F.struct(*[F.lit(None).cast("double").alias(m) for m in SURVEY_METRICS])
+    survey = F.struct(*[F.col(m).cast("double").alias(m) for m in SURVEY_METRICS])
     attendance = F.struct(*[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in ATTENDANCE_METRICS])
-    flags = F.struct(*[flag(F.col(m)).alias(m) for m in (*DIALER_METRICS, *ATTENDANCE_METRICS)])
+    flags = F.struct(*[flag(F.col(m)).alias(m) for m in (*DIALER_METRICS, *SURVEY_METRICS, *ATTENDANCE_METRICS)])
     return joined.select(F.col("agent").alias("agent_id"), "month", dialer.alias("dialer"), survey.alias("survey"),
                          attendance.alias("attendance"), F.col("pct_ad_total").alias("calificacion"),
                          flags.alias("flags"))
@@ -70,4 +77,4 @@ def scorecard(adherence: DataFrame, activity: DataFrame, calls: DataFrame) -> Da
 def agent_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly agent scorecard from the tables in ``folder``."""
     t = Tables(spark, folder)
-    return scorecard(t["adherence_summary"], t["agent_activity"], t["acd_calls"])
+    return scorecard(t["adherence_summary"], t["agent_activity"], t["acd_calls"], t["agent_surveys"])

@@ -2,13 +2,14 @@
 
 Deliveries are text files with a header line. Listing uses Spark's
 ``binaryFile`` source with the content column pruned, so only file metadata
-(path, size, modification time) is read; row counts come from one CSV scan
+(path, size, modification time) is read; row counts come from CSV scans
 grouped by the hidden ``_metadata.file_path`` column.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,37 +54,55 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 def file_manifest(spark: SparkSession, folder: str, expected: list[tuple[str, str]]) -> DataFrame:
     """One row per expected (prefix, format): the newest matching file's path,
-    name, modification time, size in MB, row count and a status."""
-    exp = spark.createDataFrame(expected, "prefix string, format string")
-    files = list_files(spark, folder).withColumn(
-        "ext", F.lower(F.regexp_extract("name", r"\.([A-Za-z0-9]+)$", 1)))
-    matched = exp.join(files, F.col("name").startswith(F.col("prefix")) & (F.col("ext") == F.col("format")),
-                       "left")
-    newest = matched.groupBy("prefix", "format").agg(
-        F.max_by(F.struct("path", "name", "last_modified", "size_in_mb"), "last_modified").alias("f"))
-    newest = newest.select("prefix", "format", "f.path", "f.name", "f.last_modified", "f.size_in_mb")
-    counts = []
+    name, modification time, size in MB, row count and a status.
+
+    A file that can't be read has the status ``Error: <reason>`` and no row
+    count; the others are counted all the same.
+    """
+    exp = spark.createDataFrame(expected, "prefix string, format string").distinct()
+    files = list_files(spark, folder)
+    kind = F.lower(F.regexp_extract("name", r"\.([A-Za-z0-9]+)$", 1))
+    matching = files.join(F.broadcast(exp), F.col("name").startswith(F.col("prefix")) & (kind == F.col("format")), "inner")
+    newest = matching.groupBy("prefix", "format").agg(
+        F.max_by(F.struct("path", "name", "last_modified", "size_in_mb"), F.struct("last_modified", "path")).alias("f"))
+    found = {(r.prefix, r.format): r.f for r in newest.collect()}
+    counted = {}
     for fmt, sep in DELIMITED_FORMATS.items():
-        if not any(f == fmt for _, f in expected) or not _has_files(spark, folder, f"*.{fmt}"):
-            continue
-        rows = (spark.read.option("header", True).option("sep", sep).option("pathGlobFilter", f"*.{fmt}")
-                .option("recursiveFileLookup", True).csv(folder)
-                .select(_plain_path(F.col("_metadata.file_path")).alias("path")))
-        counts.append(rows.groupBy("path").agg(F.count(F.lit(1)).cast("long").alias("rows")))
-    out = newest
-    if counts:
-        allc = counts[0]
-        for c in counts[1:]:
-            allc = allc.unionByName(c)
-        out = out.withColumn("__at", _plain_path(F.col("path"))).join(
-            allc.withColumnRenamed("path", "__at"), "__at", "left").drop("__at")
-    else:
-        out = out.withColumn("rows", F.lit(None).cast("long"))
-    supported = F.col("format").isin(*DELIMITED_FORMATS)
-    status = (F.when(F.col("path").isNull(), NOT_FOUND).when(~supported, UNSUPPORTED).otherwise(OK))
-    return out.select("prefix", "format", "path", "name", "last_modified", "size_in_mb",
-                      F.when(supported & F.col("path").isNotNull(), F.coalesce("rows", F.lit(0))).cast("long")
-                      .alias("rows"), status.alias("status"))
+        counted |= _row_counts(spark, sorted({f.path for (_, x), f in found.items() if x == fmt}), sep)
+    rows = []
+    for prefix, fmt in dict.fromkeys(expected):
+        f = found.get((prefix, fmt))
+        if f is None:
+            rows.append((prefix, fmt, None, None, None, None, None, NOT_FOUND))
+        elif fmt not in DELIMITED_FORMATS:
+            rows.append((prefix, fmt, *f, None, UNSUPPORTED))
+        else:
+            count = counted[f.path]
+            rows.append((prefix, fmt, *f, count if isinstance(count, int) else None, OK if isinstance(count, int) else count))
+    return spark.createDataFrame(rows, "prefix string, format string, path string, name string, last_modified timestamp, "
+                                       "size_in_mb double, rows long, status string")
+
+
+def _row_counts(spark: SparkSession, paths: list[str], sep: str) -> dict[str, int | str]:
+    """Rows of each file, or ``Error: <reason>`` where it can't be read.
+
+    All files are counted by one job. If that fails, each half is counted on
+    its own, so a few broken files among many cost only a few more jobs.
+    """
+    if not paths:
+        return {}
+    try:
+        literal = [re.sub(r"([\\\[\]{}*?])", r"\\\1", p) for p in paths]
+        lines = spark.read.option("header", True).option("sep", sep).csv(literal)
+        counts = lines.groupBy(_plain_path(F.col("_metadata.file_path")).alias("path")).count().collect()
+        names = {r.path: r["count"] for r in counts}
+        plain = spark.createDataFrame([(p,) for p in paths], "path string").select("path", _plain_path(F.col("path")).alias("plain"))
+        return {r.path: names.get(r.plain, 0) for r in plain.collect()}
+    except Exception as exc:
+        if len(paths) == 1:
+            return {paths[0]: f"Error: {str(exc).strip().splitlines()[0][:200]}"}
+        middle = len(paths) // 2
+        return _row_counts(spark, paths[:middle], sep) | _row_counts(spark, paths[middle:], sep)
 
 
 def _plain_path(path):
@@ -92,10 +111,6 @@ def _plain_path(path):
     return F.regexp_replace(decoded, r"^\w+:/*", "/")
 
 
-def _has_files(spark: SparkSession, folder: str, pattern: str) -> bool:
-    return not list_files(spark, folder, pattern).isEmpty()
-
-
 def intake_verdict(manifest: DataFrame) -> DataFrame:
     """``Warning`` when any expected file is missing, unsupported or failed,
     else ``Completed``; with the number of problem files."""

@@ -50,16 +50,15 @@ class Tables:
 
 
 def input_gate(tables: Tables, names=DIALER_INPUTS) -> DataFrame:
-    """One row per distinct name: ``table_name`` and ``present``. Names are
-    compared without regard to case.
+    """One row per distinct name, as first given: ``table_name`` and ``present``.
+    Names are compared without regard to case.
 
     Only the catalogue of files is touched (schemas), no data is scanned.
     """
-    seen: list[str] = []
+    seen: dict[str, str] = {}
     for n in names:
-        if n.lower() not in seen:
-            seen.append(n.lower())
-    rows = [(n, tables.exists(n)) for n in seen]
+        seen.setdefault(n.lower(), n)
+    rows = [(given, tables.exists(given) or tables.exists(name)) for name, given in seen.items()]
     return tables.spark.createDataFrame(rows, "table_name string, present boolean")
 
 

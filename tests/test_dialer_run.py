@@ -6,7 +6,8 @@ import shutil
 import pytest
 
 from callgrid.plans import dialer_run
-from callgrid.sinks.writers import LoadFailures, current_rows
+from callgrid.sinks.catalog import fresh_database
+from callgrid.sinks.writers import LoadFailures
 from callgrid.sources.tables import MissingInputs
 
 
@@ -21,25 +22,25 @@ def _copy_tables(src, dst, skip=()):
                 shutil.copy(path, os.path.join(dst, name))
 
 
-def test_run_writes_five_outputs_and_counts(spark, sf0001, scratch):
-    target = os.path.join(scratch, "out")
+def test_run_writes_five_outputs_and_counts(spark, sf0001):
+    target = fresh_database(spark, "out")
     report = {r.output_name: r.record_count for r in dialer_run.run_dialer(spark, sf0001, target).collect()}
     assert set(report) == {"Adherence Summary", "Staff", "Forecast", "Inbound", "Outbound"}
     counts = dialer_run.output_control_counts(spark, sf0001)
     assert report == {r.output_name: r.record_count for r in counts.collect()}
     for _, table, _ in dialer_run.DIALER_OUTPUTS:
-        assert current_rows(spark, os.path.join(target, table)).count() == report[
+        assert spark.table(f"{target}.{table}").count() == report[
             [n for n, t, _ in dialer_run.DIALER_OUTPUTS if t == table][0]]
 
 
 def test_missing_input_stops_before_writing(spark, sf0001, scratch):
     folder = os.path.join(scratch, "tables")
     _copy_tables(sf0001, folder, skip=("agent_info", "contact_events"))
-    target = os.path.join(scratch, "out")
+    target = fresh_database(spark, "out")
     with pytest.raises(MissingInputs) as err:
         dialer_run.run_dialer(spark, folder, target)
     assert err.value.missing == ["contact_events", "agent_info"]
-    assert not os.path.exists(target)
+    assert spark.catalog.listTables(target) == []
 
 
 def test_failed_output_does_not_stop_the_others(spark, sf0001, scratch):
@@ -47,16 +48,31 @@ def test_failed_output_does_not_stop_the_others(spark, sf0001, scratch):
     _copy_tables(sf0001, folder, skip=("forecast_periods",))
     # A forecast table with the wrong columns: that output cannot be built.
     spark.createDataFrame([(1,)], "wrong int").write.parquet(os.path.join(folder, "forecast_periods.parquet"))
-    target = os.path.join(scratch, "out")
+    target = fresh_database(spark, "out")
     with pytest.raises(LoadFailures) as err:
         dialer_run.run_dialer(spark, folder, target)
     assert list(err.value.failed) == ["Forecast"]
-    written = sorted(os.listdir(target))
+    written = sorted(x.name for x in spark.catalog.listTables(target))
     assert written == ["adherence_daily", "inbound_half_hour", "outbound_contacts", "staff_activity"]
     assert {r.output_name for r in err.value.report.collect()} == {"Adherence Summary", "Staff", "Inbound",
                                                                     "Outbound"}
 
 
+def test_agent_time_per_slot_from_the_sums_per_call(spark, sf0001):
+    from callgrid.plans.agent_time import agent_time
+
+    intervals = spark.read.parquet(os.path.join(sf0001, "agent_intervals.parquet"))
+    direct, shared = (sorted(map(tuple, agent_time(x, with_call=False).collect())) for x in (intervals, agent_time(intervals)))
+    assert direct == shared
+
+
+def test_stacked_outputs_have_the_rows_that_the_control_figures_count(spark, sf0001):
+    for cut in (None, "2026-04-01"):
+        stacked = dialer_run.dialer_run_newest_only(spark, sf0001, cut).groupBy("output_name").count().collect()
+        counts = {r.output_name: r.record_count for r in dialer_run.output_control_counts(spark, sf0001, cut).collect()}
+        assert {r.output_name: r["count"] for r in stacked} == {k: v for k, v in counts.items() if v}
+
+
 def test_dimension_bound_falls_back_to_the_dimension_count(spark, sf0001):
     from callgrid.operators.sizing import BROADCAST_MAX_ROWS
     from callgrid.plans.hierarchy import HierarchyDims, dimension
@@ -71,27 +87,15 @@ def test_dimension_bound_falls_back_to_the_dimension_count(spark, sf0001):
         assert long_history.bound_for(name) == dimension(h, name).count()
 
 
-def test_one_pass_split_keeps_newest_real_rows(spark, data_dir):
+def test_one_pass_split_equals_the_single_dimensions(spark, data_dir):
     from pyspark.sql import functions as F
 
-    from callgrid.plans.hierarchy import _SPARK_READERS, DIMENSIONS, dimension, stacked_dimensions
+    from callgrid.plans.hierarchy import DIMENSIONS, dimension, stacked_dimensions
 
     h = spark.read.parquet(os.path.join(data_dir, "odd", "hierarchy_rows.parquet"))
-    split = stacked_dimensions(h)
-    counts = {r.dimension: r["count"] for r in split.groupBy("dimension").count().collect()}
+    split = {}
+    for r in stacked_dimensions(h).collect():
+        split.setdefault(r.dimension, []).append(r.record)
     for name in DIMENSIONS:
-        assert counts.get(name, 0) == dimension(h, name).count(), name
-    # Every kept record is a row of its dimension as it stood in the newest
-    # snapshot of its key.
-    for name, spec in list(DIMENSIONS.items())[:4]:
-        cols = [n for n, _, _ in spec.columns] + ["process_date"]
-        cond = f"tab = '{spec.tab}'" + (f" AND classification = '{spec.classification}'"
-                                        if spec.classification is not None else "")
-        shaped = h.filter(cond).selectExpr(
-            *[f"{_SPARK_READERS[r].format(c=src)} AS `{n}`" for n, r, src in spec.columns],
-            "try_to_date(process_date, 'yyyy-MM-dd') AS process_date")
-        candidates = {r[0] for r in shaped.select(F.to_json(F.struct(*cols))).collect()}
-        kept = {r.record for r in split.filter(F.col("dimension") == name).collect()}
-        assert kept <= candidates, name
-        newest = {r.process_date for r in dimension(h, name).select("process_date").collect()}
-        assert {r.process_date for r in split.filter(F.col("dimension") == name).collect()} == newest, name
+        single = dimension(h, name)
+        assert sorted(split.get(name, [])) == sorted(r[0] for r in single.select(F.to_json(F.struct(*single.columns))).collect()), name

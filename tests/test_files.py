@@ -30,6 +30,16 @@ def test_manifest_and_verdict(spark, scratch):
     assert ok.verdict == "Completed"
 
 
+def test_an_unreadable_file_gets_an_error_and_the_others_their_rows(spark, scratch):
+    for i in range(5):
+        _write(scratch, f"part{i} [a].txt", "a|b\n" + "1|2\n" * i)
+    _write(scratch, ".part3 [a].txt.crc", "crc\0" + "damaged" * 3)  # a checksum made up for the test, which the file doesn't meet
+    got = {r.prefix: r for r in files.file_manifest(spark, scratch, [(f"part{i}", "txt") for i in range(5)]).collect()}
+    assert {k: r.rows for k, r in got.items()} == {"part0": 0, "part1": 1, "part2": 2, "part3": None, "part4": 4}
+    assert got["part3"].status.startswith("Error: ") and {r.status for k, r in got.items() if k != "part3"} == {"ok"}
+    assert files.intake_verdict(files.file_manifest(spark, scratch, [("part3", "txt")])).first().verdict == "Warning"
+
+
 def test_dated_union_requires_both_prefixes(spark, scratch):
     _write(scratch, "aa_20240101.txt", "k|v\n1|x\n2|y\n")
     _write(scratch, "bb_20240101.txt", "k|v\n3|z\n")
@@ -99,3 +109,10 @@ def test_whole_numbers_beside_gaps_stay_integers(spark):
     pdf = pd.DataFrame({"n": [7, None, 2.5], "name": ["a", None, "c"]})
     typed = files.local_frame(spark, pdf, StructType().add("n", "integer").add("name", "string"))
     assert [tuple(r) for r in typed.collect()] == [(7, "a"), (None, None), (None, "c")]
+
+
+def test_gate_gives_names_as_given(spark, data_dir):
+    from callgrid.sources import Tables, input_gate
+
+    report = input_gate(Tables(spark, f"{data_dir}/sf0.001"), ["ACD_Calls", "acd_calls", "No_Table"])
+    assert sorted(map(tuple, report.collect())) == [("ACD_Calls", True), ("No_Table", False)]

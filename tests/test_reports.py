@@ -28,8 +28,12 @@ def test_scorecard_figures_and_flags(spark):
         ("cd2", T(2024, 2, 10, 15, 0), T(2024, 2, 10, 15, 1)),   # only in the calls
         (None, T(2024, 2, 10, 15, 0), T(2024, 2, 10, 15, 9)),
     ], "user_id string, callstartdt timestamp, callenddt timestamp")
-    rows = {(r.agent_id, r.month): r for r in scorecard(adherence, activity, calls).collect()}
-    assert set(rows) == {("ab1", "2024-01"), ("cd2", "2024-02")}
+    surveys = spark.createDataFrame([
+        (1, " AB1", T(2024, 1, 5, 12, 0), 10, True, True, 5, 4), (2, "ab1", T(2024, 1, 6, 12, 0), 5, False, True, 2, None),
+        (3, "ef3", T(2024, 3, 1, 12, 0), 8, None, None, None, None),   # only in the surveys
+    ], "survey_id long, externalid string, answered_at timestamp, recommend int, first_contact boolean, resolved boolean, satisfaction int, ease int")
+    rows = {(r.agent_id, r.month): r for r in scorecard(adherence, activity, calls, surveys).collect()}
+    assert set(rows) == {("ab1", "2024-01"), ("cd2", "2024-02"), ("ef3", "2024-03")}
 
     ab = rows[("ab1", "2024-01")]
     assert ab.dialer.aht == pytest.approx(450.0)
@@ -39,7 +43,9 @@ def test_scorecard_figures_and_flags(spark):
     assert ab.dialer.pct_ad_total == pytest.approx(100 * 8200 / 14400)
     assert ab.calificacion == pytest.approx(100 * 8200 / 14400)
     assert (ab.attendance.faltas, ab.attendance.retardos) == (1, 1)
-    assert all(v is None for v in ab.survey)
+    assert ab.survey.asDict() == {"nps": 0.0, "fcr": 50.0, "resolucion": 100.0, "rsat": 50.0, "ies": 4.0, "total_encuestas": 2.0,
+                                  "promotor": 1.0, "pasivo": 0.0, "detractor": 1.0}
+    assert rows[("ef3", "2024-03")].survey.pasivo == 1 and all(v is None for v in rows[("cd2", "2024-02")].survey)
     assert ab.flags.aht == "high" and ab.flags.adherencia == "low" and ab.flags.conexion == "low"
 
     cd = rows[("cd2", "2024-02")]
