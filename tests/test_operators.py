@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callgrid.operators.accounts import bucket_movement, promise_factor, status_changes_to_s3
 from callgrid.operators.effective import DatedLink, effective_join
-from callgrid.operators.fanout import expand, spread_join, with_copies
+from callgrid.operators.fanout import cells, expand, spread_join, with_copies
 from callgrid.operators.latest import desc_first, latest_per_key
 from callgrid.operators.ranks import rank_within
 from callgrid.operators.sessions import segments
@@ -165,7 +165,7 @@ def test_spread_join_equals_plain_join_on_copies_and_null_keys(spark):
     right = spark.createDataFrame(right_rows, "k string, w int")
     plain = sorted(map(tuple, left.join(right, "k", "inner").select("k", "u", "v", "w").collect()),
                    key=repr)
-    for lb, rb, chunk in [(1, 1, 1024), (3, 2, 8), (16, 4, 1)]:
+    for lb, rb, chunk in [(4096, 256, 1024), (20, 10, 8), (4, 5, 1)]:
         spread = expand(spread_join(with_copies(left), with_copies(right), ["k"], lb, rb, chunk))
         got = sorted(map(tuple, spread.select("k", "u", "v", "w").collect()), key=repr)
         assert got == plain, (lb, rb, chunk)
@@ -174,11 +174,18 @@ def test_spread_join_equals_plain_join_on_copies_and_null_keys(spark):
 def test_spread_join_counts_every_pair_once_on_one_key(spark):
     left = spark.createDataFrame([("d1", i) for i in range(400)], "k string, u int")
     right = spark.createDataFrame([("d1", i) for i in range(40)], "k string, w int")
-    lt = spread_join(with_copies(left), with_copies(right), ["k"], 8, 4)
+    lt = spread_join(with_copies(left), with_copies(right), ["k"], 50, 10)
     assert lt.count() == 400 * 40
     assert lt.agg(F.sum("__copies")).first()[0] == 400 * 40
 
 
+def test_grid_grows_with_the_rows_of_a_key(spark):
+    left = spark.range(2020).selectExpr("CASE WHEN id < 20 THEN 'small' ELSE 'large' END AS k", "id % 7 AS u")
+    right = spark.createDataFrame([("small", 1), ("large", 2), ("alone", 3)], "k string, w int")
+    grid = {r[0]: tuple(r)[1:] for r in cells(with_copies(left), with_copies(right), ["k"], 20, 20).collect()}
+    assert grid == {"small": (1, 1), "large": (100, 1)}
+
+
 def test_tightened_bound(spark):
     from callgrid.operators.sizing import tightened
 
