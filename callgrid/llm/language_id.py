@@ -26,8 +26,10 @@ from callgrid.llm.staging import Numbered, held_out, small_batches, tokenizer_fi
 
 #: Labelled documents per language that the probabilities are learned from, at most (about).
 TRAINING_DOCUMENTS = 2000
-#: Characters in a piece, and in a stretch of letters scored as one word; longer runs are scored in several stretches.
-PIECE, WORD = 8, 32
+#: Most characters in a piece, and characters after which a word's probabilities are scaled up again.
+PIECE, SCALED = 31, 16
+#: Log probability of a character in text without any language: letters and word starts at random.
+RANDOM = -np.log(27)
 #: Words a worker keeps scores of.
 CACHED = 200_000
 #: Added to every piece count of a language.
@@ -69,7 +71,7 @@ class PieceModel:
 
 def _stretches(token: str) -> list[str]:
     """A token's runs of letters, lower-cased, as words with a start mark."""
-    return ["▁" + run[at:at + WORD] for run in _LETTERS.findall(token.lower()) for at in range(0, len(run), WORD)]
+    return ["▁" + run for run in _LETTERS.findall(token.lower())]
 
 
 def _alike(words: list[str]) -> list[np.ndarray]:
@@ -85,41 +87,61 @@ def _pieces(words: list[str], hashes: np.ndarray, longest: int = PIECE):
     The longest word comes first. Every end begins with size 1, found or not.
     """
     codes = np.array(words).view(np.uint32).reshape(len(words), -1).T.astype(np.uint64) + np.uint64(1)
-    before, power = [np.zeros(len(words), np.uint64)], [np.uint64(1)]
-    for code in codes:
-        before.append(before[-1] * _BASE + code)
-        power.append(np.uint64(int(power[-1]) * int(_BASE) % (1 << 64)))
+    before = np.zeros((len(codes) + 1, len(words)), np.uint64)
+    for at, code in enumerate(codes):
+        before[at + 1] = before[at] * _BASE + code
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    reached = np.searchsorted(-lengths, -np.arange(len(before)), "right")
-    sizes = set((hashes >> np.uint64(59)).tolist()) | {1}
     # Most substrings are no piece; a small table of flags tells so without a search.
     known = np.zeros(1 << 20, bool)
     known[hashes * _BASE >> np.uint64(44)] = True
-    for end in range(1, len(before)):
-        for size in range(1, min(longest, end) + 1):
-            if size not in sizes:
-                continue
-            value = before[end][:reached[end]] - before[end - size][:reached[end]] * power[size]
-            value = value & np.uint64((1 << 59) - 1) | np.uint64(size << 59)
-            maybe = np.flatnonzero(known[value * _BASE >> np.uint64(44)])
-            value = value[maybe]
-            place = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
-            found = hashes[place] == value
-            yield end, size, maybe[found], place[found]
+    ends, found = [np.arange(1, len(before)) << 5 | 1], [(np.zeros(0, np.int64),) * 2]
+    keys = [np.zeros(0, np.int64)]
+    for size in sorted(set((hashes >> np.uint64(59)).tolist())):
+        if size > min(longest, len(codes)):
+            break
+        value = before[size:] - before[:-size] * np.uint64(pow(int(_BASE), size, 1 << 64))
+        value = value & np.uint64((1 << 59) - 1) | np.uint64(size << 59)
+        end, word = np.nonzero(known[value * _BASE >> np.uint64(44)])
+        value = value[end, word]
+        place = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
+        right = (hashes[place] == value) & (end + size <= lengths[word])
+        found.append((word[right], place[right]))
+        keys.append(end[right] + size << 5 | size)
+        ends.append(np.unique(keys[-1]))
+    keys, (word, place) = np.concatenate(keys), map(np.concatenate, zip(*found))
+    order = np.argsort(keys, kind="stable")
+    keys, word, place = keys[order], word[order], place[order]
+    steps = np.unique(np.concatenate(ends))
+    starts, stops = np.searchsorted(keys, steps), np.searchsorted(keys, steps, "right")
+    for step, start, stop in zip(steps.tolist(), starts.tolist(), stops.tolist()):
+        yield step >> 5, step & 31, word[start:stop], place[start:stop]
 
 
 def log_likelihoods(words: list[str], model: PieceModel) -> np.ndarray:
-    """Natural log of each word's probability per language, over all segmentations."""
+    """Natural log of each word's probability per language, over all segmentations; words may have any length."""
     out = np.zeros((len(words), len(model.languages)))
     for group in _alike(words):
         some = [words[i] for i in group]
-        forward = np.ones((len(some[0]) + 1, len(some), len(model.languages)))
+        lengths = -np.fromiter(map(len, some), np.int64, len(some))
+        # Probabilities of the text up to each of the last ends; what was scaled away is kept as a log.
+        forward, scale = np.ones((PIECE + 1, len(some), len(model.languages))), np.zeros((len(some), len(model.languages)))
+
+        def finish(end):
+            done = slice(*np.searchsorted(lengths, [-end, 1 - end]))
+            out[group[done]] = np.log(forward[end % len(forward), done]) + scale[done]
+
         for end, size, rows, place in _pieces(some, model.hashes):
+            now = end % len(forward)
             if size == 1:
-                forward[end] = forward[end - 1] * model.floor
-                forward[end, rows] = 0
-            forward[end, rows] += forward[end - size, rows] * model.chances[place]
-        out[group] = np.log(forward[[len(word) for word in some], np.arange(len(some))])
+                finish(end - 1)
+                if end % SCALED == 0:
+                    last = forward[(end - 1) % len(forward)].copy()
+                    forward /= last
+                    scale += np.log(last)
+                forward[now] = forward[now - 1] * model.floor
+                forward[now, rows] = 0
+            forward[now, rows] += forward[now - size, rows] * model.chances[place]
+        finish(len(some[0]))
     return out
 
 
@@ -172,9 +194,10 @@ class _Scorer:
         self.reset()
 
     def reset(self):
-        self.numbers, self.scores = Numbered(), np.zeros((0, len(self.model.languages) + 1))
+        self.numbers, self.scores = Numbered(), np.zeros((0, len(self.model.languages) + 2))
 
-    def __call__(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    def __call__(self, texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
+        """Language, its probability, and whether it explains the text better than letters at random do."""
         if len(self.numbers) > CACHED:
             self.reset()
         found = [np.fromiter(map(self.numbers.__getitem__, (text or "").split()), np.int64) for text in texts]
@@ -183,20 +206,23 @@ class _Scorer:
         values = np.zeros((len(fresh), self.scores.shape[1]))
         owner = np.repeat(np.arange(len(fresh)), [len(x) for x in cut])
         if len(owner) and self.model.languages:
-            np.add.at(values[:, 1:], owner, log_likelihoods([w for x in cut for w in x], self.model))
+            np.add.at(values[:, 2:], owner, log_likelihoods([w for x in cut for w in x], self.model))
+        values[:, 1] = [RANDOM * sum(map(len, x)) for x in cut]
         values[:, 0] = [any(map(str.isalpha, token)) for token in fresh]
         self.scores = np.concatenate([self.scores, values])
-        names, chances = [], []
+        names, chances, known = [], [], []
         for words in found:
             total = self.scores[words].sum(0)
             if not total[0] or not self.model.languages:
                 names.append(UNDETERMINED)
                 chances.append(0.0)
+                known.append(bool(total[0]))  # without any language, none can be missed
                 continue
-            weights = np.exp(total[1:] - total[1:].max())
+            weights = np.exp(total[2:] - total[2:].max())
             names.append(self.model.languages[int(weights.argmax())])
             chances.append(float(weights.max() / weights.sum()))
-        return names, chances
+            known.append(bool(total[2:].max() > total[1]))
+        return names, chances, known
 
 
 def predict(docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -211,7 +237,7 @@ def predict(docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text:
     def scored(batches):
         scorer = _Scorer(shipped.value)
         for batch in small_batches(batches, 1):
-            names, chances = scorer(batch.column(1).to_pylist())
+            names, chances, _ = scorer(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(chances, pa.float64())],
                                              ["doc_id", "lang_pred", "score"])
 
@@ -220,19 +246,19 @@ def predict(docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text:
 
 
 def with_known_language(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose language can be told, all columns unchanged.
+    """The rows of ``docs`` written in one of the model's languages, all columns unchanged.
 
-    Texts that are null or have no letter go; a model without languages, learned
-    where no text is labelled, changes nothing about that. Nothing is shuffled.
+    A text goes if no language explains it better than letters at random do:
+    noise, encoded data, languages and scripts that the model hasn't learned.
+    Texts that are null or have no letter go too. A model without languages,
+    learned where no text is labelled, keeps all others. Nothing is shuffled.
     """
     shipped, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
 
     def kept(batches):
         scorer = _Scorer(shipped.value)
         for batch in small_batches(batches, place):
-            texts = batch.column(place).to_pylist()
-            known = [name != UNDETERMINED for name in scorer(texts)[0]] if shipped.value.languages else [any(map(str.isalpha, text or "")) for text in texts]
-            yield batch.filter(pa.array(known, pa.bool_()))
+            yield batch.filter(pa.array(scorer(batch.column(place).to_pylist())[2], pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
 
