@@ -30,6 +30,9 @@ TRAINING_DOCUMENTS = 2000
 PIECE, SCALED = 31, 16
 #: Log probability of a character in text without any language: letters and word starts at random.
 RANDOM = -np.log(27)
+#: A text is in no known language if letters at random explain it better by this log factor,
+#: and less than this share of it lies in words that the best language explains.
+DOUBT, EXPLAINED = 20.0, 0.2
 #: Words a worker keeps scores of.
 CACHED = 200_000
 #: Added to every piece count of a language.
@@ -197,7 +200,7 @@ class _Scorer:
         self.numbers, self.scores = Numbered(), np.zeros((0, len(self.model.languages) + 2))
 
     def __call__(self, texts: list[str | None]) -> tuple[list[str], list[float], list[bool]]:
-        """Language, its probability, and whether it explains the text better than letters at random do."""
+        """Language, its probability, and whether the text is written in a known language at all."""
         if len(self.numbers) > CACHED:
             self.reset()
         found = [np.fromiter(map(self.numbers.__getitem__, (text or "").split()), np.int64) for text in texts]
@@ -221,7 +224,11 @@ class _Scorer:
             weights = np.exp(total[2:] - total[2:].max())
             names.append(self.model.languages[int(weights.argmax())])
             chances.append(float(weights.max() / weights.sum()))
-            known.append(bool(total[2:].max() > total[1]))
+            unlikely = total[2:].max() < total[1] - DOUBT
+            if unlikely:  # a key or an address in a short text isn't enough
+                chance, own = self.scores[words][:, 1], self.scores[words][:, 2 + weights.argmax()]
+                unlikely = chance[own > chance].sum() > EXPLAINED * total[1]  # both are negative
+            known.append(not unlikely)
         return names, chances, known
 
 
@@ -248,8 +255,9 @@ def predict(docs: DataFrame, model: PieceModel, id_column: str = "doc_id", text:
 def with_known_language(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """The rows of ``docs`` written in one of the model's languages, all columns unchanged.
 
-    A text goes if no language explains it better than letters at random do:
-    noise, encoded data, languages and scripts that the model hasn't learned.
+    Noise, encoded data and texts in languages or scripts that the model hasn't
+    learned go: letters at random explain them better than any language does.
+    A text that only holds some such words stays.
     Texts that are null or have no letter go too. A model without languages,
     learned where no text is labelled, keeps all others. Nothing is shuffled.
     """

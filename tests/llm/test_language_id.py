@@ -53,10 +53,10 @@ def test_long_runs_score_like_the_plain_recursion():
 def test_text_in_no_known_language_goes(spark):
     rng = np.random.default_rng(0)
     noise = " ".join("".join(rng.choice(list("qxzjkwvyphg"), 9)) for _ in range(40))  # made up for the test
-    rows = [(i, "the cat sat on the mat and the dog sat on the cat", "en") for i in range(50)] + [(90, noise, None), (91, "語学 " * 30, None), (92, "The mat and the dog", None)]
+    rows = [(i, "the cat sat on the mat and the dog sat on the cat", "en") for i in range(50)] + [(90, noise, None), (91, "語学 " * 30, None), (92, "The mat and the dog", None), (93, "the cat and the dog " + "QZXJKWVP" * 9, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     fitted = learn(docs, [*"abcdefghijklmnopqrstuvwxyz▁", "▁the", "▁cat", "▁dog", "▁and", "at", "▁on", "▁sat", "▁mat"])
-    assert {r.doc_id for r in with_known_language(docs.where("doc_id >= 90"), fitted).collect()} == {92}
+    assert {r.doc_id for r in with_known_language(docs.where("doc_id >= 90"), fitted).collect()} == {92, 93}
 
 
 def test_odd_texts(spark):
