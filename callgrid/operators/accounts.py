@@ -115,3 +115,24 @@ def roll_rates(accounts: DataFrame, date_col: str = "fecha") -> DataFrame:
               .groupBy("month", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("accounts")))
     total = F.sum("accounts").over(Window.partitionBy("month", "from_bucket"))
     return counts.withColumn("share", F.col("accounts") / total)
+
+
+def delinquency_episodes(daily: DataFrame) -> DataFrame:
+    """Episodes of each account: longest runs of its dates with a bucket above 0.
+
+    A date's bucket is the greatest of its rows; days without rows don't break
+    an episode. The date that follows an episode is the one that cured it.
+    """
+    days = daily.filter(F.col("fecha").isNotNull()).groupBy("contrato", "folio", "fecha").agg(
+        F.max("dpd_bucket").alias("bucket"), F.coalesce(F.bool_or(F.col("promesa_cumplida") == "cumplida"), F.lit(False)).alias("kept"))
+    in_order = Window.partitionBy("contrato", "folio").orderBy("fecha")  # one row per date of an account
+    behind = F.col("bucket") > 0
+    begins = behind & ~F.coalesce(F.lag("bucket").over(in_order) > 0, F.lit(False))
+    days = (days.withColumns({"begins": begins.cast("int"), "next": F.lead("fecha").over(in_order)})
+                .withColumn("episode", F.sum("begins").over(in_order).cast("int")).filter(behind))
+    found = days.groupBy("contrato", "folio", "episode").agg(
+        F.min("fecha").alias("start_date"), F.max("fecha").alias("last_date"),
+        F.min(F.struct((-F.col("bucket")).alias("less"), "fecha")).alias("peak"), F.count_if("kept").alias("kept_promises"),
+        F.max(F.struct("fecha", "next"))["next"].alias("cured_date"))
+    return found.select("contrato", "folio", "episode", "start_date", "last_date", (-F.col("peak.less")).alias("peak_bucket"),
+                        F.col("peak.fecha").alias("peak_date"), "kept_promises", "cured_date", F.datediff("cured_date", "start_date").alias("days_to_cure"))

@@ -109,3 +109,22 @@ c AS (SELECT a.m, a.b AS from_bucket, n.b AS to_bucket, count(*) AS accounts
 SELECT strftime(m, '%Y-%m') AS month, from_bucket, to_bucket, accounts,
        accounts / sum(accounts) OVER (PARTITION BY m, from_bucket) AS share FROM c
 """
+
+
+def delinquency_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """When each account fell behind, how far, and whether and when it was cured."""
+    return ops.delinquency_episodes(Tables(spark, folder)["account_daily"])
+
+
+DELINQUENCY_EPISODES_SQL = """
+WITH d AS (SELECT contrato, folio, fecha, max(dpd_bucket) AS b, coalesce(bool_or(promesa_cumplida = 'cumplida'), false) AS k
+           FROM account_daily GROUP BY ALL),
+n AS (SELECT *, lead(fecha) OVER w AS next, row_number() OVER w - row_number() OVER (PARTITION BY contrato, folio, b > 0 ORDER BY fecha) AS run
+      FROM d WINDOW w AS (PARTITION BY contrato, folio ORDER BY fecha)),
+e AS (SELECT contrato, folio, min(fecha) AS s, max(fecha) AS l, max(b) AS p, arg_min(fecha, (-b, fecha)) AS pd, count(*) FILTER (WHERE k) AS kept,
+             arg_max(coalesce(next, DATE '9999-01-01'), fecha) AS c FROM n WHERE b > 0 GROUP BY contrato, folio, run)
+SELECT contrato, folio, CAST(row_number() OVER (PARTITION BY contrato, folio ORDER BY s) AS INTEGER) AS episode, s AS start_date, l AS last_date,
+       p AS peak_bucket, pd AS peak_date, kept AS kept_promises, nullif(c, DATE '9999-01-01') AS cured_date,
+       CAST(nullif(c, DATE '9999-01-01') - s AS INTEGER) AS days_to_cure
+FROM e
+"""

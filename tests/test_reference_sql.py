@@ -5,8 +5,8 @@ import os
 
 import pytest
 
-from callgrid.plans import (accounts, adherence, agents, analysis, catalogue, checks, dialer_run, forecast,
-                            funnel, hierarchy, hierarchy_audit, inbound, outbound, sessions, staff, surveys, workforce)
+from callgrid.plans import (accounts, adherence, agents, analysis, capacity, catalogue, checks, coverage, dialer_run, forecast,
+                            funnel, hierarchy, hierarchy_audit, inbound, outbound, sessions, staff, surveys, teams, workforce)
 from callgrid.streaming import queue_board
 from oracle import compare, duck
 
@@ -63,6 +63,12 @@ PAIRS = [
     (funnel.outbound_list_funnel, funnel.OUTBOUND_LIST_FUNNEL_SQL),
     (hierarchy_audit.hierarchy_audit, hierarchy_audit.HIERARCHY_AUDIT_SQL),
     (queue_board.live_queue_board, queue_board.LIVE_QUEUE_BOARD_SQL),
+    (accounts.delinquency_episodes, accounts.DELINQUENCY_EPISODES_SQL),
+    (teams.agent_placement_history, teams.AGENT_PLACEMENT_HISTORY_SQL),
+    (teams.team_scorecard, teams.TEAM_SCORECARD_SQL),
+    (capacity.peak_concurrent_calls, capacity.PEAK_CONCURRENT_CALLS_SQL),
+    (coverage.dialer_list_coverage, coverage.DIALER_LIST_COVERAGE_SQL),
+    (coverage.agent_time_reconciliation, coverage.AGENT_TIME_RECONCILIATION_SQL),
     (dialer_run.output_control_counts, dialer_run.OUTPUT_CONTROL_COUNTS_SQL),
     (dialer_run.dialer_daily_run, dialer_run.DIALER_DAILY_RUN_SQL),
 ]
