@@ -7,7 +7,7 @@ import pytest
 
 from callgrid.plans import (accounts, adherence, agents, analysis, capacity, catalogue, checks, coverage, dialer_run, forecast,
                             funnel, hierarchy, hierarchy_audit, inbound, outbound, sessions, staff, surveys, teams, workforce)
-from callgrid.streaming import queue_board
+from callgrid.streaming import campaign_board, queue_board
 from oracle import compare, duck
 
 PAIRS = [
@@ -66,6 +66,7 @@ PAIRS = [
     (accounts.delinquency_episodes, accounts.DELINQUENCY_EPISODES_SQL),
     (teams.agent_placement_history, teams.AGENT_PLACEMENT_HISTORY_SQL),
     (teams.team_scorecard, teams.TEAM_SCORECARD_SQL),
+    (campaign_board.live_campaign_board, campaign_board.LIVE_CAMPAIGN_BOARD_SQL),
     (capacity.peak_concurrent_calls, capacity.PEAK_CONCURRENT_CALLS_SQL),
     (coverage.dialer_list_coverage, coverage.DIALER_LIST_COVERAGE_SQL),
     (coverage.agent_time_reconciliation, coverage.AGENT_TIME_RECONCILIATION_SQL),
