@@ -1,10 +1,15 @@
 """SentencePiece encoding and decoding as a lattice over a fixed vocabulary.
 
-For each distinct word of a batch all substrings up to the longest piece are
-listed, matched to the piece table by hash, and the matches, grouped by word,
-are the edges of its lattice. Viterbi picks the path with the highest total
-score. Characters without a piece become their UTF-8 bytes' pieces, so decoding
-restores every text exactly. Words that come up again are read from a cache.
+For each distinct word all substrings up to the longest piece are matched to the
+piece table; the matches are the edges of its lattice, and a fold over the
+word's ends finds the best path. The models read here rank pieces by merges: a
+piece may follow another only if merging their joined text gives the same two
+again. For each end exactly one edge continues a best path in that way, so the
+path is the segmentation that merging the whole word gives, found in time that
+grows with the word's length. Which pieces may follow each other is worked out
+once per pair. Characters without a piece become their UTF-8 bytes' pieces, so
+decoding restores every text exactly. Words that come up again are read from a
+cache.
 
 A word holds the run of spaces before it, so runs can be one piece. No piece
 goes on past a word's end, so the words' best paths make the text's best path.
@@ -12,7 +17,9 @@ goes on past a word's end, so the words' best paths make the text's best path.
 
 from __future__ import annotations
 
+import math
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -25,144 +32,172 @@ from callgrid.llm.language_id import _BASE, _alike, _hashes, _pieces
 from callgrid.llm.staging import small_batches, tokenizer_file
 
 SPACE = "▁"
-#: Words a worker keeps the ids of; characters up to which words are encoded together; characters of a longer word whose edges are held at once.
-CACHED, WORD, STRETCH = 200_000, 64, 1 << 16
+#: Stands for a space mark that belongs to the text; no text and no piece holds it.
+TEXT_MARK = "\ud800"
+#: Words a worker keeps the ids of; characters up to which words are encoded together; bits of the number of pairs a worker keeps answers for.
+CACHED, WORD, PAIR_BITS = 400_000, 64, 21
 
 
 class Vocabulary:
-    """Pieces of a SentencePiece model, by hash, with scores; byte pieces apart.
-
-    A BPE model orders its pieces by merge rank instead of giving log
-    probabilities; by Zipf's law a piece's log probability is then about the
-    negative logarithm of its rank.
-    """
+    """Pieces of a SentencePiece model that merges by rank; byte pieces apart."""
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         self.pieces = [model.id_to_piece(i) for i in range(size)]
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
-        own = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))
-               and SPACE not in self.pieces[i].lstrip(SPACE)]
-        scores = np.array([model.get_score(i) for i in own])
-        if np.array_equal(np.sort(scores)[::-1][:100], -np.arange(100.0)):
-            scores = -np.log(2 - scores) - 1
-        hashes = _hashes([self.pieces[i] for i in own])
+        self.ids = {self.pieces[i]: i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+        self.ranks = {piece: -model.get_score(i) for piece, i in self.ids.items()}
+        if any(rank != int(rank) for rank in self.ranks.values()):
+            raise ValueError(f"{path} gives its pieces probabilities, not merge ranks")
+        self.longest = max(map(len, self.ids))
+        hashes = _hashes(list(self.ids))
         order = np.argsort(hashes)
-        self.hashes, self.ids, self.scores = hashes[order], np.array(own)[order], scores[order]
-        self.marks = np.array([self.pieces[i].count(SPACE) for i in self.ids])
-        self.longest = max(len(self.pieces[i]) for i in own)
-        self.missing = 2 * float(scores.min()) - 10
-
-
-def _edges(word: str, start: int, stop: int, vocabulary: Vocabulary, spaces: int):
-    """(end, size, piece) of the pieces that end after ``start`` and up to ``stop``, by end and size."""
-    low, found = max(0, start + 1 - vocabulary.longest), []
-    codes = np.frombuffer(word[low:stop].encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
-    value = np.zeros(len(codes) + 1, np.uint64)
-    for size in range(1, min(vocabulary.longest, len(codes)) + 1):
-        value = value[:-1] * _BASE + codes[size - 1:]
-        hashes = value & np.uint64((1 << 59) - 1) | np.uint64(size << 59)
-        place = np.minimum(np.searchsorted(vocabulary.hashes, hashes), len(vocabulary.hashes) - 1)
-        begin, marks = low + np.arange(len(value)), vocabulary.marks[place]
-        at = np.flatnonzero((vocabulary.hashes[place] == hashes) & (begin + size > start) & ((marks == 0) | (begin + marks <= spaces)))
-        found.append(np.stack([begin[at] + size, np.full(len(at), size), place[at]]))
-    found = np.concatenate(found, axis=1)
-    return found[:, np.argsort(found[0], kind="stable")]
-
-
-def _long_path(word: str, vocabulary: Vocabulary, spaces: int) -> bytes:
-    """32-bit ids along the best path of one word of any length; scores are carried from stretch to stretch."""
-    size_at, id_at = np.ones(len(word) + 1, np.int8), np.full(len(word) + 1, -1, np.int32)
-    best = [0.0]  # of the last ends
-    for start in range(0, len(word), STRETCH):
-        stop = min(len(word), start + STRETCH)
-        ends, sizes, place = _edges(word, start, stop, vocabulary, spaces)
-        best, at = best[-vocabulary.longest:], 0
-        cuts = np.searchsorted(ends, np.arange(start + 1, stop + 1), "right").tolist()
-        scores, ids, sizes = vocabulary.scores[place].tolist(), vocabulary.ids[place].tolist(), sizes.tolist()
-        for end, cut in enumerate(cuts, start + 1):
-            top, chosen = best[-1] + vocabulary.missing, -1
-            for edge in range(at, cut):
-                score = best[-sizes[edge]] + scores[edge]
-                if score > top:
-                    top, chosen = score, edge
-            if chosen >= 0:
-                size_at[end], id_at[end] = sizes[chosen], ids[chosen]
-            best.append(top)
-            at = cut
-    path, end = [], len(word)
-    while end:
-        path += [int(id_at[end])] if id_at[end] >= 0 else [vocabulary.bytes[b] for b in reversed(word[end - 1].encode())]
-        end -= int(size_at[end])
-    return np.array(path[::-1], np.int32).tobytes()
-
-
-def best_pieces(words: list[str], vocabulary: Vocabulary, spaces: list[int] | None = None) -> list[bytes]:
-    """32-bit ids along the best path of each word.
-
-    A word begins with ``spaces`` space marks (one if not given); a space mark
-    anywhere else belongs to the text and becomes bytes.
-    """
-    out, opening = [b""] * len(words), np.ones(len(words), int) if spaces is None else np.array(spaces, int)
-    lengths = np.fromiter(map(len, words), int, len(words))
-    for i in np.flatnonzero(lengths > WORD).tolist():
-        out[i] = _long_path(words[i], vocabulary, int(opening[i]))
-    short = np.flatnonzero(lengths <= WORD)
-    for group in _alike([words[i] for i in short]):
-        group = short[group]
-        some = [words[i] for i in group]
-        shape = len(some[0]) + 1, len(some)
-        best, size_at, id_at = np.zeros(shape), np.ones(shape, np.int8), np.full(shape, -1, np.int32)
-        for end, size, rows, place in _pieces(some, vocabulary.hashes, vocabulary.longest):
-            if size == 1:
-                best[end] = best[end - 1] + vocabulary.missing
-            marks = vocabulary.marks[place]
-            fits = (marks == 0) | (end - size + marks <= opening[group[rows]])
-            rows, place = rows[fits], place[fits]
-            score = best[end - size, rows] + vocabulary.scores[place]
-            better = score > best[end, rows]
-            rows, place = rows[better], place[better]
-            best[end, rows], size_at[end, rows], id_at[end, rows] = score[better], size, vocabulary.ids[place]
-        row, ends = np.arange(len(some)), np.array([len(word) for word in some])
-        on_path = np.zeros(shape[::-1], bool)
-        while len(row):  # all words at once, from their ends back to their starts
-            on_path[row, ends] = True
-            ends = ends - size_at[ends, row]
-            row, ends = row[ends > 0], ends[ends > 0]
-        ids, cuts = id_at.T[on_path], np.cumsum([0, *on_path.sum(1)]).tolist()
-        packed = ids.tobytes()
-        for at, start, stop in zip(group.tolist(), cuts, cuts[1:]):
-            out[at] = packed[4 * start:4 * stop]
-        for r in np.flatnonzero(((id_at.T < 0) & on_path).any(1)).tolist():
-            ends = np.flatnonzero(on_path[r]).tolist()
-            out[group[r]] = np.array([i for end, own in zip(ends, ids[cuts[r]:cuts[r + 1]].tolist()) for i in (
-                [own] if own >= 0 else [vocabulary.bytes[b] for b in some[r][end - 1].encode()])], np.int32).tobytes()
-    return out
-
-
-class _Encoder:
+        self.hashes, self.hashed = hashes[order], np.array(list(self.ids.values()))[order]
+
+    def merges(self, piece: str) -> tuple[list[float], list[str], list[str]]:
+        """How a piece grows from its characters when the best-ranked neighbours merge first, the leftmost of equals.
+
+        The rank of each merge, with infinity at the end, and the first and the last part before it.
+        """
+        parts, ranks, heads, tails = list(piece), [], [], []
+        while True:
+            rank, at = min(((self.ranks.get(both, math.inf), at) for at, both in enumerate(map(str.__add__, parts, parts[1:]))), default=(math.inf, 0))
+            ranks.append(rank)
+            heads.append(parts[0])
+            tails.append(parts[-1])
+            if rank == math.inf:
+                return ranks, heads, tails
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
+
+class _Follows:
+    """Whether a piece may stand right after another, for arrays of ids; answers are kept in a table of fixed size."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self.merges = vocabulary, {}
+        self.pairs, self.answers = np.full(1 << PAIR_BITS, -1), np.zeros(1 << PAIR_BITS, bool)
+
+    def _merges(self, piece: int):
+        if piece not in self.merges:
+            self.merges[piece] = self.vocabulary.merges(self.vocabulary.pieces[piece])
+        return self.merges[piece]
+
+    def work_out(self, pair: int) -> bool:
+        """Let both pieces grow side by side; they may be neighbours if no merge across their border comes first."""
+        left, _, tails = self._merges(pair >> 32)
+        right, heads, _ = self._merges(pair & 0xFFFFFFFF)
+        i = j = 0
+        while True:
+            across = self.vocabulary.ranks.get(tails[i] + heads[j], math.inf)
+            if across < left[i] and across <= right[j]:
+                return False
+            if left[i] == right[j] == math.inf:
+                return True
+            if left[i] <= right[j]:
+                i += 1
+            else:
+                j += 1
+
+    def __call__(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        pairs = first.astype(np.int64) << 32 | second
+        slots = pairs.astype(np.uint64) * _BASE >> np.uint64(64 - PAIR_BITS)
+        fits, new = self.answers[slots], np.flatnonzero(self.pairs[slots] != pairs)
+        if len(new):
+            distinct, back = np.unique(pairs[new], return_inverse=True)
+            fits[new] = np.array([self.work_out(pair) for pair in distinct.tolist()])[back]
+            self.pairs[slots[new]], self.answers[slots[new]] = pairs[new], fits[new]
+        return fits
+
+
+class Encoder:
     """Texts to the bytes of their 32-bit piece ids, with a table of the words met so far."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+        self.vocabulary, self.follows = vocabulary, _Follows(vocabulary)
         self.known: dict[str, bytes] = {}
 
+    def _character(self, char: str) -> list[int]:
+        return [self.vocabulary.bytes[b] for b in char.replace(TEXT_MARK, SPACE).encode()]
+
+    def _long_path(self, word: str) -> bytes:
+        """The best path of one word of any length."""
+        ids, longest, known = self.vocabulary.ids, self.vocabulary.longest, {}
+        last, starts = array("i", [-1]), array("q", [0])  # the best path's last piece up to each end, and where it starts
+        for end in range(1, len(word) + 1):
+            for start in range(max(0, end - longest), end):
+                piece = ids.get(word[start:end])
+                if piece is None:
+                    continue
+                pair = last[start] << 32 | piece
+                if last[start] >= 0 and pair not in known:
+                    known[pair] = self.follows.work_out(pair)
+                if last[start] < 0 or known[pair]:
+                    break
+            else:
+                piece = -1  # a character without a piece
+            last.append(piece)
+            starts.append(start)
+        path, end = array("i"), len(word)
+        while end:
+            path.extend([last[end]] if last[end] >= 0 else reversed(self._character(word[end - 1])))
+            end = starts[end]
+        path.reverse()
+        return path.tobytes()
+
+    def best_paths(self, words: list[str]) -> list[bytes]:
+        """Ids along the best path of each word; words of similar length advance together."""
+        vocabulary, out = self.vocabulary, [self._long_path(w) if len(w) > WORD else b"" for w in words]
+        short = np.flatnonzero(np.fromiter(map(len, words), int, len(words)) <= WORD)
+        for group in _alike([words[i] for i in short]):
+            group = short[group]
+            some = [words[i] for i in group]
+            shape = len(some[0]) + 1, len(some)
+            size_at, id_at = np.ones(shape, np.int8), np.full(shape, -1, np.int32)
+            for end, size, rows, place in _pieces(some, vocabulary.hashes, vocabulary.longest):
+                ids, before = vocabulary.hashed[place], id_at[end - size, rows]
+                fits = before < 0
+                fits[~fits] = self.follows(before[~fits], ids[~fits])
+                size_at[end, rows[fits]], id_at[end, rows[fits]] = size, ids[fits]
+            row, ends = np.arange(len(some)), np.array([len(word) for word in some])
+            on_path = np.zeros(shape[::-1], bool)
+            while len(row):  # all words at once, from their ends back to their starts
+                on_path[row, ends] = True
+                ends = ends - size_at[ends, row]
+                row, ends = row[ends > 0], ends[ends > 0]
+            ids, cuts = id_at.T[on_path], np.cumsum([0, *on_path.sum(1)]).tolist()
+            packed = ids.tobytes()
+            for at, start, stop in zip(group.tolist(), cuts, cuts[1:]):
+                out[at] = packed[4 * start:4 * stop]
+            for r in np.flatnonzero(((id_at.T < 0) & on_path).any(1)).tolist():
+                ends = np.flatnonzero(on_path[r]).tolist()
+                parts = ([own] if own >= 0 else self._character(some[r][end - 1]) for end, own in zip(ends, ids[cuts[r]:cuts[r + 1]].tolist()))
+                out[group[r]] = np.array([i for part in parts for i in part], np.int32).tobytes()
+        return out
+
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > CACHED:
             self.known = {}
         # Each word without the first space before it; most texts have no run of spaces.
         split = [() if not text else [w[1:] for w in re.findall(" +[^ ]*", " " + text)] if text[0] == " " or "  " in text else text.split(" ") for text in texts]
         fresh = list(set().union(*split) - self.known.keys())
-        spaces = [len(w) - len(w.lstrip(" ")) for w in fresh]
-        self.known.update(zip(fresh, best_pieces([SPACE * (n + 1) + w[n:] for w, n in zip(fresh, spaces)], self.vocabulary, [n + 1 for n in spaces])))
+        bare = [word.lstrip(" ") for word in fresh]
+        marked = [SPACE * (len(word) - len(rest) + 1) + rest.replace(SPACE, TEXT_MARK) for word, rest in zip(fresh, bare)]
+        self.known.update(zip(fresh, self.best_paths(marked)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, ids) of every row; a null or empty text has no ids."""
+    """(doc_id, ids) of every row; a null or empty text has no ids.
+
+    The ids are those that the model's own library gives, except that a space
+    mark in a text becomes bytes and so isn't taken for a space. ``model`` is
+    read here once and travels with the job.
+    """
+    vocabulary = Vocabulary(model)
+
     def encoded(batches):
-        encoder = _Encoder(Vocabulary(model))
+        encoder = Encoder(vocabulary)
         for batch in small_batches(batches, 1):
             found = encoder(batch.column(1).to_pylist())
             ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
@@ -175,8 +210,9 @@ def encode(docs: DataFrame, model: str, id_column: str = "doc_id", text: str = "
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """(doc_id, ids) with the text that the ids stand for; null ids give an empty text."""
+    vocabulary = Vocabulary(model)
+
     def decoded(batches):
-        vocabulary = Vocabulary(model)
         parts = [p.replace(SPACE, " ").encode() for p in vocabulary.pieces]
         for byte, i in vocabulary.bytes.items():
             parts[i] = bytes([byte])

@@ -1,25 +1,41 @@
-"""Best paths against all segmentations; encoding as an exact round trip."""
+"""Ids against the model's own library; encoding as an exact round trip."""
 
 import os
 
 import numpy as np
+import sentencepiece
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from callgrid.llm.subwords import SPACE, Vocabulary, _Encoder, best_pieces, decode, encode
+from callgrid.llm import subwords
+from callgrid.llm.subwords import Encoder, Vocabulary, decode, encode
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+LIBRARY = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+VOCABULARY = Vocabulary(MODEL)
+TEXTS = ["hello thebleor internation étion x1,y", "  if x:\n\t\treturn  y ", "мама мыла раму", "漢字仮名交じり文" * 40, "a" * 500, "https://a.example/b?c=d%20e&" * 9,
+         "internationalorganization" * 9, "\U0001f600é\x00ß", "</s><unk> <0x41>", *("a" + " " * n + "end" for n in range(40)), *(" " * n for n in range(40))]
 
 
-def test_best_path_has_the_highest_score():
-    vocabulary = Vocabulary(MODEL)
-    scores = {vocabulary.pieces[i]: s for i, s in zip(vocabulary.ids, vocabulary.scores)}
+def ids(texts):
+    return [np.frombuffer(found, np.int32).tolist() for found in Encoder(VOCABULARY)(texts)]
 
-    def best(word):
-        return max((scores[word[:n]] + best(word[n:]) for n in range(1, len(word) + 1) if word[:n] in scores), default=0.0 if not word else -1e9)
 
-    words = [SPACE + w for w in ("hello", "thebleor", "internation", "", "étion", "x1,y")]
-    for word, ids in zip(words, best_pieces(words, vocabulary)):
-        pieces = [vocabulary.pieces[i] for i in np.frombuffer(ids, np.int32)]
-        assert "".join(pieces) == word and abs(sum(scores[p] for p in pieces) - best(word)) < 1e-9
+def test_ids_equal_the_library():
+    assert ids(TEXTS) == LIBRARY.encode(TEXTS)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.sampled_from("aeinorst  .,'1éжあ\n"), max_size=90))
+def test_ids_of_any_text_equal_the_library(text):
+    assert ids([text]) == [LIBRARY.encode(text)]
+
+
+def test_words_encoded_alone_or_together_have_the_same_ids(monkeypatch):
+    together = ids(TEXTS)
+    monkeypatch.setattr(subwords, "WORD", 0)
+    monkeypatch.setattr(subwords, "CACHED", 0)
+    assert ids(TEXTS) == together
 
 
 def test_round_trip_of_odd_texts(spark):
@@ -28,17 +44,3 @@ def test_round_trip_of_odd_texts(spark):
     back = decode(encode(docs, MODEL), MODEL)
     assert {r.doc_id: r.text for r in back.collect()} == {i: t or "" for i, t in enumerate(texts)}
     assert decode(encode(docs.limit(0), MODEL), MODEL).count() == 0
-
-
-def test_runs_of_spaces_and_long_words_take_the_best_path(monkeypatch):
-    vocabulary = Vocabulary(MODEL)
-    scores = {vocabulary.pieces[i]: s for i, s in zip(vocabulary.ids, vocabulary.scores)}
-    encoder = _Encoder(vocabulary)
-    pieces = lambda text: [vocabulary.pieces[i] for i in np.frombuffer(encoder([text])[0], np.int32)]
-    assert pieces("a" + " " * 8 + "return")[:2] == ["▁a", SPACE * 8]
-    monkeypatch.setattr("callgrid.llm.subwords.STRETCH", 50)
-    for text in ("a" + " " * 8 + "return", "  if x:", " " * 90 + "end ", "internationalorganization" * 9):
-        marked, best = SPACE + text.replace(" ", SPACE), [0.0]
-        for end in range(1, len(marked) + 1):
-            best.append(max(best[n] + scores[marked[n:end]] for n in range(end) if marked[n:end] in scores))
-        assert "".join(pieces(text)) == marked and abs(sum(scores[p] for p in pieces(text)) - best[-1]) < 1e-9
