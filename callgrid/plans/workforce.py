@@ -59,15 +59,20 @@ def _side_by_side(actual: DataFrame, planned: DataFrame, counts: list[str], meas
                                    *[F.sum(m).alias(m) for m in measures])
 
 
-def forecast_report(calls: DataFrame, forecast: DataFrame, dims: HierarchyDims,
-                    offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
-    """Offered and abandoned calls beside the forecast, with the deviation. Repeated calls count once."""
+def offered_calls(calls: DataFrame, dims: HierarchyDims, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
+    """Offered and abandoned calls per slot and report group. Repeated calls count once."""
     kept = slotted(calls.filter(F.col("callstartdt") != F.col("callenddt")), "callstartdt", offset_hours)
     totals = (kept.select(*SLOT, "service_id", "seqnum", F.col("user_id").isNull().alias("lost")).distinct()
               .groupBy(*SLOT, "service_id")
               .agg(F.count(F.lit(1)).alias("offered"), F.count_if("lost").alias("abandoned")))
-    # The last link adds the super group, which this report does not show.
-    actual = per_report_group(totals, "service_id", service_chain(dims)[:2], ["offered", "abandoned"])
+    # The last link adds the super group, which these reports do not show.
+    return per_report_group(totals, "service_id", service_chain(dims)[:2], ["offered", "abandoned"])
+
+
+def forecast_report(calls: DataFrame, forecast: DataFrame, dims: HierarchyDims,
+                    offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
+    """Offered and abandoned calls beside the forecast, with the deviation. Repeated calls count once."""
+    actual = offered_calls(calls, dims, offset_hours)
     planned = forecast_by_group(forecast, dims, ["fcstcontactsreceived"]).withColumnRenamed(
         "fcstcontactsreceived", "forecast")
     deviation = F.col("offered") - F.col("forecast")
