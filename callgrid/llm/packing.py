@@ -147,15 +147,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
                                 "doc_tokens long, ids binary")
 
 
-def pack(pieces: DataFrame, documents: int, capacity: int = CAPACITY) -> DataFrame:
+def expected_pieces(docs: DataFrame, text: str = "text", capacity: int = CAPACITY) -> int:
+    """About how many pieces ``docs`` give: four for each document, and the whole sequences of long ones if every byte were a token."""
+    return docs.agg(F.count("*") * 4 + F.coalesce(F.sum(F.floor(F.octet_length(docs[text].cast("string")) / capacity)), F.lit(0))).first()[0]
+
+
+def pack(pieces: DataFrame, expected: int, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` (doc_id, start, length, ...) with sequence_id and offset.
 
-    ``documents`` is about how many documents there are; it sets the number of
+    ``expected`` is about how many pieces there are; it sets the number of
     buckets. Each sequence's pieces lie without gaps from offset 0 and never
     exceed ``capacity``. Every piece goes to exactly one sequence, repeated
     rows included.
     """
-    buckets = documents * 4 // BUCKET_PIECES + 1
+    buckets = expected // BUCKET_PIECES + 1
     pieces = (pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(buckets)))
                     .withColumn("fits", F.floor(F.lit(capacity) / F.col("length"))))
     kind = Window.partitionBy("bucket", "fits")
@@ -203,4 +208,4 @@ def pack_with_checksums(docs: DataFrame) -> DataFrame:
     """Pack ``docs`` (doc_id, text); the pieces carry crc32 of their ids in place of the ids."""
     pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
     pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(pieces, docs.count()).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pack(pieces, expected_pieces(docs)).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

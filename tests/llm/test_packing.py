@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from callgrid.llm.packing import _Encoder, pack, packed_documents, piece_lengths, sequences, token_pieces
+from callgrid.llm.packing import _Encoder, expected_pieces, pack, packed_documents, piece_lengths, sequences, token_pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WHOLE, ENCODER = Tokenizer.from_file(PATH), _Encoder(PATH)
@@ -36,7 +36,7 @@ def test_round_trip_of_odd_documents(spark):
     rows = [(1, "one two  three"), (2, None), (3, ""), (4, "word " * 9000), (4, "again"), (5, "same"), (5, "same"), (None, "no id")]
     rows += [(100 + i, "tail " * i) for i in range(300)]
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, offset int")
-    packed = pack(token_pieces(docs, PATH), len(rows))
+    packed = pack(token_pieces(docs, PATH), expected_pieces(docs))
     laid, documents = defaultdict(list), defaultdict(list)
     for r in packed.collect():
         laid[r.sequence_id].append((r.offset, r.length))
@@ -55,6 +55,11 @@ def test_round_trip_of_odd_documents(spark):
     assert pack(token_pieces(docs.limit(0), PATH), 0).count() == 0
 
 
+def test_long_documents_get_more_buckets(spark):
+    docs = spark.createDataFrame([(1, "x" * 10_240_000), (2, None), (3, "é" * 512)], "doc_id long, text string")
+    assert expected_pieces(docs) == 10_000 + 1 + 3 * 4 and expected_pieces(docs.limit(0)) == 0
+
+
 def test_little_padding_on_documents(spark, sf001):
     rows = packed_documents(spark, sf001).toPandas()
     used = rows.groupby("sequence_id").length.sum()
