@@ -12,6 +12,7 @@ from callgrid.functions.dates import yyyymmdd
 from callgrid.functions.numbers import read_number
 from callgrid.functions.slots import LOCAL_OFFSET_HOURS, local_time, period_hhmm
 from callgrid.operators.ranks import running_total
+from callgrid.operators.sizing import partitions_for, row_bound
 from callgrid.plans.inbound import real_time
 from callgrid.sources.tables import Tables
 
@@ -26,9 +27,11 @@ def concurrent_calls(calls: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -
     A call holds a line from its queueing or start until its end, that instant
     excluded, and counts on every date it touches. Starts and ends are first
     netted per instant; their running total is spread over range partitions, so
-    a day of the whole centre doesn't need one task.
+    a day of the whole centre doesn't need one task. The number of partitions
+    follows the calls, so that more of them don't need more memory in a task.
     """
-    held = calls.dropDuplicates(["seqnum"]).select(
+    rows = row_bound(calls)
+    held = calls.repartition(partitions_for(rows), "seqnum").dropDuplicates(["seqnum"]).select(
         "service_id", local_time(F.least(real_time("queuestartdt"), F.col("callstartdt")), offset_hours).alias("start"),
         local_time("callenddt", offset_hours).alias("end")).filter(F.col("end") > F.col("start"))
     days = F.sequence(F.to_date("start"), F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND")))
@@ -38,10 +41,13 @@ def concurrent_calls(calls: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -
                       F.struct(F.when(F.col("end") < tomorrow, F.col("end")).alias("at"), F.lit(-1).alias("change")))
     # Text keeps the total over all services apart from a service, and joins where NULL would not.
     scope = F.explode(F.array(F.col("service_id").cast("string"), F.lit("all")))
+    # A call starts and ends for its service and for all of them.
+    tasks = partitions_for(4 * rows)
     netted = (parts.select("record_date", scope.alias("scope"), changes.alias("changes"))
-              .select("record_date", "scope", F.explode("changes").alias("x")).filter("x.at IS NOT NULL")
-              .groupBy("record_date", "scope", F.col("x.at").alias("at")).agg(F.sum("x.change").alias("change")))
-    running = running_total(netted, ["record_date", "scope"], "at", "change")
+              .select("record_date", "scope", F.inline("changes")).filter("at IS NOT NULL")
+              .repartition(tasks, "record_date", "scope", "at")
+              .groupBy("record_date", "scope", "at").agg(F.sum("change").alias("change")))
+    running = running_total(netted, ["record_date", "scope"], "at", "change", tasks)
     top = running.groupBy("record_date", "scope").agg(F.min(F.struct((-F.col("running")).alias("fewer"), "at")).alias("top"))
     return top.select("record_date", F.col("scope").try_cast("int").alias("service_id"), (-F.col("top.fewer")).alias("peak"), F.col("top.at").alias("peak_at"))
 

@@ -69,3 +69,14 @@ def test_a_call_that_ends_as_another_starts_does_not_overlap_it(spark):
     got = {(r.record_date.day, r.service_id): (r.peak, r.peak_at) for r in capacity.concurrent_calls(calls).collect()}
     day = lambda n, hour=0: dt.datetime(2026, 3, n, hour)
     assert got == {(1, 7): (1, day(1, 6)), (1, None): (1, day(1, 6)), (1, 8): (1, day(1, 23)), (2, 8): (1, day(2)), (2, None): (1, day(2))}
+
+
+def test_partitions_follow_the_number_of_calls(spark, monkeypatch):
+    seen, add_up = [], capacity.running_total
+    monkeypatch.setattr(capacity, "running_total", lambda df, *args: seen.append((df.rdd.getNumPartitions(), *args[3:])) or add_up(df, *args))
+    start = "TIMESTAMP_NTZ '2026-03-01 12:00:00' + make_dt_interval(0, 0, 0, id % 3600)"
+    for n in (1000, 600_000):
+        calls = spark.range(n).selectExpr("id AS seqnum", "1 AS service_id", f"{start} AS callstartdt", f"{start} + INTERVAL 1 SECOND AS callenddt",
+                                          "CAST(NULL AS TIMESTAMP_NTZ) AS queuestartdt")
+        assert {r.peak for r in capacity.concurrent_calls(calls).collect()} == {-(-n // 3600)}
+    assert seen == [(1, 1), (10, 10)]
