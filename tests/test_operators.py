@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callgrid.operators.accounts import bucket_movement, promise_factor, status_changes_to_s3
 from callgrid.operators.effective import DatedLink, effective_join
-from callgrid.operators.fanout import cells, expand, spread_join, with_copies
+from callgrid.operators.fanout import cells, expand, spread_join, tasks_for, with_copies
 from callgrid.operators.latest import desc_first, latest_per_key
 from callgrid.operators.ranks import rank_within
 from callgrid.operators.sessions import segments
@@ -186,6 +186,15 @@ def test_grid_grows_with_the_rows_of_a_key(spark):
     assert grid == {"small": (1, 1), "large": (100, 1)}
 
 
+def test_tasks_follow_the_pairs_and_not_the_small_sides(spark):
+    left = spark.range(6000).selectExpr("id % 2 AS k", "id AS u")
+    right = spark.range(2000).selectExpr("id % 2 AS k", "id AS w")
+    pairs = spread_join(with_copies(left), with_copies(right), ["k"])
+    assert pairs.rdd.getNumPartitions() == tasks_for(6_000_000, 8) == 8
+    assert pairs.count() == 6_000_000
+    assert [tasks_for(n, 8) for n in (0, 1_000_000, 2 ** 33)] == [1, 2, 1024]
+
+
 def test_tightened_bound(spark):
     from callgrid.operators.sizing import tightened
 
