peak_concurrent_calls: starts and ends of calls are shuffled once, not twice

Symptom: the query shuffled several times the size of its input: 212 MB written and 293 MB read over 1.45 million calls (59 MB of Parquet).
Evidence: after copies were removed, 5.7 million starts and ends were shuffled by instant to be netted (82 MB), then again by range for their running total (81 MB); finding the ranges read the first of these once more.
Fix: the running total takes ends before starts of the same instant, so nothing needs netting first, and gives equal rows as one. It runs on over midnight, so the date is no longer a shuffled column, and start and end are worked out before copies are removed.
Effect: at 1 GB of input CPU 841 -> 769 s, shuffle 2.18 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 168 -> 107 MB; at 6 GB of input CPU 4579 -> 3042 s, shuffle 12.77 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1041 -> 657 s, shuffle 2.17 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 107 MB.

@@ -25,30 +25,30 @@ def concurrent_calls(calls: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -
     """Most calls in progress at one instant per day, for each service and over all (``service_id`` NULL).
 
     A call holds a line from its queueing or start until its end, that instant
-    excluded, and counts on every date it touches. Starts and ends are first
-    netted per instant; their running total is spread over range partitions, so
-    a day of the whole centre doesn't need one task. The number of partitions
-    follows the calls, so that more of them don't need more memory in a task.
+    excluded, and counts on every date it touches. The running total of starts
+    and ends is spread over range partitions, so the whole centre doesn't need
+    one task. The number of partitions follows the calls, so that more of them
+    don't need more memory in a task.
     """
-    rows = row_bound(calls)
-    held = calls.repartition(partitions_for(rows), "seqnum").dropDuplicates(["seqnum"]).select(
-        "service_id", local_time(F.least(real_time("queuestartdt"), F.col("callstartdt")), offset_hours).alias("start"),
-        local_time("callenddt", offset_hours).alias("end")).filter(F.col("end") > F.col("start"))
+    # A call starts and ends for its service and for all of them.
+    tasks = partitions_for(4 * row_bound(calls))
+    start = local_time(F.least(real_time("queuestartdt"), F.col("callstartdt")), offset_hours)
+    held = (calls.select("seqnum", "service_id", start.alias("start"), local_time("callenddt", offset_hours).alias("end"))
+            .repartition(tasks, "seqnum").dropDuplicates(["seqnum"]).filter(F.col("end") > F.col("start")))
     days = F.sequence(F.to_date("start"), F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND")))
-    parts = held.withColumn("record_date", F.explode(days))
-    begin, tomorrow = F.greatest("start", F.col("record_date").cast("timestamp_ntz")), F.date_add("record_date", 1).cast("timestamp_ntz")
-    changes = F.array(F.struct(begin.alias("at"), F.lit(1).alias("change")),
-                      F.struct(F.when(F.col("end") < tomorrow, F.col("end")).alias("at"), F.lit(-1).alias("change")))
+    parts = held.withColumn("day", F.explode(days))
+    begin, tomorrow = F.greatest("start", F.col("day").cast("timestamp_ntz")), F.date_add("day", 1).cast("timestamp_ntz")
+    # A call that lasts over midnight changes nothing then, but the new day needs a row for it.
+    change = lambda at, by: F.named_struct(F.lit("at"), at, F.lit("change"), by)
+    changes = F.array(change(begin, F.when(F.col("day") == F.to_date("start"), 1).otherwise(0)), change(F.when(F.col("end") <= tomorrow, F.col("end")), F.lit(-1)))
     # Text keeps the total over all services apart from a service, and joins where NULL would not.
     scope = F.explode(F.array(F.col("service_id").cast("string"), F.lit("all")))
-    # A call starts and ends for its service and for all of them.
-    tasks = partitions_for(4 * rows)
-    netted = (parts.select("record_date", scope.alias("scope"), changes.alias("changes"))
-              .select("record_date", "scope", F.inline("changes")).filter("at IS NOT NULL")
-              .repartition(tasks, "record_date", "scope", "at")
-              .groupBy("record_date", "scope", "at").agg(F.sum("change").alias("change")))
-    running = running_total(netted, ["record_date", "scope"], "at", "change", tasks)
-    top = running.groupBy("record_date", "scope").agg(F.min(F.struct((-F.col("running")).alias("fewer"), "at")).alias("top"))
+    changed = (parts.select(scope.alias("scope"), changes.alias("changes"))
+               .select("scope", F.inline("changes")).filter("at IS NOT NULL"))
+    running = running_total(changed, ["scope"], "at", "change", tasks)
+    # Ends come before starts of the same instant, so the most calls are reached at a start or midnight.
+    top = (running.filter("change >= 0").groupBy(F.to_date("at").alias("record_date"), "scope")
+           .agg(F.min(F.struct((-F.col("running")).alias("fewer"), "at")).alias("top")))
     return top.select("record_date", F.col("scope").try_cast("int").alias("service_id"), (-F.col("top.fewer")).alias("peak"), F.col("top.at").alias("peak_at"))
 
 

@@ -80,3 +80,27 @@ def test_partitions_follow_the_number_of_calls(spark, monkeypatch):
                                           "CAST(NULL AS TIMESTAMP_NTZ) AS queuestartdt")
         assert {r.peak for r in capacity.concurrent_calls(calls).collect()} == {-(-n // 3600)}
     assert seen == [(1, 1), (10, 10)]
+
+
+def calls_of(spark, rows):
+    return spark.createDataFrame(rows, "seqnum long, service_id int, callstartdt timestamp_ntz, callenddt timestamp_ntz, queuestartdt timestamp_ntz")
+
+
+def test_calls_until_and_over_midnight(spark):
+    at = lambda day, hour, minute=0: dt.datetime(2026, 3, day, hour, minute)
+    rows = [(1, 7, at(1, 20), at(2, 6), None), (2, 7, at(1, 20), at(2, 6), None),  # both end at midnight, six hours behind
+            (3, None, at(1, 21), at(4, 8), None),  # without a service, over three midnights
+            (4, 8, at(3, 7), at(3, 9), None), (5, 8, at(3, 8), at(3, 9), None), (6, 8, at(3, 9), at(3, 10), None), (7, 8, at(3, 9), at(3, 10), None)]
+    got = {(r.record_date.day, r.service_id): (r.peak, r.peak_at) for r in capacity.concurrent_calls(calls_of(spark, rows)).collect()}
+    day = lambda n, hour=0: dt.datetime(2026, 3, n, hour)
+    assert got == {(1, 7): (2, day(1, 14)), (1, None): (3, day(1, 15)), (2, None): (1, day(2)), (3, 8): (2, day(3, 2)), (3, None): (3, day(3, 2)),
+                   (4, None): (1, day(4))}
+
+
+def test_starts_and_ends_are_dealt_out_once(spark, monkeypatch):
+    plans, add_up = [], capacity.running_total
+    monkeypatch.setattr(capacity, "running_total", lambda df, *args: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or add_up(df, *args))
+    start = dt.datetime(2026, 3, 1, 12)
+    capacity.concurrent_calls(calls_of(spark, [(1, 7, start, start + dt.timedelta(minutes=1), None)]))
+    # Only removing copies moves rows before the running total deals them out in order.
+    assert plans[0].count("Repartition") == 1 and plans[0].count("Aggregate") == 1

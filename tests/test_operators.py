@@ -135,6 +135,19 @@ def test_running_total_matches_cumsum(spark):
     assert got == want
 
 
+def test_running_total_adds_the_smallest_of_equal_rows_first(spark):
+    from callgrid.operators.ranks import running_total
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = [("a", None, 1)] * 3 + [("a", 5, 1)] * 20 + [("a", 5, -1)] * 2 + [("a", 5, None)] * 2 + [("b", 1, 2_000_000_000)] * 3 + [(None, 1, 1)]
+        got = running_total(spark.createDataFrame(rows, "g string, t int, v int"), ["g"], "t", "v", partitions=3).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    last = {key: max(r.running for r in got if (r.g, r.t) == key) for key in {(r.g, r.t) for r in got}}
+    assert last == {("a", None): 3, ("a", 5): 21, ("b", 1): 6_000_000_000}
+    assert {r.running for r in got if r.t == 5 and (r.v or 0) < 0} <= {1, 2} and len(got) < len(rows) - 1
+
+
 def test_ranks_carry_across_arrow_batches(spark):
     from callgrid.operators.ranks import running_total
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
