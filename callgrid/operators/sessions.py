session_pattern_segments: segments are numbered from totals per hour of a session

Symptom: the query shuffled many times the size of its input: 45 MB written and 51 MB read over 479,000 log rows (5 MB of Parquet).
Evidence: every timestamp of a session was grouped, joined, put in order for the running total of markers and joined back to the rows, so nearly every row was shuffled five times.
Fix: only hours of a session take part in the running total; within an hour, a window counts the markers up to each row. Finding the sessions with markers reuses the hourly counts, which saves a scan of the logs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 436 -> 349 s, shuffle 0.50 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 161 MB; at 6 GB of input CPU 942 -> 551 s, shuffle 2.96 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.90 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 537 -> 579 MB; with hot keys, at 1 GB of input CPU 440 -> 391 s, shuffle 0.50 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 161 MB.

@@ -6,13 +6,13 @@ services. The rules decide which sessions followed the expected flow and
 return their relevant rows.
 
 Per-session figures are grouped aggregates (combined map-side) joined back
-to the rows, never windows over whole sessions, so a session holding a large
-share of the rows is still split across tasks.
+to the rows, never windows over whole sessions (only over an hour of one), so a
+session holding a large share of the rows is still split across tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callgrid.operators.ranks import running_total
@@ -102,23 +102,24 @@ def segments(logs: DataFrame) -> DataFrame:
     """Rows with ``segment_id``: the number of segment markers (pop rows whose
     comment contains 450) at or before the row's timestamp in its session.
 
-    Timestamps order NULL first. Markers are first counted per (session,
-    timestamp); the running count over those distinct timestamps is a
-    distributed running total (range partitions plus offsets, so one session
-    never needs one task) and is joined back to the rows. Rows before the
-    first marker and rows without timestamp are dropped, so sessions without
-    any marker are left out before anything is ordered.
+    Timestamps order NULL first. Markers are counted row by row only within an
+    hour of a session; those of earlier hours come from a running total over
+    the session's hours, spread over range partitions, so one session never
+    needs one task. Rows before the first marker and rows without timestamp are
+    dropped, and sessions without any marker have no part in the running total.
     """
     marker = _is("pop") & _contains(F.col("comments"), PUSH_CODE)
+    logs = logs.withColumn("hour", F.date_trunc("hour", "timestamp"))
     # Markers without a timestamp sort first, so they count for every row.
-    per_ts = logs.groupBy("idsesion", "timestamp").agg(F.count_if(marker).alias("m"))
-    per_ts = per_ts.join(logs.filter(marker).select("idsesion").distinct(), "idsesion", "left_semi")
-    timed = logs.filter(F.col("timestamp").isNotNull())
-    running = running_total(per_ts, ["idsesion"], "timestamp", "m").select(
-        "idsesion", "timestamp", F.col("running").alias("segment_id"))
-    running = running.filter((F.col("segment_id") > 0) & F.col("timestamp").isNotNull())
-    return (timed.join(running, ["idsesion", "timestamp"], "inner")
-            .select("idsesion", "timestamp", "service", "comments", "segment_id"))
+    per_hour = logs.groupBy("idsesion", "hour").agg(F.count_if(marker).alias("m"))
+    per_hour = per_hour.join(per_hour.filter("m > 0").select("idsesion"), "idsesion", "left_semi")
+    running = running_total(per_hour, ["idsesion"], "hour", "m").filter((F.col("running") > 0) & F.col("hour").isNotNull())
+    earlier = running.select("idsesion", "hour", (F.col("running") - F.col("m")).alias("earlier"))
+    so_far = F.count_if(marker).over(Window.partitionBy("idsesion", "hour").orderBy("timestamp"))
+    timed = logs.filter(F.col("timestamp").isNotNull()).withColumn("so_far", so_far)
+    return (timed.join(earlier, ["idsesion", "hour"], "inner")
+            .select("idsesion", "timestamp", "service", "comments", (F.col("earlier") + F.col("so_far")).alias("segment_id"))
+            .filter(F.col("segment_id") > 0))
 
 
 def segment_pattern(logs: DataFrame) -> DataFrame:

@@ -234,3 +234,23 @@ def test_required_inputs_compare_without_case(spark, sf0001):
 
     gate = input_gate(Tables(spark, sf0001), ["acd_calls", "ACD_CALLS", "absent"])
     assert {r.table_name: r.present for r in gate.collect()} == {"acd_calls": True, "absent": False}
+
+
+def test_segments_count_on_over_hours_and_days(spark):
+    at = lambda day, hour, minute=0: dt.datetime(2024, 1, day, hour, minute)
+    rows = [("s", at(1, 9, 59), "pop", "450"), ("s", at(1, 10), "otp", "a"), ("s", at(1, 10, 30), "pop", "450"), ("s", at(1, 10, 30), "pop", "450"),
+            ("s", at(3, 0), "otp", "b"), ("s", at(3, 0), "otp", "b"), ("s", at(3, 0, 1), "pop", "450!"), ("t", at(1, 10), "otp", "no marker"),
+            (None, at(1, 10), "pop", "450")]
+    df = spark.createDataFrame(rows, "idsesion string, timestamp timestamp, service string, comments string")
+    got = sorted((r.timestamp, r.comments, r.segment_id) for r in segments(df).collect())
+    assert got == [(at(1, 9, 59), "450", 1), (at(1, 10), "a", 1), (at(1, 10, 30), "450", 3), (at(1, 10, 30), "450", 3),
+                   (at(3, 0), "b", 3), (at(3, 0), "b", 3), (at(3, 0, 1), "450!", 4)]
+
+
+def test_segments_add_up_hours_rather_than_events(spark, monkeypatch):
+    from callgrid.operators import sessions
+    seen, add_up = [], sessions.running_total
+    monkeypatch.setattr(sessions, "running_total", lambda df, *args: seen.append(df.count()) or add_up(df, *args))
+    df = spark.range(600).selectExpr("'s' AS idsesion", "TIMESTAMP '2024-01-01 08:00:00' + make_dt_interval(0, 0, 0, id * 12) AS timestamp",
+                                     "'pop' AS service", "'450' AS comments")
+    assert segments(df).agg(F.max("segment_id")).first()[0] == 600 and seen == [2]
